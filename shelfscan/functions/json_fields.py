@@ -78,7 +78,7 @@ def lenient_integer_field(x: Column) -> Typed:
     k = kind(x)
     text = F.try_variant_get(x, "$", "string")
     digits = (k == "STRING") & text.rlike(r"^[0-9]+$")
-    from_text = F.when(digits, F.try_cast(text, "bigint"))
+    from_text = F.when(digits, text.try_cast("bigint"))
     ok = number.ok | (digits & from_text.isNotNull())
     return Typed(F.coalesce(number.value, from_text), F.coalesce(ok, F.lit(False)))
 

@@ -39,10 +39,10 @@ def parse_count(text: Column | str) -> Column:
     suffix = F.regexp_extract(t, r"(k|tr|m)$", 1)
     digits = F.regexp_extract(t, r"^([0-9.,]*)", 1)
     scale = F.when(suffix == "k", F.lit(1000)).when(suffix.isin("tr", "m"), F.lit(1000000))
-    decimal_value = F.try_cast(F.replace(digits, F.lit(","), F.lit(".")), "decimal(38,6)")
-    grouped = F.try_cast(F.regexp_replace(digits, r"[.,]", ""), "decimal(38,0)")
+    decimal_value = F.replace(digits, F.lit(","), F.lit(".")).try_cast("decimal(38,6)")
+    grouped = F.regexp_replace(digits, r"[.,]", "").try_cast("decimal(38,0)")
     value = F.when(scale.isNotNull(), F.round(decimal_value * scale, 0)).otherwise(grouped)
-    return F.try_cast(value, "bigint")
+    return value.try_cast("bigint")
 
 
 # A price: digits with optional "." thousands groups, optional white space, then ₫ or đ
@@ -53,7 +53,7 @@ PRICE_PATTERN = r"([0-9]+(?:\.[0-9]{3})*)\s*[₫đ](?![\p{L}])"
 def price_values(text: Column | str) -> Column:
     """Every price in a text, in whole VND, in order of appearance."""
     found = F.regexp_extract_all(_col(text), F.lit(PRICE_PATTERN), 1)
-    return F.transform(found, lambda p: F.try_cast(F.replace(p, F.lit("."), F.lit("")), "bigint"))
+    return F.transform(found, lambda p: F.replace(p, F.lit("."), F.lit("")).try_cast("bigint"))
 
 
 # Bestseller badges, matched as whole words in any case. Each accented letter also
