@@ -70,6 +70,8 @@ class _Pruner(HTMLParser):
             self.header_row = self.header_row or tag == "th"
         elif tag == "br" or tag in BLOCK_TAGS:
             self._text_sink().append("\n" if self.cell is None else " ")
+        else:
+            self._text_sink().append(" ")
         if tag == "table":
             self.rows_in_table = 0
 

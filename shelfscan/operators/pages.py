@@ -25,7 +25,8 @@ def blocked_pages(pages: DataFrame) -> DataFrame:
 
 def rendered_text(html) -> F.Column:
     """Visible text with block elements on their own lines and runs of spaces collapsed."""
-    lines = F.regexp_replace(strip_hidden(html), _BLOCK_TAG, "\n")
+    body = F.regexp_replace(strip_hidden(html), r"(?is)<head\b[^>]*>.*?</head\s*>", " ")
+    lines = F.regexp_replace(body, _BLOCK_TAG, "\n")
     inline = decode_entities(F.regexp_replace(lines, r"(?s)<[^>]*>", " "))
     return compact_lines(F.regexp_replace(inline, r"[ \t\x{A0}]+", " "))
 
