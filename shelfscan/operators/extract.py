@@ -203,7 +203,8 @@ def rejected_urls(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("reject_reason").isNotNull()).select("url", "page_id", "reject_reason")
 
 
-def frontier_events(outcomes: DataFrame, now: datetime.datetime | None = None) -> DataFrame:
+def frontier_events(outcomes: DataFrame, now: datetime.datetime | None = None,
+                    keep: list[str] | None = None) -> DataFrame:
     """Two events per processed URL: IN_PROGRESS, then VISITED (same retries) or FAILED (retries + 1).
 
     ``step`` (0, then 1) orders the pair for writers that build ``seq`` from it.
@@ -216,19 +217,25 @@ def frontier_events(outcomes: DataFrame, now: datetime.datetime | None = None) -
                  F.when(failed, F.col("retry_count") + 1).otherwise(F.col("retry_count")).alias("retry_count"),
                  F.lit(1).alias("step")))
     ts = now_literal(now)
-    events = outcomes.select("url", "domain", F.inline(pair))
+    keep = keep or []
+    events = outcomes.select("url", "domain", *keep, F.inline(pair))
     return events.select("url", "domain", "status", ts.alias("discovered_at"), ts.alias("last_visited_at"),
-                         F.col("retry_count").cast("bigint").alias("retry_count"), "step")
+                         F.col("retry_count").cast("bigint").alias("retry_count"), "step", *keep)
+
+
+def newest_category_answers(responses: DataFrame) -> DataFrame:
+    """Per book id the newest category answer (received_at, then response_id)."""
+    answers = responses.where(F.col("task") == "category").select(
+        F.col("subject").alias("book_id"), "response_id", "received_at", "body", "task")
+    return latest_by(answers, ["book_id"], ["received_at", "response_id"])
 
 
 def uncategorized_answers(books: DataFrame, categories: DataFrame, responses: DataFrame,
-                          now: datetime.datetime | None = None) -> DataFrame:
+                          now: datetime.datetime | None = None, newest: DataFrame | None = None) -> DataFrame:
     """Uncategorized books with an overview whose newest category answer is usable."""
     from shelfscan.operators.gaps import uncategorized_books
 
-    answers = responses.where(F.col("task") == "category").select(
-        F.col("subject").alias("book_id"), "response_id", "received_at", "body", "task")
-    newest = latest_by(answers, ["book_id"], ["received_at", "response_id"])
+    newest = newest if newest is not None else newest_category_answers(responses)
     todo = uncategorized_books(books, categories).select("book_id")
     checked = validate_categories(todo.join(newest, "book_id").withColumnRenamed("book_id", "subject"), now)
     return checked.where("accepted").select("book_id", "udc_code", "udc_name", "categorized_at", "known_code")

@@ -68,7 +68,7 @@ class TableStore:
         if not batches:
             return base
         schema = schemas.TABLES[name]
-        appended = (self.spark.read.schema(schema).option("basePath", self._append_dir(name))
+        appended = (self.spark.read.schema(schema)
                     .parquet(*[f"{self._append_dir(name)}/{b}" for b in batches])
                     .select(*schema.fieldNames()))
         return base.unionByName(appended)
@@ -80,6 +80,23 @@ class TableStore:
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
         df.select(*cols).write.mode("overwrite").parquet(f"{self._append_dir(name)}/batch={batch_id}")
 
+    def write_batch(self, name: str, df: DataFrame, batch_id: str) -> None:
+        """Write a batch of a side table (such as a quarantine) whose schema is the frame's own."""
+        df.write.mode("overwrite").parquet(f"{self._append_dir(name)}/batch={batch_id}")
+
+    def read_batches(self, name: str) -> DataFrame | None:
+        """Every written batch of a side table, or None when there is none."""
+        batches = [d for d in list_dirs(self.spark, self._append_dir(name)) if d.startswith("batch=")]
+        if not batches:
+            return None
+        return self.spark.read.option("basePath", self._append_dir(name)).parquet(
+            *[f"{self._append_dir(name)}/{b}" for b in batches]).drop("batch")
+
+    def next_seq(self, name: str) -> int:
+        """One more than the greatest ``seq`` of a log table (0 when empty)."""
+        top = self.read(name).agg(F.max("seq")).first()[0]
+        return 0 if top is None else int(top) + 1
+
     # ---- atomically replaced tables ---------------------------------------------
     def _table_dir(self, name: str) -> str:
         return f"{self.output_root}/tables/{name}"
