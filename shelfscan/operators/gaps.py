@@ -226,7 +226,7 @@ def open_book_gaps_job(spark: SparkSession, root: str) -> DataFrame:
 
 def gap_briefs_job(spark: SparkSession, root: str) -> DataFrame:
     holdings, ledger = _tables(spark, root, "owned_books", "purchase_ledger")
-    catalog = cat.load_master_catalog(spark, root)
+    catalog = cat.load_master_catalog(spark, root).persist()  # feeds both briefs
     return gap_briefs(top_category_gaps(category_gaps(catalog, holdings)),
                       open_book_gaps(book_gaps(catalog, holdings), ledger))
 

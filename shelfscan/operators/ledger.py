@@ -13,34 +13,43 @@ from shelfscan.operators.gaps import owned_titles
 from shelfscan.sources.tables import read_table
 
 
-def reconcile_ownership(visible: DataFrame, checked: DataFrame, owned: DataFrame,
-                 now: datetime.datetime | None = None) -> DataFrame:
-    """BUY = checked − owned; RETURN = (visible ∩ owned) − checked; each row stamped with one time.
+def reconcile_desk(desk: DataFrame, owned: DataFrame, now: datetime.datetime | None = None) -> DataFrame:
+    """Ledger rows that bring ownership to the desk's state.
 
-    Titles that are not visible are left alone. Applying the rows and running again
-    yields nothing.
+    ``desk`` has one row per title with ``visible`` and ``checked`` flags. BUY = checked
+    and not owned; RETURN = visible, owned and not checked. Titles that are not visible
+    and not checked are left alone. One aggregate by title and one join to the owned
+    titles; applying the rows and running again yields nothing.
     """
-    visible, checked, owned = (d.select("title").distinct() for d in (visible, checked, owned))
-    buys = checked.join(owned, "title", "left_anti").withColumn("action", F.lit("BUY"))
-    returns = (visible.join(owned, "title", "left_semi").join(checked, "title", "left_anti")
-               .withColumn("action", F.lit("RETURN")))
-    return buys.unionByName(returns).withColumn("action_at", now_literal(now))
+    flags = desk.groupBy("title").agg(F.max("visible").alias("visible"), F.max("checked").alias("checked"))
+    joined = flags.join(owned.select("title").distinct().withColumn("_owned", F.lit(True)), "title", "left")
+    is_owned = F.col("_owned").isNotNull()
+    action = (F.when(F.col("checked") & ~is_owned, F.lit("BUY"))
+              .when(F.col("visible") & is_owned & ~F.col("checked"), F.lit("RETURN")))
+    rows = joined.select("title", action.alias("action")).where(F.col("action").isNotNull())
+    return rows.withColumn("action_at", now_literal(now))
+
+
+def reconcile_ownership(visible: DataFrame, checked: DataFrame, owned: DataFrame,
+                        now: datetime.datetime | None = None) -> DataFrame:
+    """BUY = checked − owned; RETURN = (visible ∩ owned) − checked; each row stamped with one time."""
+    desk = (visible.select("title", F.lit(True).alias("visible"), F.lit(False).alias("checked"))
+            .unionByName(checked.select("title", F.lit(False).alias("visible"), F.lit(True).alias("checked"))))
+    return reconcile_desk(desk, owned, now)
 
 
 def action_counts(actions: DataFrame) -> DataFrame:
     return actions.groupBy("action").agg(F.countDistinct("title").alias("titles"))
 
 
-def desk_state(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stand-in desk state: every catalog title is visible and bestsellers are ticked."""
-    visible = catalog.select("title").distinct()
-    checked = catalog.where(F.col("is_bestseller")).select("title").distinct()
-    return visible, checked
+def desk_state(catalog: DataFrame) -> DataFrame:
+    """Stand-in desk state: every catalog title is visible, and bestsellers are ticked."""
+    return catalog.select("title", F.lit(True).alias("visible"), F.coalesce("is_bestseller", F.lit(False)).alias("checked"))
 
 
 def record_ledger_actions_job(spark: SparkSession, root: str, now: datetime.datetime | None = None) -> DataFrame:
-    visible, checked = desk_state(cat.load_master_catalog(spark, root))
-    return reconcile_ownership(visible, checked, owned_titles(read_table(spark, root, "purchase_ledger")), now)
+    desk = desk_state(cat.load_master_catalog(spark, root))
+    return reconcile_desk(desk, owned_titles(read_table(spark, root, "purchase_ledger")), now)
 
 
 def ledger_delta_job(spark: SparkSession, root: str) -> DataFrame:

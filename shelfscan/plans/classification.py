@@ -75,8 +75,9 @@ def learn_subject_classes(books: DataFrame, categories: DataFrame, num_features:
     books and every book with a non-empty overview and no category row.
     """
     spark = books.sparkSession
+    books = books.persist()  # read by the label, feature and prediction passes
     labelled = labelled_books(books, categories).withColumn(
-        "held_out", F.substring("book_id", -1, 1).isin("0", "1"))
+        "held_out", F.substring("book_id", -1, 1).isin("0", "1")).persist()
     train = labelled.where(~F.col("held_out"))
     keyed = books.select(surrogate_key("title").alias("book_id"), "title", "overview", "keywords")
     unlabelled = (keyed.where(F.col("overview").isNotNull() & (F.col("overview") != ""))

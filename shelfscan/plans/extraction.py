@@ -23,7 +23,7 @@ from shelfscan.sources.tables import TableStore
 
 
 def _write_round(store: TableStore, outcomes: DataFrame, run: str, now: datetime.datetime | None,
-                 bases: tuple[int, int] | None = None) -> None:
+                 bases: tuple[int, int] | None = None, quarantine: bool = True) -> None:
     """Write one round: IN_PROGRESS events, accepted observations, then the outcome events.
 
     ``outcomes`` carries ``_n``, a number unique per URL, from which every written row
@@ -35,7 +35,8 @@ def _write_round(store: TableStore, outcomes: DataFrame, run: str, now: datetime
     store.append("crawl_frontier", events.where(F.col("step") == 0), f"{run}-started")
     books = outcomes.where(F.col("reject_reason").isNull()).withColumn("seq", F.lit(obs_base) + F.col("_n"))
     store.append("book_observations", books, run)
-    store.write_batch("rejected_extractions", rejected_urls(outcomes), run)
+    if quarantine:
+        store.write_batch("rejected_extractions", rejected_urls(outcomes), run)
     store.append("crawl_frontier", events.where(F.col("step") == 1), f"{run}-finished")
 
 
@@ -66,15 +67,22 @@ def drain_frontier(store: TableStore, now: datetime.datetime | None = None, batc
                                     store.read("ai_responses"), now)
         if processed is not None:
             outcomes = outcomes.join(processed, "url", "left_anti")
+        run = uuid.uuid4().hex[:8]
+        # The ranked queue is written once, in rank order, so each round's rank filter
+        # is answered from file statistics instead of rescanning the whole queue.
         ranked = global_rank(outcomes, [F.asc("discovered_at"), F.asc("url")])
+        store.write_batch("drain_queue", ranked.sortWithinPartitions("rank"), run)
+        ranked = store.spark.read.parquet(f"{store.output_root}/appends/drain_queue/batch={run}")
         total = ranked.count()
         if total == 0:
             break
         bases = (store.next_seq("crawl_frontier"), store.next_seq("book_observations"))
         for r in range(math.ceil(total / batch_size)):
-            part = ranked.where(F.col("rank").between(r * batch_size + 1, (r + 1) * batch_size))
-            part = part.withColumnRenamed("rank", "_n")
-            _write_round(store, part, f"{uuid.uuid4().hex[:8]}-round{r:06d}", now, bases)
+            # A round holds at most batch_size rows, so one task writes it.
+            part = ranked.where(F.col("rank").between(r * batch_size + 1, (r + 1) * batch_size)).coalesce(1)
+            _write_round(store, part.withColumnRenamed("rank", "_n"), f"{run}-round{r:06d}", now, bases,
+                         quarantine=False)
+        store.write_batch("rejected_extractions", rejected_urls(ranked), run)
         done = ranked.select("url")
         processed = (done if processed is None else processed.unionByName(done)).checkpoint(eager=True)
     final = frontier_state(store.read("crawl_frontier"))

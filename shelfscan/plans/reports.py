@@ -15,7 +15,7 @@ from shelfscan.operators import gaps
 from shelfscan.operators.common import now_literal, ranked_top
 from shelfscan.operators.extract import validate_books
 from shelfscan.operators.insights import build_insights
-from shelfscan.operators.ledger import action_counts, desk_state, reconcile_ownership
+from shelfscan.operators.ledger import action_counts, desk_state, reconcile_desk
 from shelfscan.plans.common import run_store
 from shelfscan.sources.tables import TableStore
 
@@ -41,11 +41,11 @@ def append_insights(store: TableStore, run: str | None = None) -> DataFrame:
 def record_ledger_actions(store: TableStore, now: datetime.datetime | None = None, run: str | None = None) -> DataFrame:
     """Append BUY and RETURN rows reconciling the desk state with ownership; also write counts."""
     run = run or uuid.uuid4().hex[:12]
-    visible, checked = desk_state(cat.master_catalog(cat.clean_books(store.read("book_observations")),
-                                                     store.read("book_categories")))
+    desk = desk_state(cat.master_catalog(cat.clean_books(store.read("book_observations")),
+                                         store.read("book_categories")))
     owned = gaps.owned_titles(store.read("purchase_ledger"))
     base = store.next_seq("purchase_ledger")
-    rows = reconcile_ownership(visible, checked, owned, now).withColumn(
+    rows = reconcile_desk(desk, owned, now).withColumn(
         "seq", F.lit(base) + F.monotonically_increasing_id())
     written = _written(store, "ledger_actions", rows, run)
     store.append("purchase_ledger", written, run)
