@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.functions.parse import url_host
-from shelfscan.operators.common import DEFAULT_NOW, global_rank, latest_by
+from shelfscan.operators.common import DEFAULT_NOW, global_rank, latest_by, ranked_top
 from shelfscan.sources.tables import read_table
 
 FRONTIER_COLUMNS = ["url", "domain", "status", "discovered_at", "last_visited_at", "retry_count", "seq"]
@@ -19,14 +19,17 @@ def frontier_state(frontier: DataFrame) -> DataFrame:
     return latest_by(frontier.select(*FRONTIER_COLUMNS), ["url"], ["discovered_at", "seq"])
 
 
-def pending_urls(state: DataFrame) -> DataFrame:
+def pending_urls(state: DataFrame, limit: int | None = None) -> DataFrame:
     """URLs whose latest event is UNVISITED, ranked oldest first (then by URL).
 
     The whole set is ranked with a distributed global rank; an extraction batch is a
-    prefix by rank.
+    prefix by rank, and ``limit`` returns only that prefix (a per-task top-k).
     """
     pending = state.where(F.col("status") == "UNVISITED").select("url", "domain", "retry_count", "discovered_at")
-    return global_rank(pending, [F.asc("discovered_at"), F.asc("url")])
+    order = [F.asc("discovered_at"), F.asc("url")]
+    if limit is not None:
+        return ranked_top(pending, order, limit).withColumn("rank", F.col("rank").cast("bigint"))
+    return global_rank(pending, order)
 
 
 def stranded_urls(state: DataFrame, cutoff: datetime.datetime | None = None) -> DataFrame:

@@ -73,9 +73,20 @@ def book_gap_order() -> list:
                   F.asc("title"), F.asc_nulls_last("category")]
 
 
-def book_gaps(catalog: DataFrame, holdings: DataFrame, k: int = 100) -> DataFrame:
-    """The top ``k`` unowned books: bestsellers, then most reviewed, then publish-date text."""
-    top = ranked_top(unowned_books(catalog, holdings), book_gap_order(), k)
+def book_gaps(catalog: DataFrame, holdings: DataFrame, k: int = 100, parse_dates: bool = False) -> DataFrame:
+    """The top ``k`` unowned books: bestsellers, then most reviewed, then publish-date text.
+
+    Dates sort as text by default, so ``Unknown Date`` ranks first and ``12/2023`` below
+    ``2019``; ``parse_dates=True`` sorts by the parsed date (newest first, unparsable last).
+    """
+    order = book_gap_order()
+    if parse_dates:
+        parsed = F.coalesce(F.try_to_timestamp("publish_date", F.lit("yyyy-MM-dd")),
+                            F.try_to_timestamp("publish_date", F.lit("dd/MM/yyyy")),
+                            F.try_to_timestamp("publish_date", F.lit("MM/yyyy")),
+                            F.try_to_timestamp("publish_date", F.lit("yyyy")))
+        order = order[:2] + [parsed.desc_nulls_last()] + order[2:]
+    top = ranked_top(unowned_books(catalog, holdings), order, k)
     return top.select("rank", "title", "author_name", "category", "publish_date", "current_price_vnd",
                       "rating_score", "review_count", "is_bestseller")
 
@@ -177,11 +188,15 @@ def unlinked_categories(books: DataFrame, categories: DataFrame) -> DataFrame:
                           F.coalesce(F.col("book_id").rlike(r"^[+-]?[0-9]+$"), F.lit(False)).alias("legacy_key"))
 
 
-def uncategorized_books(books: DataFrame, categories: DataFrame) -> DataFrame:
-    """Cleaned books with a non-empty overview and no category row, the classifier's work list."""
+def uncategorized_books(books: DataFrame, categories: DataFrame, limit: int | None = None) -> DataFrame:
+    """Cleaned books with a non-empty overview and no category row, the classifier's work list.
+
+    ``limit`` takes the first books by key, for a bounded classification run.
+    """
     with_overview = books.where(F.col("overview").isNotNull() & (F.col("overview") != "")).select(
         surrogate_key("title").alias("book_id"), "title", "overview")
-    return with_overview.join(categories.select("book_id"), "book_id", "left_anti")
+    todo = with_overview.join(categories.select("book_id"), "book_id", "left_anti")
+    return todo if limit is None else todo.orderBy("book_id").limit(limit)
 
 
 # ---- jobs over a folder of stored tables ---------------------------------------------

@@ -79,3 +79,27 @@ SELECT insight_id,
        CASE WHEN p > 0 THEN regexp_replace(substr(rec, p + 7), '^{WS_CLASS_DUCKDB}+|{WS_CLASS_DUCKDB}+$', '', 'g')
        END AS reason
 FROM (SELECT *, business_recommendation AS rec, strpos(business_recommendation, 'REASON:') AS p FROM market_insights)"""
+
+# Report answers checked in DuckDB; the generated insight id is left out.
+BUILD_INSIGHTS_SQL = """
+WITH reports AS (
+  SELECT response_id, received_at,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj,
+         CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+              THEN CAST(body AS JSON) ELSE CAST('{}' AS JSON) END AS j
+  FROM ai_responses WHERE task = 'report'),
+typed AS (
+  SELECT response_id, received_at, is_obj,
+         json_type(j, '$.micro_trends') AS t_trends, j ->> '$.micro_trends' AS trends,
+         json_type(j, '$.strategic_reasoning') AS t_reason, j ->> '$.strategic_reasoning' AS reason,
+         json_type(j, '$.top_acquisition_targets') AS t_targets,
+         CASE WHEN json_type(j, '$.top_acquisition_targets') = 'ARRAY'
+              THEN CAST(j -> '$.top_acquisition_targets' AS JSON[]) END AS targets
+  FROM reports)
+SELECT response_id, trends AS trending_categories,
+       'BUY: ' || array_to_string(list_transform(targets, lambda e: e ->> '$'), ', ') || '. REASON: ' || reason
+         AS business_recommendation,
+       received_at AS analyzed_at
+FROM typed
+WHERE is_obj AND t_trends = 'VARCHAR' AND t_reason = 'VARCHAR' AND t_targets = 'ARRAY' AND len(targets) > 0
+  AND list_bool_and(list_transform(targets, lambda e: json_type(e) = 'VARCHAR'))"""

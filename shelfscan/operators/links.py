@@ -90,6 +90,13 @@ def _normalized(pages: DataFrame) -> Column:
     return F.array_distinct(F.transform("matched", lambda h: normalize_url(h, F.col("domain"))))
 
 
+def dedupe_links(listing_pages: DataFrame, site_configs: DataFrame) -> DataFrame:
+    """Per crawled page: its distinct normalized product URLs in first-seen order, and their count."""
+    pages = _open_pages(listing_pages, site_configs)
+    urls = _normalized(pages)
+    return pages.select("page_id", "url", "site", urls.alias("links"), F.size(urls).cast("bigint").alias("link_count"))
+
+
 def seed_link_counts(listing_pages: DataFrame, site_configs: DataFrame) -> DataFrame:
     pages = _open_pages(listing_pages, site_configs)
     return pages.select("page_id", "url", "site", F.size(_normalized(pages)).cast("bigint").alias("links"))

@@ -7,7 +7,7 @@ import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions.keys import surrogate_key
@@ -126,3 +126,57 @@ def learn_subject_classes_job(spark: SparkSession, root: str) -> DataFrame:
     from shelfscan.sources.tables import read_table
 
     return learn_subject_classes(cat.load_clean_books(spark, root), read_table(spark, root, "book_categories"))
+
+
+def _book_tokens(books: DataFrame) -> DataFrame:
+    """Distinct lower-case word tokens of each book's title, overview and keywords."""
+    text = F.lower(_features_text())
+    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
+    return books.select("book_id", F.explode(F.array_distinct(words)).alias("token"))
+
+
+def subject_lexicon(labelled: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Term weights per subject class learned from labelled books.
+
+    weight(term, class) = log P(class | term) − log P(class), with add-``smoothing``
+    counts over the classes, so a term pushes a book toward the classes it is
+    over-represented in. Counts are partial aggregates; no book's text is collected.
+    """
+    tokens = _book_tokens(labelled).join(labelled.select("book_id", "udc_code"), "book_id")
+    pair = tokens.groupBy("token", "udc_code").agg(F.count(F.lit(1)).alias("n_tc"))
+    per_term = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
+    books_per_class = labelled.groupBy("udc_code").agg(F.count(F.lit(1)).alias("n_c"))
+    total = F.sum("n_c").over(Window.partitionBy())
+    prior = books_per_class.select("udc_code", F.log(F.col("n_c") / total).alias("log_prior"))
+    classes = len(cat.KNOWN_CODES)
+    weights = (pair.join(per_term, "token")
+               .join(F.broadcast(prior), "udc_code")  # one row per class: nine rows at most
+               .select("token", "udc_code",
+                       (F.log((F.col("n_tc") + smoothing) / (F.col("n_t") + smoothing * classes))
+                        - F.col("log_prior")).alias("weight")))
+    return weights
+
+
+def classify_subjects(books: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One subject class per book: the class with the highest summed term weight, the
+    lowest code on a tie; a book with no lexicon term gets no row."""
+    scores = (_book_tokens(books).join(lexicon, "token")
+              .groupBy("book_id", "udc_code").agg(F.sum("weight").alias("score")))
+    best = scores.groupBy("book_id").agg(
+        F.max_by("udc_code", F.struct(F.col("score"), F.negative(F.col("udc_code").cast("int")))).alias("udc_code"))
+    names = cat.subject_classes(books.sparkSession)
+    return best.join(F.broadcast(names), "udc_code").select("book_id", "udc_code", "udc_name")
+
+
+def classify_subjects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Classify uncategorized books with a lexicon learned from the categorized ones."""
+    from shelfscan.operators.gaps import uncategorized_books
+    from shelfscan.sources.tables import read_table
+
+    books = cat.load_clean_books(spark, root).persist()
+    categories = read_table(spark, root, "book_categories")
+    lexicon = subject_lexicon(labelled_books(books, categories))
+    todo = uncategorized_books(books, categories).join(
+        books.select(surrogate_key("title").alias("book_id"), "keywords"), "book_id")
+    return classify_subjects(todo, lexicon).join(todo.select("book_id", "title"), "book_id").select(
+        "book_id", "title", "udc_code", "udc_name")

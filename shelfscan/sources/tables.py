@@ -80,6 +80,10 @@ class TableStore:
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
         df.select(*cols).write.mode("overwrite").parquet(f"{self._append_dir(name)}/batch={batch_id}")
 
+    def append_json(self, name: str, path: str, batch_id: str) -> None:
+        """Append newline-delimited JSON rows, read with the table's schema, as batch ``batch_id``."""
+        self.append(name, self.spark.read.schema(schemas.TABLES[name]).json(path), batch_id)
+
     def write_batch(self, name: str, df: DataFrame, batch_id: str) -> None:
         """Write a batch of a side table (such as a quarantine) whose schema is the frame's own."""
         df.write.mode("overwrite").parquet(f"{self._append_dir(name)}/batch={batch_id}")
@@ -124,3 +128,12 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"table {name} has not been published")
         return self.spark.read.parquet(path)
+
+
+def read_page_files(spark: SparkSession, path: str, glob: str = "*.html") -> DataFrame:
+    """Product-page snapshots saved as files: ``page_id`` (a hash of the path), ``url``
+    (the file path), ``fetched_at`` (modification time) and the UTF-8 ``html``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return files.select(F.xxhash64("path").alias("page_id"), F.col("path").alias("url"),
+                        F.col("modificationTime").alias("fetched_at"),
+                        F.decode("content", "UTF-8").alias("html"))

@@ -98,3 +98,23 @@ def test_market_report_is_appended(spark, data_root):
     row = report.first()
     assert row["business_recommendation"].startswith("BUY: ") and ". REASON: " in row["business_recommendation"]
     assert store.read("market_insights").count() == before + 1
+
+
+def test_lexicon_classifier_beats_the_majority_class(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    books, categories = cat.load_clean_books(spark, root), read_table(spark, root, "book_categories")
+    labelled = classification.labelled_books(books, categories).withColumn(
+        "held_out", F.substring("book_id", -1, 1).isin("0", "1"))
+    lexicon = classification.subject_lexicon(labelled.where(~F.col("held_out")))
+    held = labelled.where("held_out")
+    predicted = classification.classify_subjects(held, lexicon).withColumn("held_out", F.lit(True))
+    accuracy, majority = classification.held_out_accuracy(predicted, books, categories)
+    assert accuracy > majority, (accuracy, majority)
+
+
+def test_classify_subjects_ties_go_to_the_lowest_code(spark):
+    books = spark.createDataFrame([("b1", "Sea war", None, None), ("b2", "nothing known", None, None)],
+                                  "book_id string, title string, overview string, keywords array<string>")
+    lexicon = spark.createDataFrame([("sea", "9", 1.0), ("war", "3", 1.0)], "token string, udc_code string, weight double")
+    got = [tuple(r) for r in classification.classify_subjects(books, lexicon).collect()]
+    assert got == [("b1", "3", "Social Sciences")]
