@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from shelfscan.functions import json_fields as J
 from shelfscan.functions.parse import normalize_rating
 from shelfscan.functions.text import is_challenge_title, page_title, strip_ws, visible_text
-from shelfscan.operators.catalog import KNOWN_CODES
+from shelfscan.operators.catalog import CLEAN_BOOKS_CTE, KNOWN_CODES, load_clean_books
 from shelfscan.operators.common import latest_by, now_literal
 from shelfscan.operators.frontier import frontier_state
+from shelfscan.operators.gaps import uncategorized_books
 from shelfscan.sources.tables import read_table
 
 STRING_FIELDS = ["title", "author", "publisher", "publish_date", "cover_type", "overview"]
@@ -233,8 +234,6 @@ def newest_category_answers(responses: DataFrame) -> DataFrame:
 def uncategorized_answers(books: DataFrame, categories: DataFrame, responses: DataFrame,
                           now: datetime.datetime | None = None, newest: DataFrame | None = None) -> DataFrame:
     """Uncategorized books with an overview whose newest category answer is usable."""
-    from shelfscan.operators.gaps import uncategorized_books
-
     newest = newest if newest is not None else newest_category_answers(responses)
     todo = uncategorized_books(books, categories).select("book_id")
     checked = validate_categories(todo.join(newest, "book_id").withColumnRenamed("book_id", "subject"), now)
@@ -472,7 +471,7 @@ SELECT url, domain, CASE WHEN reject_reason IS NULL THEN 'VISITED' ELSE 'FAILED'
        CASE WHEN reject_reason IS NULL THEN retry_count ELSE retry_count + 1 END
 FROM outcomes"""
 
-CATEGORIZE_BOOKS_SQL = "WITH " + __import__("shelfscan.operators.catalog", fromlist=["x"]).CLEAN_BOOKS_CTE + f""",
+CATEGORIZE_BOOKS_SQL = "WITH " + CLEAN_BOOKS_CTE + f""",
 todo AS (
   SELECT md5(title) AS book_id FROM clean_books b WHERE overview IS NOT NULL AND overview <> ''
     AND NOT EXISTS (SELECT 1 FROM book_categories c WHERE c.book_id = md5(b.title))),
@@ -491,7 +490,5 @@ def extracted_books_job(spark: SparkSession, root: str) -> DataFrame:
 
 def categorized_books_job(spark: SparkSession, root: str) -> DataFrame:
     """Usable classifications of uncategorized books, without writing anything."""
-    from shelfscan.operators.catalog import load_clean_books
-
     return uncategorized_answers(load_clean_books(spark, root), read_table(spark, root, "book_categories"),
                                  _responses(spark, root))

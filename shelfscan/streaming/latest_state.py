@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shelfscan.operators.common import latest_by
 from shelfscan.operators.frontier import FRONTIER_COLUMNS
-from shelfscan.operators.gaps import owned_titles
 from shelfscan.session import new_output_dir
 from shelfscan.sources.tables import TableStore, path_exists
 from shelfscan.streaming.sources import stream_table
@@ -25,14 +24,19 @@ BOOK_ORDER = ["extracted_at", "current_price_vnd", "seq"]
 
 
 def run_latest_state(events: DataFrame, keys: Sequence[str], order: Sequence[str], state_dir: str,
-                     checkpoint: str, after_batch: Callable[[int], None] | None = None) -> None:
-    """Drain the stream into ``state_dir/changes`` and stop; resumes from ``checkpoint``."""
+                     checkpoint: str, after_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Drain the stream into ``state_dir/changes`` and stop; resumes from ``checkpoint``.
+
+    ``after_batch`` receives the batch's changed rows (read back from their folder)
+    and the batch id.
+    """
     latest = latest_by(events, keys, order)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/changes/batch={batch_id:012d}")
+        path = f"{state_dir}/changes/batch={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(path)
         if after_batch is not None:
-            after_batch(batch_id)
+            after_batch(batch.sparkSession.read.parquet(path), batch_id)
 
     query = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(sink).trigger(availableNow=True).start())
@@ -63,17 +67,28 @@ def stream_frontier_state(spark: SparkSession, root: str, out_dir: str,
 
 
 def stream_ownership(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Latest ledger action per title; after each batch the owned set is published as a new version."""
+    """Latest ledger action per title; after each batch the owned set is published as a new version.
+
+    A batch holds the new latest action of every title it touched, so the next owned set
+    is the previous one without those titles plus the touched titles whose latest action
+    is BUY: the work per batch grows with the owned set, not with the ledger's history.
+    """
     columns = ["title", "action", "action_at", "seq"]
     order = ["action_at", "seq"]
     src = stream_table(spark, root, "purchase_ledger", max_files_per_trigger).select(*columns)
     published = TableStore(spark, root, out_dir)
 
-    def publish(_: int) -> None:
-        current = read_latest_state(spark, f"{out_dir}/state", ["title"], order, columns)
-        published.publish("owned_titles", owned_titles(current))
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        now_owned = changed.where(F.col("action") == "BUY").select("title", "action_at")
+        previous = published.current_version("owned_titles")
+        if previous is not None:
+            kept = spark.read.parquet(previous).join(changed.select("title"), "title", "left_anti")
+            now_owned = kept.unionByName(now_owned)
+        published.publish("owned_titles", now_owned)
 
     run_latest_state(src, ["title"], order, f"{out_dir}/state", f"{out_dir}/checkpoint", publish)
+    if published.current_version("owned_titles") is None:
+        published.publish("owned_titles", spark.createDataFrame([], "title string, action_at timestamp"))
     return published.read_published("owned_titles")
 
 

@@ -10,11 +10,12 @@ import time
 
 import pytest
 
+from shelfscan.session import build_session
+
+# Python renders collected timestamps in the process time zone; compare in UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from shelfscan.session import build_session  # noqa: E402
-
 TABLE_NAMES = [
     "book_observations", "crawl_frontier", "product_pages", "listing_pages", "ai_responses",
     "book_categories", "purchase_ledger", "owned_books", "market_insights", "site_configs",
