@@ -33,8 +33,20 @@ def split_insights(insights: DataFrame) -> DataFrame:
         strip_ws(after).alias("reason"))
 
 
+def name_uuid(text) -> F.Column:
+    """A name-based UUID (version 3 layout) of a text: the same text always gives the same id."""
+    h = F.md5(text)
+    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
+    return F.concat(F.substring(h, 1, 8), F.lit("-"), F.substring(h, 9, 4), F.lit("-3"), F.substring(h, 14, 3),
+                    F.lit("-"), variant, F.substring(h, 18, 3), F.lit("-"), F.substring(h, 21, 12))
+
+
 def build_insights(responses: DataFrame) -> DataFrame:
-    """Report answers with trends, a non-empty target list and reasoning, as insight rows."""
+    """Report answers with trends, a non-empty target list and reasoning, as insight rows.
+
+    The insight id is a UUID named by the answer's id and time, unique per answer and
+    stable across reruns, so appending the same answers twice can be detected.
+    """
     reports = responses.where(F.col("task") == "report").select(
         "response_id", "received_at", J.parse_body("body").alias("v"))
     trends = J.field(F.col("v"), "micro_trends")
@@ -50,7 +62,8 @@ def build_insights(responses: DataFrame) -> DataFrame:
         F.concat(F.lit("BUY: "), F.array_join(target_list, ", "), F.lit(". REASON: "),
                  F.try_variant_get(reason, "$", "string")).alias("business_recommendation"),
         F.col("received_at").alias("analyzed_at"),
-        F.expr("uuid()").alias("insight_id"))
+        name_uuid(F.concat_ws("|", F.lit("report"), F.col("response_id").cast("string"),
+                              F.col("received_at").cast("string"))).alias("insight_id"))
 
 
 def latest_insight_job(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,13 @@ from shelfscan.sources.tables import TableStore
 CATEGORY_COLUMNS = ["book_id", "udc_code", "udc_name", "categorized_at"]
 
 
-def categorize_books(store: TableStore, now: datetime.datetime | None = None, run: str = "categorize") -> DataFrame:
-    """Append one category row per uncategorized book with a usable stored answer; return the rows."""
+def categorize_books(store: TableStore, now: datetime.datetime | None = None, run: str | None = None) -> DataFrame:
+    """Append one category row per uncategorized book with a usable stored answer; return the rows.
+
+    The default batch id is the category log's row count, which changes only once the
+    rows are appended, so a rerun after a stop overwrites instead of duplicating.
+    """
+    run = run or f"categorize-{store.read('book_categories').count()}"
     books = cat.clean_books(store.read("book_observations"))
     rows = uncategorized_answers(books, store.read("book_categories"), store.read("ai_responses"), now)
     store.write_batch("categorize_books", rows, run)
@@ -39,19 +44,25 @@ def categorize_until_done(store: TableStore, now: datetime.datetime | None = Non
     run stamps its own ``categorized_at`` (one second after the previous run).
     """
     now = now or DEFAULT_NOW
+    start = store.read("book_categories").count()
     books = cat.clean_books(store.read("book_observations")).checkpoint(eager=True)
     newest = newest_category_answers(store.read("ai_responses")).checkpoint(eager=True)
+    paths = []
     for i in range(max_runs):
         stamp = now + datetime.timedelta(seconds=i)
         todo = uncategorized_answers(books, store.read("book_categories"), None, stamp, newest)
         chosen = todo.orderBy("book_id").limit(run_size)
-        batch = f"run{i:06d}"
+        batch = f"{start}-run{i:06d}"
         store.write_batch("categorize_until_done", chosen, batch)
-        written = store.spark.read.parquet(f"{store.output_root}/appends/categorize_until_done/batch={batch}")
+        path = f"{store.output_root}/appends/categorize_until_done/batch={batch}"
+        written = store.spark.read.parquet(path)
         if written.limit(1).count() == 0:
             break
+        paths.append(path)
         store.append("book_categories", written.select(*CATEGORY_COLUMNS), batch)
-    return store.read_batches("categorize_until_done")
+    if not paths:
+        return store.spark.read.parquet(path)
+    return store.spark.read.parquet(*paths)
 
 
 def labelled_books(books: DataFrame, categories: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ that a rerun overwrites rather than duplicates.
 from __future__ import annotations
 
 import datetime
-import math
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,43 +21,54 @@ from shelfscan.sources.tables import TableStore
 
 
 def _write_round(store: TableStore, outcomes: DataFrame, run: str, now: datetime.datetime | None,
-                 bases: tuple[int, int] | None = None, quarantine: bool = True) -> None:
-    """Write one round: IN_PROGRESS events, accepted observations, then the outcome events.
+                 bases: tuple[int, int], quarantine: bool = True) -> None:
+    """Write one round: the accepted observations, then both frontier events of every URL.
 
     ``outcomes`` carries ``_n``, a number unique per URL, from which every written row
-    gets a unique ``seq`` (the outcome event one above its IN_PROGRESS event).
+    gets a unique ``seq`` (the outcome event one above its IN_PROGRESS event, so it is
+    the later one in any latest-event pick). The events go last and together: if the
+    run stops before them, its URLs are still pending and a rerun with the same batch
+    id overwrites the observations instead of adding them twice.
     """
-    base, obs_base = bases or (store.next_seq("crawl_frontier"), store.next_seq("book_observations"))
-    events = frontier_events(outcomes, now, keep=["_n"])
-    events = events.withColumn("seq", F.lit(base) + F.col("_n") * 2 + F.col("step"))
-    store.append("crawl_frontier", events.where(F.col("step") == 0), f"{run}-started")
+    frontier_base, obs_base = bases
     books = outcomes.where(F.col("reject_reason").isNull()).withColumn("seq", F.lit(obs_base) + F.col("_n"))
     store.append("book_observations", books, run)
     if quarantine:
         store.write_batch("rejected_extractions", rejected_urls(outcomes), run)
-    store.append("crawl_frontier", events.where(F.col("step") == 1), f"{run}-finished")
+    events = frontier_events(outcomes, now, keep=["_n"])
+    store.append("crawl_frontier", events.withColumn("seq", F.lit(frontier_base) + F.col("_n") * 2 + F.col("step")), run)
+
+
+def _bases(store: TableStore) -> tuple[int, int]:
+    return store.next_seq("crawl_frontier"), store.next_seq("book_observations")
 
 
 def extract_pending(store: TableStore, now: datetime.datetime | None = None, run: str | None = None) -> DataFrame:
-    """Process every pending URL once; return the accepted observations with their URL."""
-    run = run or uuid.uuid4().hex[:12]
+    """Process every pending URL once; return the accepted observations with their URL.
+
+    The default batch id comes from the frontier's next seq, which only changes once
+    this run's events are written, so rerunning after a stop reuses it.
+    """
+    bases = _bases(store)
+    run = run or f"extract-{bases[0]}"
     outcomes = pending_outcomes(store.read("crawl_frontier"), store.read("product_pages"),
                                 store.read("ai_responses"), now)
     numbered = outcomes.withColumn("_n", F.monotonically_increasing_id()).checkpoint(eager=True)
-    _write_round(store, numbered, run, now)
-    outcomes = numbered.drop("_n")
-    return accepted_books(outcomes)
+    _write_round(store, numbered, run, now, bases)
+    return accepted_books(numbered.drop("_n"))
 
 
 def drain_frontier(store: TableStore, now: datetime.datetime | None = None, batch_size: int = 50) -> DataFrame:
     """Run rounds of the ``batch_size`` oldest pending URLs until none is left to process.
 
     Outcomes never re-queue a URL, so the URLs pending at the start are ranked once
-    (oldest latest event first, then URL) and each round takes the next slice. The
-    loop then re-reads the frontier and repeats for any URL still pending that this
-    run has not processed yet; a URL is processed at most once per run, so a URL whose
-    latest event is dated after ``now`` cannot keep the loop alive.
-    Returns every URL's final status and retries, and whether it was processed.
+    (oldest latest event first, then URL) and each round takes the next slice. A
+    round's batch id is a hash of its URLs, so a rerun after a stop rewrites an
+    unfinished round in place. The loop then re-reads the frontier and repeats for any
+    URL still pending that this run has not processed yet; a URL is processed at most
+    once per run, so a URL whose latest event is dated after ``now`` cannot keep the
+    loop alive. Returns every URL's final status and retries, and whether it was
+    processed.
     """
     processed: DataFrame | None = None
     while True:
@@ -67,22 +76,25 @@ def drain_frontier(store: TableStore, now: datetime.datetime | None = None, batc
                                     store.read("ai_responses"), now)
         if processed is not None:
             outcomes = outcomes.join(processed, "url", "left_anti")
-        run = uuid.uuid4().hex[:8]
+        bases = _bases(store)
+        queue = f"queue-{bases[0]}"
         # The ranked queue is written once, in rank order, so each round's rank filter
         # is answered from file statistics instead of rescanning the whole queue.
         ranked = global_rank(outcomes, [F.asc("discovered_at"), F.asc("url")])
-        store.write_batch("drain_queue", ranked.sortWithinPartitions("rank"), run)
-        ranked = store.spark.read.parquet(f"{store.output_root}/appends/drain_queue/batch={run}")
-        total = ranked.count()
-        if total == 0:
+        store.write_batch("drain_queue", ranked.sortWithinPartitions("rank"), queue)
+        ranked = store.spark.read.parquet(f"{store.output_root}/appends/drain_queue/batch={queue}")
+        round_no = F.floor((F.col("rank") - 1) / batch_size).cast("bigint")
+        # One row per round: bounded by the number of rounds.
+        rounds = (ranked.groupBy(round_no.alias("round"))
+                  .agg(F.xxhash64(F.array_sort(F.collect_list("url"))).alias("key"))
+                  .orderBy("round").collect())
+        if not rounds:
             break
-        bases = (store.next_seq("crawl_frontier"), store.next_seq("book_observations"))
-        for r in range(math.ceil(total / batch_size)):
+        for r in rounds:
             # A round holds at most batch_size rows, so one task writes it.
-            part = ranked.where(F.col("rank").between(r * batch_size + 1, (r + 1) * batch_size)).coalesce(1)
-            _write_round(store, part.withColumnRenamed("rank", "_n"), f"{run}-round{r:06d}", now, bases,
-                         quarantine=False)
-        store.write_batch("rejected_extractions", rejected_urls(ranked), run)
+            part = ranked.where(round_no == r["round"]).coalesce(1).withColumnRenamed("rank", "_n")
+            _write_round(store, part, f"drain-{r['key'] & 0xFFFFFFFFFFFFFFFF:016x}", now, bases, quarantine=False)
+        store.write_batch("rejected_extractions", rejected_urls(ranked), queue)
         done = ranked.select("url")
         processed = (done if processed is None else processed.unionByName(done)).checkpoint(eager=True)
     final = frontier_state(store.read("crawl_frontier"))

@@ -28,12 +28,14 @@ def _written(store: TableStore, name: str, df: DataFrame, run: str) -> DataFrame
 
 
 def append_insights(store: TableStore, run: str | None = None) -> DataFrame:
-    """Validate stored report answers and append one insight per valid answer.
+    """Validate stored report answers and append one insight per valid answer not yet appended.
 
-    The rows are written once and read back, so the generated ids do not change.
+    Insight ids are stable per answer, so a rerun appends nothing twice.
     """
     run = run or uuid.uuid4().hex[:12]
-    rows = _written(store, "built_insights", build_insights(store.read("ai_responses")), run)
+    fresh = build_insights(store.read("ai_responses")).join(
+        store.read("market_insights").select("insight_id"), "insight_id", "left_anti")
+    rows = _written(store, "built_insights", fresh, run)
     store.append("market_insights", rows.select(*INSIGHT_COLUMNS), run)
     return rows
 
@@ -123,7 +125,9 @@ def analyze_market(store: TableStore, now: datetime.datetime | None = None,
     responses = answers.select(F.lit(0).cast("bigint").alias("response_id"), F.lit("report").alias("task"),
                                F.lit(None).cast("string").alias("subject"), F.lit(None).cast("bigint").alias("page_id"),
                                now_literal(now).alias("received_at"), F.col("response").alias("body"))
-    rows = _written(store, "market_reports", build_insights(responses).select(*INSIGHT_COLUMNS), run)
+    fresh = build_insights(responses).select(*INSIGHT_COLUMNS).join(
+        store.read("market_insights").select("insight_id"), "insight_id", "left_anti")
+    rows = _written(store, "market_reports", fresh, run)
     store.append("market_insights", rows, run)
     return rows
 

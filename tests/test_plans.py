@@ -118,3 +118,29 @@ def test_classify_subjects_ties_go_to_the_lowest_code(spark):
     lexicon = spark.createDataFrame([("sea", "9", 1.0), ("war", "3", 1.0)], "token string, udc_code string, weight double")
     got = [tuple(r) for r in classification.classify_subjects(books, lexicon).collect()]
     assert got == [("b1", "3", "Social Sciences")]
+
+
+def test_extraction_rerun_after_a_stop_adds_no_rows(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    store = run_store(spark, root, "rerun-test")
+    base_rows = store.read("book_observations").count()
+    base_events = store.read("crawl_frontier").count()
+    # A first attempt that stopped after writing its observations, before any frontier event.
+    frontier_base, obs_base = extraction._bases(store)
+    partial = extraction.extract_pending(run_store(spark, root, "scratch"))
+    store.append("book_observations", partial.withColumn("seq", F.lit(obs_base)),
+                 f"extract-{frontier_base}")
+    accepted = extraction.extract_pending(store)
+    assert store.read("book_observations").count() == base_rows + accepted.count()
+    pending = frontier_state(read_table(spark, root, "crawl_frontier")).where("status = 'UNVISITED'").count()
+    assert store.read("crawl_frontier").count() == base_events + 2 * pending
+
+
+def test_insight_appends_are_idempotent(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    store = run_store(spark, root, "insights-test")
+    first = reports.append_insights(store, run="one")
+    assert first.count() > 0
+    assert reports.append_insights(store, run="two").count() == 0
+    again = classification.categorize_books(store)
+    assert classification.categorize_books(store).count() == 0 and again.count() >= 0
