@@ -67,3 +67,14 @@ def now_literal(now: datetime.datetime | None = None) -> Column:
     if value.tzinfo is None:
         value = value.replace(tzinfo=datetime.timezone.utc)
     return F.lit(value).cast("timestamp")
+
+
+def rows_where(cond: Column, *cols: Column) -> Column:
+    """A generator emitting ``cols`` once when ``cond`` holds and nothing otherwise.
+
+    Used instead of ``where`` when the condition is an expensive expression (HTML
+    regexes, JSON parsing): Catalyst pushes a deterministic filter below projections
+    and repartitions, evaluating the expression twice and before the work is spread
+    out; a generator's output is computed once, where it stands.
+    """
+    return F.inline(F.when(cond, F.array(F.struct(*cols))))

@@ -18,7 +18,7 @@ from shelfscan.functions import json_fields as J
 from shelfscan.functions.parse import normalize_rating
 from shelfscan.functions.text import is_challenge_title, page_title, strip_ws, visible_text
 from shelfscan.operators.catalog import CLEAN_BOOKS_CTE, KNOWN_CODES, load_clean_books
-from shelfscan.operators.common import latest_by, now_literal
+from shelfscan.operators.common import latest_by, now_literal, rows_where
 from shelfscan.operators.frontier import frontier_state
 from shelfscan.operators.gaps import uncategorized_books
 from shelfscan.sources.tables import read_table
@@ -97,8 +97,9 @@ def _parsed_pairs(responses: DataFrame) -> DataFrame:
     bodies = chosen_bodies(responses).select(
         "page_id", J.parse_body("core_body").alias("_c"), J.parse_body("metrics_body").alias("_m"))
     empty = F.parse_json(F.lit("{}"))
-    return (bodies.where(J.is_object(F.col("_c")))
-            .withColumn("_m", F.when(J.is_object(F.col("_m")), F.col("_m")).otherwise(empty)))
+    return bodies.select(rows_where(J.is_object(F.col("_c")), F.col("page_id").alias("page_id"),
+                                    F.col("_c").alias("_c"),
+                                    F.when(J.is_object(F.col("_m")), F.col("_m")).otherwise(empty).alias("_m")))
 
 
 def merge_metrics(responses: DataFrame) -> DataFrame:
@@ -124,8 +125,10 @@ def normalize_ratings(responses: DataFrame) -> DataFrame:
     answers = responses.where(F.col("task").isin("core", "metrics")).select(
         "response_id", J.parse_body("body").alias("_v"))
     raw = J.number_field(J.field(F.col("_v"), "rating_score")).value
-    rated = answers.where(J.is_object(F.col("_v"))).select("response_id", raw.alias("raw_rating"))
-    return rated.where(F.col("raw_rating").isNotNull()).withColumn("rating", normalize_rating("raw_rating"))
+    rated = answers.select("response_id", F.when(J.is_object(F.col("_v")), raw).alias("raw_rating"))
+    return rated.select(rows_where(F.col("raw_rating").isNotNull(), F.col("response_id").alias("response_id"),
+                                   F.col("raw_rating").alias("raw_rating"),
+                                   normalize_rating("raw_rating").alias("rating")))
 
 
 def validate_categories(responses: DataFrame, now: datetime.datetime | None = None) -> DataFrame:

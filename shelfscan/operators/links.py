@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.parse import normalize_url
 from shelfscan.functions.text import is_challenge_title, page_title
-from shelfscan.operators.common import now_literal
+from shelfscan.operators.common import now_literal, rows_where
 from shelfscan.sources.sites import site_seeds
 from shelfscan.sources.tables import read_table
 
@@ -68,7 +68,8 @@ def page_anchors(listing_pages: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _open_pages(listing_pages: DataFrame, site_configs: DataFrame) -> DataFrame:
-    return page_anchors(listing_pages, site_seeds(site_configs)).where(~F.col("blocked"))
+    anchors = page_anchors(listing_pages, site_seeds(site_configs))
+    return anchors.select(rows_where(~F.col("blocked"), *[F.col(c).alias(c) for c in anchors.columns if c != "blocked"]))
 
 
 def listing_links(listing_pages: DataFrame, site_configs: DataFrame) -> DataFrame:
@@ -80,10 +81,11 @@ def listing_links(listing_pages: DataFrame, site_configs: DataFrame) -> DataFram
 
 def link_diagnostics(listing_pages: DataFrame, site_configs: DataFrame) -> DataFrame:
     """For pages where the rule matched nothing, the first five product-looking hrefs."""
-    pages = _open_pages(listing_pages, site_configs).where(F.size("matched") == 0)
+    pages = _open_pages(listing_pages, site_configs)
     hinted = F.filter(F.transform("anchors", lambda a: a["href"]),
                       lambda h: h.contains(PRODUCT_HINTS[0]) | h.contains(PRODUCT_HINTS[1]) | h.contains(PRODUCT_HINTS[2]))
-    return pages.select("page_id", "url", F.slice(hinted, 1, 5).alias("sample_hrefs"))
+    return pages.select(rows_where(F.size("matched") == 0, F.col("page_id").alias("page_id"),
+                                   F.col("url").alias("url"), F.slice(hinted, 1, 5).alias("sample_hrefs")))
 
 
 def _normalized(pages: DataFrame) -> Column:

@@ -12,6 +12,7 @@ from shelfscan.functions.html_prune import prune_and_render
 from shelfscan.functions.parse import COUNT_PATTERN, has_bestseller_badge, parse_count, price_values
 from shelfscan.functions.text import (WS, compact_lines, decode_entities, is_challenge_title, page_title,
                                       short_overview, strip_hidden, visible_text)
+from shelfscan.operators.common import rows_where
 from shelfscan.sources.tables import read_table
 
 _BLOCK_TAG = (r"(?i)</?(?:p|div|h[1-6]|li|tr|br|table|ul|ol|section|article|main|header|footer|nav|aside"
@@ -65,17 +66,16 @@ def page_markdown(pages: DataFrame, max_chars: int = 15000) -> DataFrame:
 def parse_counts(pages: DataFrame) -> DataFrame:
     """The first review count written like ``(5,5tr đánh giá)`` or ``(12 reviews)`` on each page."""
     text = visible_text(F.col("html"))
-    found = pages.select("page_id", F.regexp_extract(text, COUNT_PATTERN, 1).alias("count_text"))
-    found = found.where(F.col("count_text") != "")
+    first = F.slice(F.regexp_extract_all(text, F.lit(COUNT_PATTERN), 1), 1, 1)
+    found = pages.select("page_id", F.explode(first).alias("count_text"))
     return found.select("page_id", "count_text", parse_count(F.col("count_text")).alias("review_count"))
 
 
 def parse_prices(pages: DataFrame) -> DataFrame:
     """The largest price on a page as list price and the smallest as current price."""
     prices = pages.select("page_id", price_values(visible_text(F.col("html"))).alias("p"))
-    prices = prices.where(F.size("p") > 0)
-    return prices.select("page_id", F.array_max("p").alias("standard_price_vnd"),
-                         F.array_min("p").alias("current_price_vnd"))
+    return prices.select("page_id", rows_where(F.size("p") > 0, F.array_max("p").alias("standard_price_vnd"),
+                                               F.array_min("p").alias("current_price_vnd")))
 
 
 def bestseller_badges(pages: DataFrame) -> DataFrame:

@@ -19,6 +19,21 @@ from shelfscan import schemas
 
 # Tables that may legitimately be absent: they read as empty.
 OPTIONAL_TABLES = {"market_insights", "purchase_ledger"}
+# Tables whose rows carry long text (HTML, model answers, overviews) and cost CPU per row.
+TEXT_HEAVY_TABLES = {"product_pages", "listing_pages", "ai_responses", "book_observations"}
+
+
+def balance(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer partitions than cores.
+
+    A small file stored as one row group scans as one task; per-row text work on it
+    would then use one core. Large inputs already split into many partitions and are
+    returned unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -46,7 +61,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = f"{root.rstrip('/')}/{name}.parquet"
     if name in OPTIONAL_TABLES and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    return balance(df) if name in TEXT_HEAVY_TABLES else df
 
 
 class TableStore:
