@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscan.operators import catalog as cat
-from shelfscan.operators.common import ranked_top
+from shelfscan.operators.common import latest_by, ranked_top
 from shelfscan.sources.tables import read_table
 
 def catalog_page_order() -> list:
@@ -99,6 +99,29 @@ def most_observed_titles(observations: DataFrame, n: int = 3) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc("title")).limit(n).select("title")
 
 
+def price_drops(observations: DataFrame) -> DataFrame:
+    """Titles whose latest observation's current price is below the previous observation's.
+
+    Latest and previous follow the latest-observation order (extracted_at, then current
+    price, then seq; NULLs last); copies of the latest row (same seq) are not a previous
+    observation. Both picks are ``max_by`` aggregates, so a title holding a large share
+    of all rows is reduced before any shuffle; no per-title window is used.
+    """
+    order = ["extracted_at", "current_price_vnd", "seq"]
+    rows = observations.where(F.col("title").isNotNull()).select("title", *order)
+    latest = latest_by(rows, ["title"], order)
+    earlier = rows.join(latest.select("title", F.col("seq").alias("_latest_seq")), "title").where(
+        F.col("seq") != F.col("_latest_seq")).drop("_latest_seq")
+    previous = latest_by(earlier, ["title"], order)
+    pairs = latest.alias("l").join(previous.alias("p"), "title")
+    drop = F.col("p.current_price_vnd") - F.col("l.current_price_vnd")
+    return pairs.where(drop > 0).select(
+        "title", F.col("p.current_price_vnd").alias("previous_price_vnd"),
+        F.col("l.current_price_vnd").alias("current_price_vnd"), drop.alias("drop_vnd"),
+        F.round(F.lit(100.0) * drop / F.col("p.current_price_vnd"), 1).alias("drop_pct"),
+        F.col("p.extracted_at").alias("previous_at"), F.col("l.extracted_at").alias("latest_at"))
+
+
 # ---- jobs --------------------------------------------------------------------------------
 
 DASHBOARD_PRICE_RANGE = (50000, 300000)
@@ -143,6 +166,11 @@ def filtered_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog_kpis(_dashboard_filter(spark, root, only_bestsellers=True))
 
 
+def price_drops_job(spark: SparkSession, root: str) -> DataFrame:
+    """Titles now cheaper than at their previous observation, for procurement timing."""
+    return price_drops(read_table(spark, root, "book_observations"))
+
+
 def price_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Price history of the three most observed titles."""
     observations = read_table(spark, root, "book_observations")
@@ -198,3 +226,18 @@ WITH chosen AS (
   SELECT title FROM book_observations WHERE title IS NOT NULL GROUP BY title ORDER BY count(*) DESC, title LIMIT 3)
 SELECT title, current_price_vnd, extracted_at, seq FROM book_observations
 WHERE title IN (SELECT title FROM chosen) ORDER BY extracted_at NULLS LAST, seq"""
+
+PRICE_DROPS_SQL = """
+WITH ranked AS (
+  SELECT title, current_price_vnd, extracted_at,
+         row_number() OVER (PARTITION BY title
+                            ORDER BY extracted_at DESC NULLS LAST, current_price_vnd DESC NULLS LAST, seq DESC) AS rn
+  FROM (SELECT DISTINCT title, current_price_vnd, extracted_at, seq FROM book_observations WHERE title IS NOT NULL)),
+latest AS (SELECT * FROM ranked WHERE rn = 1),
+previous AS (SELECT * FROM ranked WHERE rn = 2)
+SELECT l.title, p.current_price_vnd AS previous_price_vnd, l.current_price_vnd,
+       p.current_price_vnd - l.current_price_vnd AS drop_vnd,
+       round(100.0 * (p.current_price_vnd - l.current_price_vnd) / p.current_price_vnd, 1) AS drop_pct,
+       p.extracted_at AS previous_at, l.extracted_at AS latest_at
+FROM latest l JOIN previous p ON p.title = l.title
+WHERE p.current_price_vnd - l.current_price_vnd > 0"""
