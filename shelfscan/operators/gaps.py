@@ -7,7 +7,7 @@ latest action is BUY.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions.keys import surrogate_key
@@ -127,9 +127,10 @@ def gap_briefs(top_gaps: DataFrame, open_gaps: DataFrame) -> DataFrame:
         [("macro", 0, "MACRO CATEGORY GAPS (Highest Volume Missing):"),
          ("micro", 0, "MICRO BOOK GAPS (Top 50 Priority Targets):")], "kind string, rank int, line string")
     lines = headers.unionByName(macro_lines).unionByName(micro_lines)
-    # Keep every line only when at least one candidate book exists (a semi join to a one-row flag).
-    has_candidates = open_gaps.select(F.lit(1).alias("_any")).limit(1)
-    return lines.withColumn("_any", F.lit(1)).join(F.broadcast(has_candidates), "_any", "left_semi").drop("_any")
+    # Keep the lines only when at least one book line exists. The window sees at most
+    # 2 + 10 + 50 rows (headers, top categories, open gaps).
+    has_books = F.max((F.col("kind") == "micro") & (F.col("rank") > 0)).over(Window.partitionBy())
+    return lines.withColumn("_has_books", has_books).where("_has_books").drop("_has_books")
 
 
 def top_book_order() -> list:

@@ -80,14 +80,19 @@ def recommend_acquisitions(top_gaps: DataFrame, open_gaps: DataFrame, books: Dat
     pairs = (tagged.select("category", F.explode("keywords").alias("keyword")).where(F.col("keyword").isNotNull())
              .groupBy("category", "keyword").count())
     trends = ranked_top(pairs, [F.desc("count"), F.asc("category"), F.asc("keyword")], 2)
-    picks = chosen.agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("rank", "title"))), lambda s: s["title"]).alias("targets"),
-        F.array_join(F.array_sort(F.collect_set("category")), ", ").alias("categories"),
-        F.count(F.lit(1)).alias("n"))
-    trend_text = trends.agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("rank", F.concat_ws(": ", "category", "keyword").alias("t")))),
-        lambda s: s["t"]), "; ").alias("micro_trends"))
-    report = picks.where(F.col("n") > 0).withColumn("_k", F.lit(1)).join(trend_text.withColumn("_k", F.lit(1)), "_k")
+    # Chosen titles (at most k) and trends (at most two) gathered by one small aggregate.
+    items = chosen.select(F.lit(0).alias("part"), "rank", F.col("title").alias("text"), "category").unionByName(
+        trends.select(F.lit(1).alias("part"), "rank", F.concat_ws(": ", "category", "keyword").alias("text"),
+                      F.lit(None).cast("string").alias("category")))
+
+    def ordered(part: int):
+        return F.transform(F.sort_array(F.collect_list(F.when(F.col("part") == part, F.struct("rank", "text")))),
+                           lambda s: s["text"])
+
+    report = items.agg(
+        ordered(0).alias("targets"), F.array_join(ordered(1), "; ").alias("micro_trends"),
+        F.array_join(F.array_sort(F.collect_set(F.when(F.col("part") == 0, F.col("category")))), ", ").alias("categories"),
+        F.count_if(F.col("part") == 0).alias("n")).where(F.col("n") > 0)
     reason = F.format_string(
         "Bestselling and much-reviewed titles the library lacks, in the categories with the largest gaps (%s).",
         F.col("categories"))

@@ -30,10 +30,12 @@ def balance(df: DataFrame) -> DataFrame:
     would then use one core. Large inputs already split into many partitions and are
     returned unchanged, so this adds no shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
