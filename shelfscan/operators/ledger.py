@@ -38,6 +38,11 @@ def reconcile_ownership(visible: DataFrame, checked: DataFrame, owned: DataFrame
     return reconcile_desk(desk, owned, now)
 
 
+def stamp_actions(actions: DataFrame, now: datetime.datetime | None = None) -> DataFrame:
+    """Give desk actions (``title, action``) one shared ``action_at``, ready to append."""
+    return actions.select("title", "action", now_literal(now).alias("action_at"))
+
+
 def action_counts(actions: DataFrame) -> DataFrame:
     return actions.groupBy("action").agg(F.countDistinct("title").alias("titles"))
 

@@ -49,3 +49,21 @@ def test_rule_forms_on_small_page(spark):
     by_class = sites.withColumn("config", F.regexp_replace("config", r"a\[href.*\]", "a.product-image"))
     got = [r["href"] for r in links.listing_links(pages, by_class).orderBy("pos").collect()]
     assert got == ["/x-p1.html?spid=1", "/y-2.html"]
+
+
+def test_site_file_reads_like_the_site_table(spark, tmp_path):
+    # A made-up site file in the crawler's layout: site name -> config.
+    doc = {"shop": {"domain": "shop.example", "seed_urls": ["https://shop.example/a", "https://shop.example/b"],
+                    "selectors": {"book_link": "a.product-image", "next_page_button": "a.next"}},
+           "other": {"domain": "other.example", "seed_urls": ["https://other.example/c"],
+                     "selectors": {"book_link": "a[href*='-p'][href*='.html']"}}}
+    import json
+
+    from shelfscan.sources.sites import read_site_file, site_seeds
+
+    path = tmp_path / "sites.json"
+    path.write_text(json.dumps(doc, indent=2))
+    rows = sorted(tuple(r) for r in site_seeds(read_site_file(spark, str(path))).collect())
+    assert rows == [("other", "other.example", "https://other.example/c", "a[href*='-p'][href*='.html']", None),
+                    ("shop", "shop.example", "https://shop.example/a", "a.product-image", "a.next"),
+                    ("shop", "shop.example", "https://shop.example/b", "a.product-image", "a.next")]
