@@ -430,19 +430,10 @@ _WS = r"[\t\n\x0B\f\r\x{85}\pZ]"
 _TITLE = r"""CASE WHEN regexp_matches(html, '(?is)<title\b[^>]*>.*?</title\s*>')
   THEN regexp_extract(html, '(?is)<title\b[^>]*>(.*?)</title\s*>', 1) END"""
 
-_OUTCOMES_CTE = """frontier_state AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY discovered_at DESC, seq DESC) AS rn
-                 FROM crawl_frontier) WHERE rn = 1),
-pending AS (SELECT url, domain, retry_count, discovered_at FROM frontier_state WHERE status = 'UNVISITED'),
-snap AS (SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id FROM product_pages GROUP BY url),
-""" + CHOSEN_BODIES_CTE + f""",
-joined AS (
-  SELECT p.url, p.domain, p.retry_count, s.page_id, pg.html,
-         coalesce(ch.core_body, '{{}}') AS core_body, coalesce(ch.metrics_body, '{{}}') AS metrics_body
-  FROM pending p LEFT JOIN snap s ON s.url = p.url LEFT JOIN product_pages pg ON pg.page_id = s.page_id
-  LEFT JOIN chosen ch ON ch.page_id = s.page_id),
-typed AS (
-  SELECT url, domain, retry_count, page_id, html, {_obj_sql('core_body')} AS c_obj, {_obj_sql('metrics_body')} AS m_obj,
+def _judged_ctes(carry: str) -> str:
+    """The typed and judged CTEs over a ``joined`` CTE of snapshots and answer bodies."""
+    return f"""typed AS (
+  SELECT {carry}, page_id, html, {_obj_sql('core_body')} AS c_obj, {_obj_sql('metrics_body')} AS m_obj,
     {_core_columns(_json_sql('core_body'))},
     {_metric_columns(_json_sql('metrics_body'), 'm_')}
   FROM joined),
@@ -456,13 +447,38 @@ outcomes AS (
     WHEN c_title IS NULL THEN 'no_title' END AS reject_reason
   FROM (SELECT *, {_TITLE} AS t FROM typed))"""
 
-EXTRACT_BOOKS_SQL = "WITH " + _OUTCOMES_CTE + f"""
-SELECT url, {", ".join(f"c_{n} AS {n}" for n in OBSERVATION_FIELDS[:10])}, {NOW_SQL} AS extracted_at,
+
+_OUTCOMES_CTE = """frontier_state AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY discovered_at DESC, seq DESC) AS rn
+                 FROM crawl_frontier) WHERE rn = 1),
+pending AS (SELECT url, domain, retry_count, discovered_at FROM frontier_state WHERE status = 'UNVISITED'),
+snap AS (SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id FROM product_pages GROUP BY url),
+""" + CHOSEN_BODIES_CTE + """,
+joined AS (
+  SELECT p.url, p.domain, p.retry_count, s.page_id, pg.html,
+         coalesce(ch.core_body, '{}') AS core_body, coalesce(ch.metrics_body, '{}') AS metrics_body
+  FROM pending p LEFT JOIN snap s ON s.url = p.url LEFT JOIN product_pages pg ON pg.page_id = s.page_id
+  LEFT JOIN chosen ch ON ch.page_id = s.page_id),
+""" + _judged_ctes("url, domain, retry_count")
+
+_OBSERVATION_SELECT = f"""{", ".join(f"c_{n} AS {n}" for n in OBSERVATION_FIELDS[:10])}, {{extracted_at}} AS extracted_at,
        {_rating_sql('coalesce(c_rating_score, m_rating_score)')} AS rating_score,
        coalesce(c_review_count, m_review_count) AS review_count,
-       coalesce(c_is_bestseller, m_is_bestseller, false) AS is_bestseller
+       coalesce(c_is_bestseller, m_is_bestseller, false) AS is_bestseller"""
+
+# Every stored snapshot judged on its own, stamped with its fetch time.
+STREAM_EXTRACT_SQL = "WITH " + CHOSEN_BODIES_CTE + """,
+joined AS (
+  SELECT pg.url, pg.fetched_at, pg.page_id, pg.html,
+         coalesce(ch.core_body, '{}') AS core_body, coalesce(ch.metrics_body, '{}') AS metrics_body
+  FROM product_pages pg LEFT JOIN chosen ch ON ch.page_id = pg.page_id),
+""" + _judged_ctes("url, fetched_at") + """
+SELECT page_id, url, """ + _OBSERVATION_SELECT.replace("{extracted_at}", "fetched_at") + """
 FROM outcomes WHERE reject_reason IS NULL"""
 
+EXTRACT_BOOKS_SQL = ("WITH " + _OUTCOMES_CTE + "\nSELECT url, " + _OBSERVATION_SELECT.replace("{extracted_at}", NOW_SQL)
+                     + "\nFROM outcomes WHERE reject_reason IS NULL")
+
 REJECTED_EXTRACTIONS_SQL = ("WITH " + _OUTCOMES_CTE
                             + "\nSELECT url, page_id, reject_reason FROM outcomes WHERE reject_reason IS NOT NULL")
 

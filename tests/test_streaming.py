@@ -72,3 +72,11 @@ def test_stream_extract_matches_batch_and_survives_restart(spark, data_root):
     assert got.count() == got.select("page_id").distinct().count()
     appended = store.read("book_observations").count() - read_table(spark, src, "book_observations").count()
     assert appended == expected.count()
+
+
+def test_stream_extract_matches_reference_sql(spark, data_root, oracle):
+    from shelfscan.operators.extract import STREAM_EXTRACT_SQL
+
+    root = f"{data_root}/sf0.01"
+    oracle(extract_stream.stream_extract_job(spark, root), root, STREAM_EXTRACT_SQL)
+
