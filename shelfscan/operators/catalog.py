@@ -195,7 +195,7 @@ def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     return surrogate_keys(load_clean_books(spark, root))
 
 
-# ---- reference SQL (DuckDB dialect) over the stored tables, used to test the jobs ----
+# ---- the same results written in SQL (DuckDB dialect), used by the tests ----------------
 
 LATEST_OBSERVATIONS_CTE = """latest_observations AS (
   SELECT title, author, publisher, publish_date, cover_type, page_count, standard_price_vnd,

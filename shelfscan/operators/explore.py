@@ -177,7 +177,7 @@ def price_history_job(spark: SparkSession, root: str) -> DataFrame:
     return price_history(observations, most_observed_titles(observations))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------
+# ---- the same results written in SQL (DuckDB dialect), used by the tests ----------------
 
 M = "WITH " + cat.MASTER_CATALOG_CTE
 

@@ -282,7 +282,7 @@ def rejected_extractions_job(spark: SparkSession, root: str) -> DataFrame:
     return rejected_urls(_outcomes(spark, root))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------
+# ---- the same results written in SQL (DuckDB dialect), used by the tests ----------------
 # Answer bodies are first replaced by '{}' when they are not a JSON object, so the typed
 # reads below always see a valid object; the object test is kept in its own column.
 

@@ -276,7 +276,7 @@ def uncategorized_books_job(spark: SparkSession, root: str) -> DataFrame:
     return uncategorized_books(cat.load_clean_books(spark, root), read_table(spark, root, "book_categories"))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------
+# ---- the same results written in SQL (DuckDB dialect), used by the tests ----------------
 
 OWNED_TITLES_CTE = """owned_titles AS (
   SELECT title, action_at FROM (

@@ -170,7 +170,7 @@ def discover_new_links_job(spark: SparkSession, root: str) -> DataFrame:
     return discover_new_links(*_inputs(spark, root), read_table(spark, root, "crawl_frontier"))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------
+# ---- the same results written in SQL (DuckDB dialect), used by the tests ----------------
 
 SITE_SEEDS_CTE = """site_seeds AS (
   SELECT DISTINCT site, domain, seed_url, book_link, next_page_button FROM (

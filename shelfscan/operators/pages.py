@@ -135,7 +135,7 @@ def short_overview_job(spark: SparkSession, root: str) -> DataFrame:
     return short_overviews(read_table(spark, root, "book_observations"))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------
+# ---- the same results written in SQL (DuckDB dialect), used by the tests ----------------
 
 WS_SQL = r"[\t\n\x0B\f\r\x{85}\pZ]"
 VISIBLE_TEXT_SQL = r"""replace(replace(replace(replace(replace(replace(replace(

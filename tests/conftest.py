@@ -73,7 +73,7 @@ def duckdb_rows(root: str, sql: str):
 
 @pytest.fixture(scope="session")
 def oracle():
-    """Compare a Spark DataFrame with DuckDB's answer to reference SQL, as multisets."""
+    """Compare a Spark DataFrame with DuckDB's answer to the same query in SQL, as multisets."""
 
     def check(df, root: str, sql: str):
         cols, expected = duckdb_rows(root, sql)

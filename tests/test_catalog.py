@@ -1,4 +1,4 @@
-"""Catalog model jobs against reference SQL on the stored tables, and hand-worked cases."""
+"""Catalog model jobs against the same queries written in SQL, and hand-worked cases."""
 
 import pytest
 
@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", SCALES + ["odd"])
-def test_matches_reference_sql(spark, data_root, oracle, job, sql, scale):
+def test_matches_sql(spark, data_root, oracle, job, sql, scale):
     root = f"{data_root}/{scale}" if scale != "odd" else f"{data_root.rstrip('/')}/odd"
     oracle(job(spark, root), root, sql)

@@ -1,4 +1,4 @@
-"""Link discovery jobs against reference SQL, plus the URL normalization examples."""
+"""Link discovery jobs against the same queries written in SQL, plus the URL normalization examples."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, oracle, job, sql, scale):
+def test_matches_sql(spark, data_root, oracle, job, sql, scale):
     root = f"{data_root.rstrip('/')}/{scale}"
     oracle(job(spark, root), root, sql)
 

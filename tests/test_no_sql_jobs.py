@@ -1,4 +1,4 @@
-"""Jobs without a reference SQL: checked by brute force, round trips or stated properties."""
+"""Jobs without an SQL equivalent: checked by brute force, round trips or stated properties."""
 
 import json
 import re
@@ -26,7 +26,7 @@ def test_approx_median_is_within_one_percent_of_rank(spark, data_root, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_build_insights_matches_reference_sql(spark, data_root, oracle, scale):
+def test_build_insights_matches_sql(spark, data_root, oracle, scale):
     root = f"{data_root}/{scale}"
     built = insights.build_insights_job(spark, root).persist()
     oracle(built.drop("insight_id"), root, insights.BUILD_INSIGHTS_SQL)

@@ -74,7 +74,7 @@ def test_stream_extract_matches_batch_and_survives_restart(spark, data_root):
     assert appended == expected.count()
 
 
-def test_stream_extract_matches_reference_sql(spark, data_root, oracle):
+def test_stream_extract_matches_sql(spark, data_root, oracle):
     from shelfscan.operators.extract import STREAM_EXTRACT_SQL
 
     root = f"{data_root}/sf0.01"
