@@ -122,6 +122,31 @@ def price_drops(observations: DataFrame) -> DataFrame:
         F.col("p.extracted_at").alias("previous_at"), F.col("l.extracted_at").alias("latest_at"))
 
 
+def seller_spread(observations: DataFrame, days: int = 30) -> DataFrame:
+    """Per title, the spread of current prices over the ``days`` up to its latest observation.
+
+    Observations carry no shop, so two shops' prices for one title form one series; a
+    wide spread in a short window means shops disagree. Only rows with a time and a
+    price count; copies of one row count once; titles need two distinct observations.
+    The latest time per title is a fixed-width hash aggregate; the join back lets
+    adaptive execution split a title holding many rows.
+    """
+    rows = observations.where(F.col("title").isNotNull() & F.col("extracted_at").isNotNull()
+                              & F.col("current_price_vnd").isNotNull()).select(
+        "title", "extracted_at", "current_price_vnd", "seq")
+    last = rows.groupBy("title").agg(F.max("extracted_at").alias("latest_at"))
+    recent = rows.join(last, "title").where(
+        F.col("extracted_at") >= F.col("latest_at") - F.make_dt_interval(F.lit(days)))
+    agg = recent.groupBy("title", "latest_at").agg(
+        F.count_distinct("seq").alias("observations"),
+        F.min("current_price_vnd").alias("min_price_vnd"), F.max("current_price_vnd").alias("max_price_vnd"))
+    spread = F.col("max_price_vnd") - F.col("min_price_vnd")
+    return agg.where(F.col("observations") >= 2).select(
+        "title", "observations", "min_price_vnd", "max_price_vnd", spread.alias("spread_vnd"),
+        F.when(F.col("max_price_vnd") > 0, F.round(F.lit(100.0) * spread / F.col("max_price_vnd"), 1)).alias("spread_pct"),
+        "latest_at")
+
+
 # ---- jobs --------------------------------------------------------------------------------
 
 DASHBOARD_PRICE_RANGE = (50000, 300000)
@@ -171,6 +196,11 @@ def price_drops_job(spark: SparkSession, root: str) -> DataFrame:
     return price_drops(read_table(spark, root, "book_observations"))
 
 
+def seller_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    """Price spread per title over the 30 days up to its latest observation."""
+    return seller_spread(read_table(spark, root, "book_observations"))
+
+
 def price_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Price history of the three most observed titles."""
     observations = read_table(spark, root, "book_observations")
@@ -241,3 +271,19 @@ SELECT l.title, p.current_price_vnd AS previous_price_vnd, l.current_price_vnd,
        p.extracted_at AS previous_at, l.extracted_at AS latest_at
 FROM latest l JOIN previous p ON p.title = l.title
 WHERE p.current_price_vnd - l.current_price_vnd > 0"""
+
+SELLER_SPREAD_SQL = """
+WITH rows AS (
+  SELECT title, extracted_at, current_price_vnd, seq FROM book_observations
+  WHERE title IS NOT NULL AND extracted_at IS NOT NULL AND current_price_vnd IS NOT NULL),
+last AS (SELECT title, max(extracted_at) AS latest_at FROM rows GROUP BY title),
+agg AS (
+  SELECT r.title, l.latest_at, count(DISTINCT r.seq) AS observations,
+         min(r.current_price_vnd) AS min_price_vnd, max(r.current_price_vnd) AS max_price_vnd
+  FROM rows r JOIN last l ON l.title = r.title
+  WHERE r.extracted_at >= l.latest_at - INTERVAL 30 DAY GROUP BY r.title, l.latest_at)
+SELECT title, observations, min_price_vnd, max_price_vnd, max_price_vnd - min_price_vnd AS spread_vnd,
+       CASE WHEN max_price_vnd > 0 THEN round(100.0 * (max_price_vnd - min_price_vnd) / max_price_vnd, 1) END AS spread_pct,
+       latest_at
+FROM agg WHERE observations >= 2"""
+
