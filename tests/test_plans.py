@@ -144,3 +144,21 @@ def test_insight_appends_are_idempotent(spark, data_root):
     assert reports.append_insights(store, run="two").count() == 0
     again = classification.categorize_books(store)
     assert classification.categorize_books(store).count() == 0 and again.count() >= 0
+
+
+def test_recommendation_matches_brute_force(spark, data_root):
+    from collections import Counter
+
+    root = f"{data_root}/sf0.01"
+    store = run_store(spark, root, "recommend-test")
+    books, top, open_gaps = reports._report_inputs(store)
+    got = reports.recommend_acquisitions(top, open_gaps, books).first()
+    gap_of = {r["category"]: r["collection_gap_volume"] for r in top.collect()}
+    candidates = [r for r in open_gaps.collect() if r["category"] in gap_of]
+    candidates.sort(key=lambda r: (not r["is_bestseller"], -r["review_count"], -gap_of[r["category"]], r["title"]))
+    assert got["top_acquisition_targets"] == [r["title"] for r in candidates[:3]]
+    keywords = {r["title"]: r["keywords"] or [] for r in
+                books.where(F.col("title").isin([r["title"] for r in candidates])).collect()}
+    pairs = Counter((r["category"], k) for r in candidates for k in keywords.get(r["title"], []) if k is not None)
+    best = sorted(pairs.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:2]
+    assert got["micro_trends"] == "; ".join(f"{c}: {k}" for (c, k), _ in best)
