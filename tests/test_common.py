@@ -47,3 +47,28 @@ def test_published_version_is_visible_only_when_complete(spark):
     assert store.read_published("t").count() == 3
     second = store.publish("t", spark.range(5))
     assert store.current_version("t") == second and store.read_published("t").count() == 5
+
+
+def test_page_files_and_json_appends(spark, tmp_path):
+    from shelfscan.operators.pages import blocked_pages
+    from shelfscan.sources.tables import read_page_files
+
+    pages_dir = tmp_path / "pages"
+    pages_dir.mkdir()
+    # Made-up page snapshots saved as files.
+    (pages_dir / "a.html").write_text("<html><head><title>Sách hay</title></head><body>x</body></html>", "utf-8")
+    (pages_dir / "b.html").write_text("<html><head><title>Just a moment...</title></head></html>", "utf-8")
+    (pages_dir / "notes.txt").write_text("not a page")
+    pages = read_page_files(spark, str(pages_dir))
+    flags = {r["url"].rsplit("/", 1)[-1]: r["blocked"] for r in blocked_pages(pages).collect()}
+    assert flags == {"a.html": False, "b.html": True}
+
+    rows = tmp_path / "ledger.json"
+    rows.write_text('{"title": "A", "action": "BUY", "action_at": "2025-01-02T00:00:00Z", "seq": 9}\n'
+                    '{"title": "B", "action": "RETURN", "action_at": "2025-01-03T00:00:00Z", "seq": 10}\n')
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = TableStore(spark, out, out)
+    store.append_json("purchase_ledger", str(rows), "desk-1")
+    store.append_json("purchase_ledger", str(rows), "desk-1")
+    got = sorted((r["title"], r["action"], r["seq"]) for r in store.read("purchase_ledger").collect())
+    assert got == [("A", "BUY", 9), ("B", "RETURN", 10)]
