@@ -26,6 +26,9 @@ from shelfscan.llm.words import mix, shingle_hashes, word_hashes
 #: a chance of 1 - 1/e at most, so it shares none of 32 once in two million times.
 BLOCKS = 32
 SKETCH_WORDS = 8
+#: Size of the filter that tells which documents may be candidates. It is sent to every worker; if
+#: it fills up, more sets are made than needed.
+FILTER_BITS = 1 << 27
 
 
 def _block_keys(shingles: np.ndarray, band: int, percent: int, blocks: int) -> np.ndarray:
@@ -81,9 +84,22 @@ def _prints(width: int, percent: int, blocks: int):
     return run
 
 
-def _shingle_sets(width: int):
+def _filter_bits(ids: DataFrame) -> np.ndarray:
+    """A filter of FILTER_BITS bits with one set for each of ``ids``, made of 64-bit words."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = ids.select(F.shiftright(bit, 6).alias("word"), F.pmod(bit, F.lit(64)).cast("int").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas()
+    found = np.zeros(FILTER_BITS // 64, np.int64)
+    found[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return found
+
+
+def _shingle_sets(width: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = wanted.value
         for batch in slices(batches, "text"):
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((bits[bit >> 6] >> (bit & 63)) & 1 > 0))
             sets = [np.unique(shingle_hashes(word_hashes(text), width)) for text in text_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(sets)], names=["node", "shingles"])
     return run
@@ -110,8 +126,10 @@ def similar_pairs(docs: DataFrame, leaders: DataFrame, width: int, percent: int)
     near = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (
         _distance(F.col("s_a"), F.col("s_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
     pairs = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b").distinct(), "candidate-pairs")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = docs.select("doc_id", "text").join(needed, "doc_id").mapInArrow(_shingle_sets(width), "node long, shingles array<long>")
+    # The texts stay where they are read: each task makes the sets of those that the filter holds.
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter_bits(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+    texts = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
+    sets = texts.mapInArrow(_shingle_sets(width, wanted), "node long, shingles array<long>")
     sets = stored(sets, "shingle-sets")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
