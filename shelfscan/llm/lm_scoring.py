@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import read, slices, stored, text_bytes, with_columns
+from shelfscan.llm.common import read, slices, stored, text_bytes
 from shelfscan.llm.language_id import held_out
 from shelfscan.llm.words import mix, word_hashes
 
 END = np.uint64(0x5EED)
 #: Documents per part of the model, on average, and bytes of the model broadcast at a time.
-PART_ROWS, SEGMENT_BYTES = 4000, 256 << 20
+PART_ROWS, SEGMENT_BYTES = 4000, 128 << 20
 #: Texts, in bytes, that a worker counts before it sends the counts on.
-GATHER_BYTES = 48 << 20
+GATHER_BYTES = 24 << 20
 ENTRY_BITS, PROBES, LEVELS = 8, 4, 40
 #: Weight of the single-word probability, in pairs seen.
 PRIOR = 8.0
@@ -112,14 +112,14 @@ def learn_model(docs: DataFrame) -> DataFrame:
 
 
 class Segment:
-    """Some parts of a model, ready for look-ups."""
+    """Some parts of a model, in arrays that are ready for look-ups."""
 
     def __init__(self, rows: list, part_bits: int):
-        self.shift, self.first, self.parts = np.uint64(64 - part_bits), rows[0]["part"], len(rows)
-        self.words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows])
-        self.counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows]).astype(np.uint32)
-        self.bits = np.frombuffer(b"".join(r["filter"] for r in rows), np.uint8)
-        self.sizes = np.array([8 * len(r["filter"]) for r in rows], np.uint64)
+        self.shift, self.first, self.parts = np.uint64(64 - part_bits), rows[0].part, len(rows)
+        self.words = np.concatenate([np.frombuffer(r.words, np.uint64) for r in rows])
+        self.counts = np.concatenate([np.frombuffer(r.counts, np.int64).astype(np.uint32) for r in rows])
+        self.bits = np.concatenate([np.frombuffer(r.filter, np.uint8) for r in rows])
+        self.sizes = np.array([8 * len(r.filter) for r in rows], np.uint64)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def word_counts(self, words: np.ndarray) -> np.ndarray:
@@ -151,20 +151,20 @@ class Segment:
         return own, np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
 
 
-def _score(rows, part_bits: int, total: int, distinct: int, steps: tuple[str, ...]):
+def _score(model, total: int, distinct: int, steps: tuple[str, ...], last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment = Segment(rows.value, part_bits)
-        for batch in slices(batches, "text"):
+        segment = model.value
+        for batch in slices(batches, "text", 2 << 20):
             texts = [tokens(text) for text in text_bytes(batch.column("text"))]
             words = np.concatenate(texts)
             starts = np.cumsum([0, *map(len, texts)])[:-1]
             counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int64)
             counts = counts if len(counts) else np.zeros(len(words), np.int64)
-            scores = np.array(batch.column("score").to_pylist(), float)
+            scores = batch.column("score").to_numpy()
             if "words" in steps:
                 counts = counts + segment.word_counts(words)
+            single = (counts + 0.1) / (total + 0.1 * (distinct + 1))
             if "pairs" in steps:
-                single = (counts + 0.1) / (total + 0.1 * (distinct + 1))
                 chance, own = np.zeros(len(words)), np.zeros(len(words), bool)
                 own[1:], seen = segment.pair_counts(_pairs(words))
                 before = counts[:-1]
@@ -172,22 +172,12 @@ def _score(rows, part_bits: int, total: int, distinct: int, steps: tuple[str, ..
                 # A text's first word follows nothing; it counts in the first segment.
                 chance[starts], own[starts] = single[starts], segment.first == 0
                 scores = scores + np.add.reduceat(np.where(own, np.log10(np.where(own, chance, 1.0)), 0.0), starts)
-            held = [c.tobytes() for c in np.split(counts, starts[1:])]
-            at = {name: k for k, name in enumerate(batch.schema.names)}
-            columns = list(batch.columns)
-            columns[at["counts"]], columns[at["score"]] = pa.array(held, pa.binary()), pa.array(scores)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
-    return run
-
-
-def _totals(total: int, distinct: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [np.frombuffer(c, np.int64) for c in batch.column("counts").to_pylist()]
-            base = [float(np.log10((c + 0.1) / (total + 0.1 * (distinct + 1))).sum()) for c in counts]
-            batch = batch.select(["doc_id", "score"])
-            yield with_columns(batch, n_tokens=pa.array(map(len, counts), pa.int64()),
-                               n_known=pa.array((int((c > 0).sum()) for c in counts), pa.int64()), base_score=pa.array(base, pa.float64()))
+            done = {"doc_id": batch.column("doc_id"), "score": pa.array(scores), "n_tokens": pa.array(map(len, texts), pa.int64()),
+                    "n_known": pa.array(np.add.reduceat((counts > 0).astype(np.int64), starts)),
+                    "base_score": pa.array(np.add.reduceat(np.log10(single), starts))}
+            if not last:
+                done |= {"text": batch.column("text"), "counts": pa.array([c.tobytes() for c in np.split(counts, starts[1:])], pa.binary())}
+            yield pa.RecordBatch.from_arrays(list(done.values()), names=list(done))
     return run
 
 
@@ -201,6 +191,9 @@ def score_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     size = F.length("words") + F.length("counts") + F.length("filter")
     parts = sorted(model.select("part", size.alias("size"), "tokens", "distinct").collect())
+    if not parts:  # nothing was learned: every word is unseen
+        model = spark.createDataFrame([(0, b"", b"", b"\0", 0, 0)], model.schema)
+        parts = model.select("part", size.alias("size"), "tokens", "distinct").collect()
     total, distinct = sum(r.tokens for r in parts), sum(r.distinct for r in parts)
     part_bits = max(4, (max((r.part for r in parts), default=0)).bit_length())
     segments, held = [[]], 0
@@ -212,17 +205,15 @@ def score_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
         held += row["size"]
     result = docs.select(F.col("doc_id").cast("long"), "text", F.lit(b"").alias("counts"), F.lit(0.0).alias("score"))
     steps = [("words", "pairs")] if len(segments) == 1 else [("words",), ("pairs",)]
-    for step in steps:
-        for segment in segments:
-            if not segment:
-                continue
-            rows = model.where(F.col("part").between(segment[0], segment[-1])).orderBy("part").select("part", "words", "counts", "filter")
-            block = spark.sparkContext.broadcast([r.asDict() for r in rows.collect()])
-            result = result.mapInArrow(_score(block, part_bits, total, distinct, step), result.schema)
-            result = result if len(segments) == 1 else stored(result, "partly-scored")
-    return (result.select("doc_id", "score", "counts")
-            .mapInArrow(_totals(total, distinct), "doc_id long, score double, n_tokens long, n_known long, base_score double")
-            .withColumn("train_tokens", F.lit(total).cast("long")))
+    passes = [(step, segment) for step in steps for segment in segments]
+    schema = "doc_id long, score double, n_tokens long, n_known long, base_score double"
+    for step, segment in passes:
+        last = (step, segment) == passes[-1]
+        rows = model.where(F.col("part").between(segment[0], segment[-1])).orderBy("part").select("part", "words", "counts", "filter")
+        block = spark.sparkContext.broadcast(Segment(rows.collect(), part_bits))
+        result = result.mapInArrow(_score(block, total, distinct, step, last), schema + ("" if last else ", text string, counts binary"))
+        result = result if last else stored(result, "partly-scored")
+    return result.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
 def score_texts_job(spark: SparkSession, root: str) -> DataFrame:
