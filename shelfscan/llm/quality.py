@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,17 +58,33 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         for text, trusted in zip(text_bytes(batch.column("text")), batch.column("trusted").to_pylist()):
             found = features(text)
-            np.add.at(counts[0], found, 1)
+            counts[0][found] += 1
             if trusted is not None:
-                np.add.at(counts[1 if trusted else 2], found, 1)
+                counts[1 if trusted else 2][found] += 1
     cut = counts.shape[1] // _PARTS
     yield pa.RecordBatch.from_arrays(
-        [pa.array(range(_PARTS), pa.int32()), pa.array([counts[:, k * cut:(k + 1) * cut].tobytes() for k in range(_PARTS)], pa.binary())], names=["part", "counts"])
+        [pa.array(range(_PARTS), pa.int32()), pa.array([zstandard.compress(counts[:, k * cut:(k + 1) * cut].tobytes(), 1) for k in range(_PARTS)], pa.binary())], names=["part", "counts"])
 
 
 def _add(rows: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(x, np.int32).astype(np.int64) for x in rows["counts"])
-    return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()]})
+    total = sum(np.frombuffer(zstandard.decompress(x), np.int32).astype(np.int64) for x in rows["counts"])
+    sums = total.reshape(3, -1).sum(axis=1).tolist()
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()], "sums": [sums]})
+
+
+def _ratios(every_sum: int, good_sum: int, bad_sum: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for counts in batch.column("counts").to_pylist():
+                every, good, bad = np.frombuffer(counts, np.int64).reshape(3, -1).astype(float)
+                expected, usual = every * good_sum / max(every_sum, 1), every * bad_sum / max(every_sum, 1)
+                ratio = np.log((good + 1) / (expected + 1))
+                unsure = (np.abs(ratio) < np.log(FACTOR)) | (np.abs(good - expected) < ERRORS * np.sqrt(expected + 1))
+                unsure |= (ratio < 0) & (bad < FACTOR * usual + 1)
+                found.append(np.where(unsure, 0, ratio).astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(found, pa.binary())], names=["part", "ratios"])
+    return run
 
 
 def learn_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -82,18 +99,13 @@ def learn_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
              .agg(F.coalesce(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)), F.lit(False)).alias("trusted"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
     marked = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
-    parts = (marked.select("text", "trusted").mapInArrow(_count, "part int, counts binary")
-             .groupBy("part").applyInPandas(_add, "part int, counts binary").collect())
-    if not parts:
+    parts = stored(marked.select("text", "trusted").mapInArrow(_count, "part int, counts binary")
+                   .groupBy("part").applyInPandas(_add, "part int, counts binary, sums array<long>"), "feature-counts")
+    sums = parts.agg(*[F.coalesce(F.sum(F.col("sums")[k]), F.lit(0)) for k in range(3)]).first()
+    rows = parts.select("part", "counts").mapInArrow(_ratios(*sums), "part int, ratios binary").collect()
+    if not sums[1]:
         return np.zeros(TABLES << BUCKET_BITS, np.float32)
-    counts = np.concatenate([np.frombuffer(r["counts"], np.int64).reshape(3, -1) for r in sorted(parts, key=lambda r: r["part"])], axis=1)
-    every, good, bad = counts.astype(float)
-    expected = every * good.sum() / max(every.sum(), 1)
-    ratio = np.log((good + 1) / (expected + 1))
-    unsure = (np.abs(ratio) < np.log(FACTOR)) | (np.abs(good - expected) < ERRORS * np.sqrt(expected + 1))
-    usual = every * bad.sum() / max(every.sum(), 1)
-    unsure |= (ratio < 0) & (bad < FACTOR * usual + 1)
-    return np.where(unsure, 0, ratio).astype(np.float32)
+    return np.concatenate([np.frombuffer(r.ratios, np.float32) for r in sorted(rows)])
 
 
 def _nearest_to_even(ratios: np.ndarray) -> np.ndarray:
