@@ -7,6 +7,7 @@ regular expression, so this module walks the tags with the standard library's
 
 from __future__ import annotations
 
+from html import escape
 from html.parser import HTMLParser
 
 # Elements removed with everything inside them.
@@ -27,6 +28,10 @@ def _pruned(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     return bool(classes & PRUNED_CLASSES) or (values.get("id") or "") in PRUNED_IDS
 
 
+# What a head may hold; any other element starts the body.
+HEAD_TAGS = {"title", "meta", "link", "style", "script", "noscript", "base", "template"}
+
+
 class _Pruner(HTMLParser):
     """Collects body markup, skipping pruned subtrees; also renders Markdown."""
 
@@ -47,6 +52,8 @@ class _Pruner(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "head":
             self.in_head = True
+        elif self.in_head and tag not in HEAD_TAGS:
+            self.in_head = False  # </head> may be left out
         if self.in_head or tag in {"html", "body", "head"}:
             return
         if self.skip:
@@ -57,7 +64,11 @@ class _Pruner(HTMLParser):
             if tag not in VOID_TAGS:
                 self.skip.append(tag)
             return
-        attr_text = "".join(f' {k}="{v}"' if v is not None else f" {k}" for k, v in attrs)
+        if tag in {"td", "th", "tr"}:
+            self._end_cell()
+        if tag == "tr":
+            self._end_row()
+        attr_text = "".join(f' {k}="{escape(v)}"' if v is not None else f" {k}" for k, v in attrs)
         self.html.append(f"<{tag}{attr_text}>")
         if tag in {"h1", "h2", "h3", "h4", "h5", "h6"}:
             self.md.append("\n" + "#" * int(tag[1]) + " ")
@@ -75,6 +86,20 @@ class _Pruner(HTMLParser):
         if tag == "table":
             self.rows_in_table = 0
 
+    def _end_cell(self) -> None:
+        """Close an open cell, whose end tag may be left out."""
+        if self.cell is not None and self.cells is not None:
+            self.cells.append(" ".join("".join(self.cell).split()))
+            self.cell = None
+
+    def _end_row(self) -> None:
+        if self.cells is not None:
+            self.md.append("\n| " + " | ".join(self.cells) + " |")
+            if self.rows_in_table == 0:
+                self.md.append("\n|" + "---|" * len(self.cells))
+            self.rows_in_table += 1
+            self.cells = None
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS:
@@ -93,16 +118,11 @@ class _Pruner(HTMLParser):
         if tag in VOID_TAGS:
             return
         self.html.append(f"</{tag}>")
-        if tag in {"td", "th"} and self.cell is not None and self.cells is not None:
-            self.cells.append(" ".join("".join(self.cell).split()))
-            self.cell = None
-        elif tag == "tr" and self.cells is not None:
-            self.md.append("\n| " + " | ".join(self.cells) + " |")
-            if self.rows_in_table == 0:
-                self.md.append("\n|" + "---|" * len(self.cells))
-            self.rows_in_table += 1
-            self.cells = None
-        elif tag in {"h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "div", "table", "ul", "ol"}:
+        if tag in {"td", "th", "tr", "tbody", "thead", "table"}:
+            self._end_cell()
+        if tag in {"tr", "tbody", "thead", "table"}:
+            self._end_row()
+        if tag in {"h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "div", "table", "ul", "ol"}:
             self.md.append("\n")
 
     def handle_data(self, data):

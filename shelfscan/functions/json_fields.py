@@ -14,7 +14,15 @@ INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_body(body: Column | str) -> Column:
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as a VARIANT; NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value. Text that goes on after it fails to parse as the
+    only item of an array or as the only field of an object.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("\n}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(body))
 
 
 def is_object(v: Column) -> Column:

@@ -5,23 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfscan.functions.text import WS
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_rating(value: Column | str, legacy: bool = False) -> Column:
+def normalize_rating(value: Column | str) -> Column:
     """Bring a 5-, 10- or 100-point rating to five points, rounded half up to one decimal.
 
-    Above 10 divides by 20, above 5 by 2. ``legacy=True`` tests the 5-point bound
-    first, so a 100-point value is only halved.
+    Above 10 divides by 20, above 5 by 2.
     """
     v = _col(value).cast("double")
-    if legacy:
-        scaled = F.when(v > 5, v / 2).when(v > 10, v / 20).otherwise(v)
-    else:
-        scaled = F.when(v > 10, v / 20).when(v > 5, v / 2).otherwise(v)
-    return F.round(scaled, 1)
+    return F.round(F.when(v > 10, v / 20).when(v > 5, v / 2).otherwise(v), 1)
 
 
 # A review count as written: digits with optional . or , and an optional k/tr/m suffix,
@@ -47,7 +44,7 @@ def parse_count(text: Column | str) -> Column:
 
 # A price: digits with optional "." thousands groups, optional white space, then ₫ or đ
 # not followed by a letter (so "120 đánh giá" is a review count, not a price).
-PRICE_PATTERN = r"([0-9]+(?:\.[0-9]{3})*)\s*[₫đ](?![\p{L}])"
+PRICE_PATTERN = rf"([0-9]+(?:\.[0-9]{{3}})*){WS}*[₫đ](?![\p{{L}}])"
 
 
 def price_values(text: Column | str) -> Column:

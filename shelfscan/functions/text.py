@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,12 +50,25 @@ def strip_hidden(html: Column | str) -> Column:
     return F.regexp_replace(_col(html), _HIDDEN, " ")
 
 
+_ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,8});"
+
+
+def _entity_text(entity: Column) -> Column:
+    """The character that an entity stands for; an unknown entity stays as it is."""
+    named = F.create_map(*[F.lit(x) for name, code in name2codepoint.items() for x in (name, code)])
+    name = F.regexp_extract(entity, "^&([^#].*);$", 1)
+    decimal = F.regexp_extract(entity, "^&#([0-9]+);$", 1).try_cast("int")
+    hexadecimal = F.conv(F.regexp_extract(entity, "^&#[xX](.+);$", 1), 16, 10).try_cast("int")
+    code = F.coalesce(F.element_at(named, name), decimal, hexadecimal)
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(entity)
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode the common named and numeric-free HTML entities."""
-    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
-                         ("&#39;", "'"), ("&apos;", "'"), ("&amp;", "&")):
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    return c
+    """Replace named and numeric HTML entities by their characters, each once."""
+    between, entities = F.split(c, _ENTITY, -1), F.regexp_extract_all(c, F.lit(_ENTITY), 0)
+    whole = F.array_join(F.zip_with(between, entities, lambda text, entity: F.concat(text, F.coalesce(_entity_text(entity), F.lit("")))), "")
+    return F.when(c.contains("&"), whole).otherwise(c)
 
 
 def visible_text(html: Column | str) -> Column:

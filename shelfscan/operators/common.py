@@ -14,17 +14,17 @@ from shelfscan.session import work_root
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One whole row per key: the row with the greatest ``order`` tuple.
 
-    Written as a hash aggregate of ``max_by(row, struct(order))`` rather than a
-    ``row_number`` window: the aggregate runs partially before the shuffle, so a key
-    that holds a large share of all rows is reduced to one row per map task instead of
-    landing whole in one task. A NULL in an order column ranks below any value
-    (greatest with NULLs last). The same plan runs on a stream as a stateful aggregate.
+    Written as ``max_by(column, struct(order))`` aggregates rather than a ``row_number``
+    window: they run partially before the shuffle, so a key that holds a large share of
+    all rows is reduced to one row per map task instead of landing whole in one task.
+    Each column has an aggregate of its own, so the optimizer drops those that a query
+    doesn't use and the scan never reads them. All pick the same row, as rows that tie
+    in ``order`` are copies. A NULL in an order column ranks below any value. The same
+    plan runs on a stream as a stateful aggregate.
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    place = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     payload = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in payload])
-    picked = df.groupBy(*keys).agg(F.max_by(row, F.struct(*order_cols)).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload]).select(*df.columns)
+    return df.groupBy(*keys).agg(*[F.max_by(c, place).alias(c) for c in payload]).select(*df.columns)
 
 
 def ranked_top(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -53,7 +53,7 @@ def catalog_kpis(catalog: DataFrame, approx_accuracy: int | None = None) -> Data
         F.count(F.lit(1)).alias("books"),
         F.count_if(F.coalesce(F.col("is_bestseller"), F.lit(False))).alias("bestsellers"),
         F.round(F.max(positive), 1).alias("max_rating"),
-        F.round(median, 1).alias("median_rating"),
+        F.round(median.cast("decimal(20,6)"), 1).cast("double").alias("median_rating"),  # 3.85 as a double is below the half
         F.round(F.min(positive), 1).alias("min_rating"))
 
 
@@ -103,17 +103,16 @@ def price_drops(observations: DataFrame) -> DataFrame:
     """Titles whose latest observation's current price is below the previous observation's.
 
     Latest and previous follow the latest-observation order (extracted_at, then current
-    price, then seq; NULLs last); copies of the latest row (same seq) are not a previous
-    observation. Both picks are ``max_by`` aggregates, so a title holding a large share
-    of all rows is reduced before any shuffle; no per-title window is used.
+    price, then seq; NULLs last); copies of the latest row are not a previous
+    observation. The two are the first ranks of each title, and a limit on a rank is
+    applied in every task before the shuffle, so a title holding a large share of all
+    rows sends two of them from each task.
     """
     order = ["extracted_at", "current_price_vnd", "seq"]
     rows = observations.where(F.col("title").isNotNull()).select("title", *order)
-    latest = latest_by(rows, ["title"], order)
-    earlier = rows.join(latest.select("title", F.col("seq").alias("_latest_seq")), "title").where(
-        F.col("seq") != F.col("_latest_seq")).drop("_latest_seq")
-    previous = latest_by(earlier, ["title"], order)
-    pairs = latest.alias("l").join(previous.alias("p"), "title")
+    newest = Window.partitionBy("title").orderBy(*[F.desc_nulls_last(c) for c in order])
+    top = rows.withColumn("place", F.dense_rank().over(newest)).where(F.col("place") <= 2).distinct()
+    pairs = top.where("place = 1").alias("l").join(top.where("place = 2").alias("p"), "title")
     drop = F.col("p.current_price_vnd") - F.col("l.current_price_vnd")
     return pairs.where(drop > 0).select(
         "title", F.col("p.current_price_vnd").alias("previous_price_vnd"),
@@ -122,24 +121,30 @@ def price_drops(observations: DataFrame) -> DataFrame:
         F.col("p.extracted_at").alias("previous_at"), F.col("l.extracted_at").alias("latest_at"))
 
 
+#: Parts that the rows of one title are dealt into.
+SALTS = 32
+
+
 def seller_spread(observations: DataFrame, days: int = 30) -> DataFrame:
     """Per title, the spread of current prices over the ``days`` up to its latest observation.
 
     Observations carry no shop, so two shops' prices for one title form one series; a
     wide spread in a short window means shops disagree. Only rows with a time and a
     price count; copies of one row count once; titles need two distinct observations.
-    The latest time per title is a fixed-width hash aggregate; the join back lets
-    adaptive execution split a title holding many rows.
+    Rows are first reduced per title and salt, so no task sees all rows of a title.
     """
     rows = observations.where(F.col("title").isNotNull() & F.col("extracted_at").isNotNull()
                               & F.col("current_price_vnd").isNotNull()).select(
-        "title", "extracted_at", "current_price_vnd", "seq")
+        "title", "extracted_at", "current_price_vnd", "seq", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).alias("salt"))
     last = rows.groupBy("title").agg(F.max("extracted_at").alias("latest_at"))
-    recent = rows.join(last, "title").where(
+    last = last.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    recent = rows.join(last, ["title", "salt"]).where(
         F.col("extracted_at") >= F.col("latest_at") - F.make_dt_interval(F.lit(days)))
-    agg = recent.groupBy("title", "latest_at").agg(
-        F.count_distinct("seq").alias("observations"),
-        F.min("current_price_vnd").alias("min_price_vnd"), F.max("current_price_vnd").alias("max_price_vnd"))
+    # Copies of a row share its salt, so distinct rows add up over the salts.
+    salted = recent.groupBy("title", "salt", "latest_at").agg(
+        F.count_distinct("seq").alias("n"), F.min("current_price_vnd").alias("low"), F.max("current_price_vnd").alias("high"))
+    agg = salted.groupBy("title", "latest_at").agg(
+        F.sum("n").alias("observations"), F.min("low").alias("min_price_vnd"), F.max("high").alias("max_price_vnd"))
     spread = F.col("max_price_vnd") - F.col("min_price_vnd")
     return agg.where(F.col("observations") >= 2).select(
         "title", "observations", "min_price_vnd", "max_price_vnd", spread.alias("spread_vnd"),
@@ -177,7 +182,7 @@ def category_share_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dashboard_filter(spark: SparkSession, root: str, only_bestsellers: bool) -> DataFrame:
-    catalog = cat.load_master_catalog(spark, root).persist()
+    catalog = cat.load_master_catalog(spark, root)
     return filter_catalog(catalog, categories=largest_categories(catalog), price_range=DASHBOARD_PRICE_RANGE,
                           only_bestsellers=only_bestsellers)
 

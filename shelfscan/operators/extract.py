@@ -183,29 +183,21 @@ def latest_snapshots(pages: DataFrame) -> DataFrame:
     return latest_by(pages.select("url", "fetched_at", "page_id"), ["url"], ["fetched_at", "page_id"])
 
 
-# Largest number of picked pages whose ids are broadcast to filter the page and answer
-# tables (about 8 bytes per id, so well under the usual broadcast limits).
-BROADCAST_PAGE_IDS = 2_000_000
-
-
 def pending_outcomes(frontier: DataFrame, pages: DataFrame, responses: DataFrame,
-                     now: datetime.datetime | None = None, broadcast_rows: int = BROADCAST_PAGE_IDS) -> DataFrame:
+                     now: datetime.datetime | None = None) -> DataFrame:
     """Every pending URL's extraction outcome.
 
     Columns: url, domain, retry_count, discovered_at, page_id, reject_reason and the
     observation fields (accepted rows only). The newest snapshot per URL is picked on
-    narrow columns (HTML is not read), and the picked set is checkpointed and counted.
-    The HTML and answer tables are then cut to the picked page ids by a semi join that
-    broadcasts the ids when there are at most ``broadcast_rows`` of them (no shuffle of
-    the large tables) and shuffles otherwise; only the picked pages' answers are
+    narrow columns (HTML is not read), and the picked set is checkpointed. The HTML and
+    answer tables are then cut to the picked page ids by semi joins, whose form adaptive
+    execution chooses by the size it measures; only the picked pages' answers are
     aggregated, so the work follows the pending set rather than the stored history.
     """
     state = frontier_state(frontier)
     pending = state.where(F.col("status") == "UNVISITED").select("url", "domain", "retry_count", "discovered_at")
     picked = pending.join(latest_snapshots(pages).select("url", "page_id"), "url", "left").checkpoint(eager=True)
     ids = picked.where(F.col("page_id").isNotNull()).select("page_id").distinct()
-    if picked.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        ids = F.broadcast(ids)
     html = pages.select("page_id", "html").join(ids, "page_id", "left_semi")
     bodies = chosen_bodies(responses.join(ids, "page_id", "left_semi"))
     with_bodies = picked.join(html, "page_id", "left").join(bodies, "page_id", "left")

@@ -39,7 +39,7 @@ def _rating(text) -> F.Column:
 
 def extract_book_fields(pages: DataFrame) -> DataFrame:
     """The 13 book fields of each page's Markdown; missing fields are NULL, review count 0."""
-    md = page_markdown(pages)
+    md = page_markdown(pages, max_chars=None)
     lines = F.split(F.col("markdown"), "\n")
     label_map = F.create_map(*[F.lit(x) for kv in LABELS.items() for x in kv])
     rows = F.filter(lines, lambda line: line.rlike(r"^\| [^|]+ \| [^|]* \|$"))
@@ -54,12 +54,12 @@ def extract_book_fields(pages: DataFrame) -> DataFrame:
     keywords = F.transform(F.split(F.regexp_replace(F.element_at(kw_line, 1), r"^[^:]*:\s*", ""), ","),
                            lambda k: F.trim(k))
     desc_at = F.array_position(F.transform(lines, lambda line: line.isin(*DESCRIPTION_HEADINGS)), F.lit(True))
-    description = F.when(desc_at > 0, F.array_join(F.slice(lines, desc_at.cast("int") + 1, 1000000), " "))
+    description = F.when(desc_at > 0, F.array_join(F.slice(lines, desc_at.cast("int") + 1, F.size(lines)), " "))
     prices = price_values(F.col("markdown"))
     count_text = F.regexp_extract(F.col("markdown"), COUNT_PATTERN, 1)
     return md.select(
         "page_id",
-        F.when(F.size(heading) > 0, F.substring(F.element_at(heading, 1), 3, 100000)).alias("title"),
+        F.when(F.size(heading) > 0, F.regexp_replace(F.element_at(heading, 1), "^# ", "")).alias("title"),
         F.element_at(fields, "author").alias("author"),
         F.element_at(fields, "publisher").alias("publisher"),
         F.element_at(fields, "publish_date").alias("publish_date"),
@@ -75,9 +75,9 @@ def extract_book_fields(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_demand_metrics(pages: DataFrame, max_chars: int = 8000) -> DataFrame:
+def extract_demand_metrics(pages: DataFrame) -> DataFrame:
     """Rating (to five points), review count and bestseller flag from each page's unpruned text."""
-    text = F.substring(rendered_text(F.col("html")), 1, max_chars)
+    text = rendered_text(F.col("html"))
     scoped = pages.where(F.col("html").isNotNull()).select("page_id", text.alias("text"))
     count_text = F.regexp_extract("text", COUNT_PATTERN, 1)
     return scoped.select(
@@ -96,5 +96,5 @@ def extract_demand_metrics_job(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_json_job(spark: SparkSession, root: str) -> DataFrame:
     """Inference over every page's Markdown with the offline heading model."""
-    md = page_markdown(read_table(spark, root, "product_pages"))
+    md = page_markdown(read_table(spark, root, "product_pages"), max_chars=None)
     return infer_json(md, F.col("markdown"), heading_model, ["page_id"])

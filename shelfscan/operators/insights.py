@@ -63,7 +63,7 @@ def build_insights(responses: DataFrame) -> DataFrame:
                  F.try_variant_get(reason, "$", "string")).alias("business_recommendation"),
         F.col("received_at").alias("analyzed_at"),
         name_uuid(F.concat_ws("|", F.lit("report"), F.col("response_id").cast("string"),
-                              F.col("received_at").cast("string"))).alias("insight_id"))
+                              F.unix_micros("received_at").cast("string"))).alias("insight_id"))
 
 
 def latest_insight_job(spark: SparkSession, root: str) -> DataFrame:

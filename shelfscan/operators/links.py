@@ -21,16 +21,17 @@ from shelfscan.sources.sites import site_seeds
 from shelfscan.sources.tables import read_table
 
 _HIDDEN_MARKUP = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->"
-_ANCHOR = r"(?i)<a\b[^>]*>"
+_ANCHOR = r"""(?i)<a\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
 # Product-looking substrings used to sample hrefs on pages where the rule found nothing.
 PRODUCT_HINTS = [".html", "/p", "spid"]
 
 
 def _attr(tag: Column, name: str) -> Column:
-    """Attribute value as written (double- or single-quoted); '' when absent."""
+    """Attribute value as written (quoted or not); '' when absent."""
     dq = F.regexp_extract(tag, rf'(?i)\s{name}\s*=\s*"([^"]*)"', 1)
     sq = F.regexp_extract(tag, rf"(?i)\s{name}\s*=\s*'([^']*)'", 1)
-    return F.when(dq != "", dq).otherwise(sq)
+    bare = F.regexp_extract(tag, rf"""(?i)\s{name}\s*=\s*([^\s"'>]+)""", 1)
+    return F.when(dq != "", dq).when(sq != "", sq).otherwise(bare)
 
 
 def rule_parts(book_link: Column) -> tuple[Column, Column]:

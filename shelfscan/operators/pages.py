@@ -56,11 +56,11 @@ def prune_boilerplate(pages: DataFrame) -> DataFrame:
     return pruned_pages(pages.where(F.col("html").isNotNull())).select("page_id", "pruned_html")
 
 
-def page_markdown(pages: DataFrame, max_chars: int = 15000) -> DataFrame:
-    """Compact Markdown of the pruned page, first ``max_chars`` characters."""
+def page_markdown(pages: DataFrame, max_chars: int | None = 15000) -> DataFrame:
+    """Compact Markdown of the pruned page, first ``max_chars`` characters or, with None, all."""
     md = pruned_pages(pages.where(F.col("html").isNotNull()))
     cleaned = compact_lines(F.regexp_replace("markdown", r"[ \t\x{A0}]+", " "))
-    return md.select("page_id", F.substring(cleaned, 1, max_chars).alias("markdown"))
+    return md.select("page_id", (cleaned if max_chars is None else F.substring(cleaned, 1, max_chars)).alias("markdown"))
 
 
 def parse_counts(pages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.keys import surrogate_key
 from shelfscan.operators import catalog as cat
-from shelfscan.operators.common import DEFAULT_NOW, global_rank
+from shelfscan.operators.common import DEFAULT_NOW, global_rank, now_literal
 from shelfscan.operators.extract import newest_category_answers, uncategorized_answers
 from shelfscan.plans.common import run_store
 from shelfscan.sources.tables import TableStore
@@ -35,50 +35,25 @@ def categorize_books(store: TableStore, now: datetime.datetime | None = None, ru
     return result
 
 
-def categorize_until_done(store: TableStore, now: datetime.datetime | None = None, run_size: int = 50,
-                          max_runs: int = 100000) -> DataFrame:
-    """Repeat classification runs of at most ``run_size`` books until a run finds nothing.
+def categorize_until_done(store: TableStore, now: datetime.datetime | None = None, run_size: int = 50) -> DataFrame:
+    """Classify every uncategorized book with a usable answer, in runs of ``run_size`` books.
 
-    Each book's chosen answer is fixed, so the books classifiable at the start are
-    ranked once by book id and written in rank order; run ``i`` takes the next slice,
-    which file statistics let Spark read without rescanning the pool. When the pool is
-    used up the full rule is checked against the current category log, and the loop
-    stops only when that finds nothing too. Every run stamps its own
-    ``categorized_at`` (one second after the previous run).
+    Each book's chosen answer is fixed, so the runs are known at the start: books are
+    ranked by id, and run ``i`` holds the ``i``-th slice, stamped ``i`` seconds after
+    ``now``. All runs are written together, and no classifiable book remains.
     """
     now = now or DEFAULT_NOW
-    start = store.read("book_categories").count()
-    books = cat.clean_books(store.read("book_observations")).checkpoint(eager=True)
-    newest = newest_category_answers(store.read("ai_responses")).checkpoint(eager=True)
-    paths: list[str] = []
-    runs = 0
-    while runs < max_runs:
-        todo = uncategorized_answers(books, store.read("book_categories"), None, now, newest).drop("categorized_at")
-        pool_id = f"{start}-pool{runs:06d}"
-        store.write_batch("categorize_pool", global_rank(todo, [F.asc("book_id")]).sortWithinPartitions("rank"),
-                          pool_id)
-        pool = store.spark.read.parquet(f"{store.output_root}/appends/categorize_pool/batch={pool_id}")
-        total = pool.count()
-        if total == 0:
-            break
-        for first in range(1, total + 1, run_size):
-            if runs >= max_runs:
-                break
-            stamp = now + datetime.timedelta(seconds=runs)
-            chosen = (pool.where(F.col("rank").between(first, first + run_size - 1)).coalesce(1)
-                      .select("book_id", "udc_code", "udc_name", F.lit(stamp).cast("timestamp").alias("categorized_at"),
-                              "known_code"))
-            batch = f"{start}-run{runs:06d}"
-            path = f"{store.output_root}/appends/categorize_until_done/batch={batch}"
-            store.write_batch("categorize_until_done", chosen, batch)
-            written = store.spark.read.parquet(path)
-            store.append("book_categories", written.select(*CATEGORY_COLUMNS), batch)
-            paths.append(path)
-            runs += 1
-    if not paths:
-        empty = "book_id string, udc_code string, udc_name string, categorized_at timestamp, known_code boolean"
-        return store.spark.createDataFrame([], empty)
-    return store.spark.read.parquet(*paths)
+    batch = f"{store.read('book_categories').count()}-runs"
+    books = cat.clean_books(store.read("book_observations"))
+    todo = uncategorized_answers(books, store.read("book_categories"), store.read("ai_responses"), now)
+    run = F.floor((F.col("rank") - 1) / run_size)
+    stamp = F.timestamp_micros(F.unix_micros(now_literal(now)) + run * 1_000_000)
+    rows = global_rank(todo.drop("categorized_at"), [F.asc("book_id")]).select(
+        "book_id", "udc_code", "udc_name", stamp.alias("categorized_at"), "known_code")
+    store.write_batch("categorize_until_done", rows, batch)
+    written = store.spark.read.parquet(f"{store.output_root}/appends/categorize_until_done/batch={batch}")
+    store.append("book_categories", written.select(*CATEGORY_COLUMNS), batch)
+    return written
 
 
 def labelled_books(books: DataFrame, categories: DataFrame) -> DataFrame:

@@ -59,47 +59,29 @@ def extract_pending(store: TableStore, now: datetime.datetime | None = None, run
 
 
 def drain_frontier(store: TableStore, now: datetime.datetime | None = None, batch_size: int = 50) -> DataFrame:
-    """Run rounds of the ``batch_size`` oldest pending URLs until none is left to process.
-
-    Outcomes never re-queue a URL, so the URLs pending at the start are ranked once
-    (oldest latest event first, then URL) and each round takes the next slice. A
-    round's batch id is a hash of its URLs, so a rerun after a stop rewrites an
-    unfinished round in place. The loop then re-reads the frontier and repeats for any
-    URL still pending that this run has not processed yet; a URL is processed at most
-    once per run, so a URL whose latest event is dated after ``now`` cannot keep the
-    loop alive. Returns every URL's final status and retries, and whether it was
-    processed.
+    """Process every pending URL, oldest first, and return every URL's final state.
+
+    Outcomes never re-queue a URL, so the rounds of ``batch_size`` URLs are known at the
+    start: each URL's round follows from its rank and is stored with the queue, and all
+    rounds are written together in rank order. ``now`` defaults to a time after every
+    stored event, so the run's events are always the latest of their URLs. The batch id
+    comes from the frontier's next seq, so a rerun after a stop rewrites its batch.
     """
-    processed: DataFrame | None = None
-    while True:
-        outcomes = pending_outcomes(store.read("crawl_frontier"), store.read("product_pages"),
-                                    store.read("ai_responses"), now)
-        if processed is not None:
-            outcomes = outcomes.join(processed, "url", "left_anti")
-        bases = _bases(store)
-        queue = f"queue-{bases[0]}"
-        # The ranked queue is written once, in rank order, so each round's rank filter
-        # is answered from file statistics instead of rescanning the whole queue.
-        ranked = global_rank(outcomes, [F.asc("discovered_at"), F.asc("url")])
-        store.write_batch("drain_queue", ranked.sortWithinPartitions("rank"), queue)
-        ranked = store.spark.read.parquet(f"{store.output_root}/appends/drain_queue/batch={queue}")
-        round_no = F.floor((F.col("rank") - 1) / batch_size).cast("bigint")
-        # One row per round: bounded by the number of rounds.
-        rounds = (ranked.groupBy(round_no.alias("round"))
-                  .agg(F.xxhash64(F.array_sort(F.collect_list("url"))).alias("key"))
-                  .orderBy("round").collect())
-        if not rounds:
-            break
-        for r in rounds:
-            # A round holds at most batch_size rows, so one task writes it.
-            part = ranked.where(round_no == r["round"]).coalesce(1).withColumnRenamed("rank", "_n")
-            _write_round(store, part, f"drain-{r['key'] & 0xFFFFFFFFFFFFFFFF:016x}", now, bases, quarantine=False)
-        store.write_batch("rejected_extractions", rejected_urls(ranked), queue)
-        done = ranked.select("url")
-        processed = (done if processed is None else processed.unionByName(done)).checkpoint(eager=True)
+    frontier = store.read("crawl_frontier")
+    if now is None:
+        last = frontier.agg(F.max(F.unix_micros("discovered_at"))).first()[0] or 0
+        now = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(microseconds=last + 1_000_000)
+    outcomes = pending_outcomes(frontier, store.read("product_pages"), store.read("ai_responses"), now)
+    bases = _bases(store)
+    run = f"drain-{bases[0]}"
+    ranked = global_rank(outcomes, [F.asc("discovered_at"), F.asc("url")])
+    ranked = ranked.withColumn("round", F.floor((F.col("rank") - 1) / batch_size))
+    store.write_batch("drain_queue", ranked.sortWithinPartitions("rank"), run)
+    ranked = store.spark.read.parquet(f"{store.output_root}/appends/drain_queue/batch={run}")
+    _write_round(store, ranked.withColumnRenamed("rank", "_n"), run, now, bases)
     final = frontier_state(store.read("crawl_frontier"))
-    flags = (processed if processed is not None else final.select("url").limit(0)).withColumn("processed", F.lit(True))
-    return (final.select("url", "status", "retry_count").join(flags, "url", "left")
+    done = ranked.select("url", F.lit(True).alias("processed"))
+    return (final.select("url", "status", "retry_count").join(done, "url", "left")
             .withColumn("processed", F.coalesce("processed", F.lit(False))))
 
 

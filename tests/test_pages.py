@@ -50,8 +50,6 @@ def test_badge_examples(spark):
 def test_rating_examples(spark):
     got = _eval(spark, [None, 5.0, 8.4, 10.0, 84.0, 3.25], normalize_rating, "double")
     assert got == [None, 5.0, 4.2, 5.0, 4.2, 3.3]
-    legacy = _eval(spark, [84.0], lambda c: normalize_rating(c, legacy=True), "double")
-    assert legacy == [42.0]
 
 
 def test_compact_and_short(spark):
