@@ -117,7 +117,8 @@ class Segment:
     def __init__(self, rows: list, part_bits: int):
         self.shift, self.first, self.parts = np.uint64(64 - part_bits), rows[0].part, len(rows)
         self.words = np.concatenate([np.frombuffer(r.words, np.uint64) for r in rows])
-        self.counts = np.concatenate([np.frombuffer(r.counts, np.int64).astype(np.uint32) for r in rows])
+        counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows])
+        self.counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
         self.bits = np.concatenate([np.frombuffer(r.filter, np.uint8) for r in rows])
         self.sizes = np.array([8 * len(r.filter) for r in rows], np.uint64)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -209,8 +210,9 @@ def score_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
     schema = "doc_id long, score double, n_tokens long, n_known long, base_score double"
     for step, segment in passes:
         last = (step, segment) == passes[-1]
-        rows = model.where(F.col("part").between(segment[0], segment[-1])).orderBy("part").select("part", "words", "counts", "filter")
-        block = spark.sparkContext.broadcast(Segment(rows.collect(), part_bits))
+        rows = model.where(F.col("part").between(segment[0], segment[-1])).select("part", "words", "counts", "filter")
+        # One partition at a time, as the JVM need not hold the whole segment for this.
+        block = spark.sparkContext.broadcast(Segment(sorted(rows.toLocalIterator(), key=lambda r: r.part), part_bits))
         result = result.mapInArrow(_score(block, total, distinct, step, last), schema + ("" if last else ", text string, counts binary"))
         result = result if last else stored(result, "partly-scored")
     return result.withColumn("train_tokens", F.lit(total).cast("long"))
