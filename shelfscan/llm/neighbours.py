@@ -20,7 +20,7 @@ LINES = 64
 #: Half the window's width for radius 1, and the share of windows that a candidate is in. A vector
 #: within the radius is in a window with a chance of 0.87, so in over 0.75 of 64 with 0.998.
 WIDTH, SHARE = 1.5, 0.75
-GROWTH = 1.25
+GROWTH = 1.4
 
 
 def _nearest(near: int):
