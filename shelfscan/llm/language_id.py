@@ -63,8 +63,10 @@ def _classify(samples: dict[str, bytes], margin: float):
         for batch in slices(batches, "text"):
             best, scores, narrow = [], [], []
             for text in text_bytes(batch.column("text")):
-                text = letters(text.decode())
-                if not coders or not text:
+                text = text.decode()
+                lettered = any(map(str.isalpha, text))
+                text = letters(text)
+                if not coders or not lettered:
                     best.append(UNKNOWN), scores.append(0.0), narrow.append(True)
                     continue
                 parts = [text[k:k + PART_BYTES] for k in range(0, len(text), PART_BYTES)]
