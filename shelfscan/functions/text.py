@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import unicodedata
 from html.entities import name2codepoint
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Unicode White_Space: tab, line feed, vertical tab, form feed, carriage return,
 # next line, and every space separator, line separator and paragraph separator.
@@ -21,6 +24,12 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), f"^{WS}+|{WS}+$", "")
 
 
+@F.pandas_udf(StringType())
+def nfc(texts: pd.Series) -> pd.Series:
+    """Unicode NFC, which has no built-in function: letters and their accents as one character."""
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
 def compact_lines(c: Column | str) -> Column:
     """Strip every line, drop lines left empty and join the rest with newlines."""
     lines = F.split(_col(c), r"\r?\n")

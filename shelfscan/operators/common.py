@@ -27,6 +27,23 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return df.groupBy(*keys).agg(*[F.max_by(c, place).alias(c) for c in payload]).select(*df.columns)
 
 
+def value_before(rows: DataFrame, key: str, time: str, order: Sequence[Column | str], value: Column, name: str) -> DataFrame:
+    """``rows`` with ``name``: the latest non-NULL ``value`` among the earlier rows of the same ``key``.
+
+    Rows are earlier by ``time``, then ``order``. Each window covers one day of one key, and what
+    held before that day comes from one aggregated row per day. So a key that holds
+    a large share of all rows is spread over its days instead of landing in one task.
+    """
+    rows = rows.withColumn("_day", F.date_trunc("day", time))
+    place = F.when(value.isNotNull(), F.struct(time, *order))
+    days = rows.groupBy(key, "_day").agg(F.max_by(value, place).alias("_last"))
+    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(key, "_day", F.last("_last", ignorenulls=True).over(earlier_days).alias("_carried"))
+    same_day = Window.partitionBy(key, "_day").orderBy(time, *order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_found", F.last(value, ignorenulls=True).over(same_day)).join(days, [key, "_day"])
+            .withColumn(name, F.coalesce("_found", "_carried")).drop("_day", "_found", "_carried"))
+
+
 def ranked_top(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``rank``.
 

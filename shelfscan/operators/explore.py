@@ -196,6 +196,20 @@ def filtered_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog_kpis(_dashboard_filter(spark, root, only_bestsellers=True))
 
 
+def _bestseller_view(spark: SparkSession, root: str) -> DataFrame:
+    return filter_catalog(cat.load_master_catalog(spark, root), price_range=DASHBOARD_PRICE_RANGE, only_bestsellers=True)
+
+
+def filtered_category_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Category shares among bestsellers priced 50,000 to 300,000 VND."""
+    return category_share(_bestseller_view(spark, root))
+
+
+def filtered_titles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Titles of bestsellers priced 50,000 to 300,000 VND: the choices for a price history."""
+    return _bestseller_view(spark, root).select("title").distinct()
+
+
 def price_drops_job(spark: SparkSession, root: str) -> DataFrame:
     """Titles now cheaper than at their previous observation, for procurement timing."""
     return price_drops(read_table(spark, root, "book_observations"))
@@ -256,6 +270,14 @@ filtered AS (
 FILTER_CATALOG_SQL = _FILTERED.format(extra="") + "\nSELECT * FROM filtered"
 FILTERED_KPIS_SQL = _FILTERED.format(extra="AND is_bestseller") + KPIS_SELECT.format(source="filtered")
 
+_BESTSELLERS = M + """,
+bestsellers AS (
+  SELECT * FROM master_catalog WHERE is_bestseller AND current_price_vnd BETWEEN 50000 AND 300000)"""
+FILTERED_CATEGORY_SHARE_SQL = _BESTSELLERS + """
+SELECT category, count(*) AS book_count, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM bestsellers WHERE category IS NOT NULL GROUP BY category"""
+FILTERED_TITLES_SQL = _BESTSELLERS + "\nSELECT DISTINCT title FROM bestsellers"
+
 PRICE_HISTORY_SQL = """
 WITH chosen AS (
   SELECT title FROM book_observations WHERE title IS NOT NULL GROUP BY title ORDER BY count(*) DESC, title LIMIT 3)
