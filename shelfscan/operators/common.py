@@ -78,6 +78,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
 DEFAULT_NOW = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
 
 
+def time_after(df: DataFrame) -> datetime.datetime:
+    """One second after the latest time in any timestamp column of ``df`` (or after 1970 began, if there is none)."""
+    times = [F.max(F.unix_micros(f.name)) for f in df.schema.fields if f.dataType.typeName() == "timestamp"]
+    latest = max((t for t in df.agg(*times).first() if t is not None), default=0) if times else 0
+    return datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(microseconds=latest + 1_000_000)
+
+
 def now_literal(now: datetime.datetime | None = None) -> Column:
     """A timestamp literal for the run time; a naive value is taken as UTC."""
     value = now or DEFAULT_NOW

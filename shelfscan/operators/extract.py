@@ -18,7 +18,7 @@ from shelfscan.functions import json_fields as J
 from shelfscan.functions.parse import normalize_rating
 from shelfscan.functions.text import is_challenge_title, page_title, strip_ws, visible_text
 from shelfscan.operators.catalog import CLEAN_BOOKS_CTE, KNOWN_CODES, load_clean_books
-from shelfscan.operators.common import latest_by, now_literal, rows_where
+from shelfscan.operators.common import latest_by, now_literal, rows_where, time_after
 from shelfscan.operators.frontier import frontier_state
 from shelfscan.operators.gaps import uncategorized_books
 from shelfscan.sources.tables import read_table
@@ -280,7 +280,8 @@ def _outcomes(spark, root):
 
 
 def frontier_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
-    return frontier_events(_outcomes(spark, root)).drop("step")
+    """The events that an extraction run after every stored one would write."""
+    return frontier_events(_outcomes(spark, root), time_after(read_table(spark, root, "crawl_frontier"))).drop("step")
 
 
 def rejected_extractions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -487,13 +488,14 @@ EXTRACT_BOOKS_SQL = ("WITH " + _OUTCOMES_CTE + "\nSELECT url, " + _OBSERVATION_S
 REJECTED_EXTRACTIONS_SQL = ("WITH " + _OUTCOMES_CTE
                             + "\nSELECT url, page_id, reject_reason FROM outcomes WHERE reject_reason IS NOT NULL")
 
-FRONTIER_OUTCOMES_SQL = "WITH " + _OUTCOMES_CTE + f"""
-SELECT url, domain, 'IN_PROGRESS' AS status, {NOW_SQL} AS discovered_at, {NOW_SQL} AS last_visited_at, retry_count
-FROM outcomes
+FRONTIER_OUTCOMES_SQL = "WITH " + _OUTCOMES_CTE + """,
+run AS (SELECT greatest(max(discovered_at), max(last_visited_at)) + INTERVAL 1 SECOND AS now FROM crawl_frontier)
+SELECT url, domain, 'IN_PROGRESS' AS status, now AS discovered_at, now AS last_visited_at, retry_count
+FROM outcomes, run
 UNION ALL
-SELECT url, domain, CASE WHEN reject_reason IS NULL THEN 'VISITED' ELSE 'FAILED' END, {NOW_SQL}, {NOW_SQL},
+SELECT url, domain, CASE WHEN reject_reason IS NULL THEN 'VISITED' ELSE 'FAILED' END, now, now,
        CASE WHEN reject_reason IS NULL THEN retry_count ELSE retry_count + 1 END
-FROM outcomes"""
+FROM outcomes, run"""
 
 CATEGORIZE_BOOKS_SQL = "WITH " + CLEAN_BOOKS_CTE + f""",
 todo AS (

@@ -42,3 +42,56 @@ def refresh_catalog(store: TableStore) -> DataFrame:
 
 def refresh_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_catalog(run_store(spark, root, "refresh_catalog"))
+
+
+def _published(spark: SparkSession, root: str, name: str, table: DataFrame) -> DataFrame:
+    """Write one derived table, register the written copy for ad hoc SQL and return it."""
+    store = run_store(spark, root, name)
+    store.publish(name, table)
+    written = store.read_published(name)
+    written.createOrReplaceTempView(name)
+    return written
+
+
+def publish_clean_books_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "clean_books", cat.clean_books_job(spark, root))
+
+
+def publish_author_dim_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "author_dim", cat.author_dim_job(spark, root))
+
+
+def publish_publisher_dim_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "publisher_dim", cat.publisher_dim_job(spark, root))
+
+
+def publish_keyword_dim_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "keyword_dim", cat.keyword_dim_job(spark, root))
+
+
+def publish_keyword_bridge_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "keyword_bridge", cat.keyword_bridge_job(spark, root))
+
+
+def publish_book_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "book_facts", cat.book_facts_job(spark, root))
+
+
+def publish_master_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "master_catalog", cat.master_catalog_job(spark, root))
+
+
+def publish_category_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "category_gaps", gaps.category_gaps_job(spark, root))
+
+
+def publish_book_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "book_gaps", gaps.book_gaps_job(spark, root))
+
+
+def publish_top_books_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "top_books", gaps.top_books_job(spark, root))
+
+
+def publish_procurement_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root, "procurement_alerts", gaps.procurement_alerts_job(spark, root))

@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.operators.common import global_rank
+from shelfscan.operators.common import global_rank, time_after
 from shelfscan.operators.extract import accepted_books, frontier_events, pending_outcomes, rejected_urls
 from shelfscan.operators.frontier import frontier_state
 from shelfscan.plans.common import run_store
@@ -53,7 +53,8 @@ def extract_pending(store: TableStore, now: datetime.datetime | None = None, run
     run = run or f"extract-{bases[0]}"
     outcomes = pending_outcomes(store.read("crawl_frontier"), store.read("product_pages"),
                                 store.read("ai_responses"), now)
-    numbered = outcomes.withColumn("_n", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # Of two snapshots that name one title, the one with the greater page_id counts as written later.
+    numbered = global_rank(outcomes, [F.asc("page_id"), F.asc("url")], "_n")
     _write_round(store, numbered, run, now, bases)
     return accepted_books(numbered.drop("_n"))
 
@@ -68,9 +69,7 @@ def drain_frontier(store: TableStore, now: datetime.datetime | None = None, batc
     comes from the frontier's next seq, so a rerun after a stop rewrites its batch.
     """
     frontier = store.read("crawl_frontier")
-    if now is None:
-        last = frontier.agg(F.max(F.unix_micros("discovered_at"))).first()[0] or 0
-        now = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(microseconds=last + 1_000_000)
+    now = now or time_after(frontier)
     outcomes = pending_outcomes(frontier, store.read("product_pages"), store.read("ai_responses"), now)
     bases = _bases(store)
     run = f"drain-{bases[0]}"
@@ -85,6 +84,25 @@ def drain_frontier(store: TableStore, now: datetime.datetime | None = None, batc
             .withColumn("processed", F.coalesce("processed", F.lit(False))))
 
 
+def record_outcomes(store: TableStore, now: datetime.datetime | None = None) -> DataFrame:
+    """Append both frontier events of every pending URL and return them; no URL stays pending.
+
+    ``now`` defaults to a time after every stored event, as in :func:`drain_frontier`.
+    """
+    frontier = store.read("crawl_frontier")
+    now = now or time_after(frontier)
+    base = store.next_seq("crawl_frontier")
+    outcomes = pending_outcomes(frontier, store.read("product_pages"), store.read("ai_responses"), now)
+    ranked = global_rank(outcomes.select("url", "domain", "retry_count", "reject_reason"), [F.asc("url")], "_n")
+    events = frontier_events(ranked, now, keep=["_n"]).withColumn("seq", F.lit(base) + F.col("_n") * 2 + F.col("step"))
+    store.append("crawl_frontier", events, f"outcomes-{base}")
+    return events.drop("_n", "step", "seq")
+
+
+def record_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    return record_outcomes(run_store(spark, root, "frontier_outcomes"))
+
+
 def extract_books_job(spark: SparkSession, root: str) -> DataFrame:
     return extract_pending(run_store(spark, root, "extract_books"))
 

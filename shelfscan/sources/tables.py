@@ -60,10 +60,15 @@ class TableStore:
     def _append_dir(self, name: str) -> str:
         return f"{self.output_root}/appends/{name}"
 
+    def _batches(self, name: str) -> list[str]:
+        """Batches of a log whose commit marker exists, so that no reader sees an unfinished one."""
+        return [d for d in list_dirs(self.spark, self._append_dir(name))
+                if d.startswith("batch=") and path_exists(self.spark, f"{self._append_dir(name)}/{d}/_SUCCESS")]
+
     def read(self, name: str) -> DataFrame:
-        """The raw table with every appended batch."""
+        """The raw table with every finished batch."""
         base = read_table(self.spark, self.input_root, name)
-        batches = [d for d in list_dirs(self.spark, self._append_dir(name)) if d.startswith("batch=")]
+        batches = self._batches(name)
         if not batches:
             return base
         schema = schemas.TABLES[name]
@@ -88,8 +93,8 @@ class TableStore:
         df.write.mode("overwrite").parquet(f"{self._append_dir(name)}/batch={batch_id}")
 
     def read_batches(self, name: str) -> DataFrame | None:
-        """Every written batch of a side table, or None when there is none."""
-        batches = [d for d in list_dirs(self.spark, self._append_dir(name)) if d.startswith("batch=")]
+        """Every finished batch of a side table, or None when there is none."""
+        batches = self._batches(name)
         if not batches:
             return None
         return self.spark.read.option("basePath", self._append_dir(name)).parquet(

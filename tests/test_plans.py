@@ -8,7 +8,7 @@ from shelfscan.operators import catalog as cat
 from shelfscan.operators import gaps, links
 from shelfscan.operators.extract import categorized_books_job
 from shelfscan.operators.frontier import frontier_state
-from shelfscan.plans import catalog_refresh, classification, crawl, extraction, reports
+from shelfscan.plans import catalog_refresh, classification, crawl, daily, extraction, reports
 from shelfscan.plans.common import run_store
 from shelfscan.sources.tables import read_table
 
@@ -162,3 +162,40 @@ def test_recommendation_matches_brute_force(spark, data_root):
     pairs = Counter((r["category"], k) for r in candidates for k in keywords.get(r["title"], []) if k is not None)
     best = sorted(pairs.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:2]
     assert got["micro_trends"] == "; ".join(f"{c}: {k}" for (c, k), _ in best)
+
+
+def test_daily_update_works_on_what_it_appended(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    store = run_store(spark, root, "daily-test")
+    now = datetime.datetime(2031, 1, 1, tzinfo=datetime.timezone.utc)
+    reports_before = store.read("market_insights").count()
+    catalog = daily.daily_update(store, now)
+    state = frontier_state(store.read("crawl_frontier"))
+    assert state.where("status in ('UNVISITED', 'IN_PROGRESS')").join(
+        store.read("crawl_frontier").where(F.col("discovered_at") == F.lit(now)), "url", "left_semi").count() == 0
+    assert state.where("status = 'UNVISITED'").count() == 0
+    observations = store.read("book_observations")
+    accepted = observations.where(F.col("extracted_at") == F.lit(now)).select("title").distinct()
+    assert accepted.count() > 0
+    stale = store.read_published("clean_books").join(accepted, "title").where(F.col("extracted_at") != F.lit(now))
+    assert stale.count() == 0
+    assert _rows(catalog) == _rows(cat.master_catalog(cat.clean_books(observations), store.read("book_categories")))
+    assert store.read("market_insights").count() == reports_before + 1
+
+
+def test_unfinished_batches_are_invisible(spark, data_root):
+    store = run_store(spark, f"{data_root}/sf0.001", "marker-test")
+    before = store.read("purchase_ledger").count()
+    rows = store.read("purchase_ledger").limit(3)
+    # A job that stopped before its commit leaves files without the marker.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{store.output_root}/appends/purchase_ledger/batch=stopped")
+    assert store.read("purchase_ledger").count() == before
+    store.append("purchase_ledger", rows, "stopped")
+    assert store.read("purchase_ledger").count() == before + 3
+
+
+def test_recorded_outcomes_leave_no_pending_url(spark, data_root):
+    store = run_store(spark, f"{data_root}/sf0.01", "outcomes-test")
+    assert extraction.record_outcomes(store).count() > 0
+    assert frontier_state(store.read("crawl_frontier")).where("status = 'UNVISITED'").count() == 0
