@@ -26,6 +26,8 @@ from shelfscan.llm.words import mix, shingle_hashes, word_hashes
 #: a chance of 1 - 1/e at most, so it shares none of 32 once in two million times.
 BLOCKS = 32
 SKETCH_WORDS = 8
+#: Documents sharing a block that are all compared with each other.
+SMALL_BLOCK = 16
 #: Size of the filter that tells which documents may be candidates. It is sent to every worker; if
 #: it fills up, more sets are made than needed.
 FILTER_BITS = 1 << 27
@@ -110,22 +112,37 @@ def _distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
 
 
-def similar_pairs(docs: DataFrame, leaders: DataFrame, width: int, percent: int) -> DataFrame:
-    """Verified links (a, b) between documents of ``leaders``, which has node, n_shingles, keys and sketch.
+def candidate_pairs(leaders: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``leaders`` whose sketches agree on a block and are near enough to link.
 
-    In a block that many documents share, each is compared with the smallest and the
-    largest id of the block, not with every other, so hot blocks cost linear work.
+    Up to SMALL_BLOCK documents that share a block are all compared. In a larger block each is
+    compared with three: the smallest id, the largest, and the hub, whose blocks are the most widely
+    shared. Edited copies of one text differ from each other more than from that text, which has
+    all the blocks that they kept and so is their hub; and what a document shares with a
+    few copies alone lies in small blocks. Work stays linear in a block's size.
     """
     blocks = leaders.select(F.explode("keys").alias("key"), "node")
-    ends = blocks.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    pairs = (blocks.join(ends, "key")
-             .select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
-                                       F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("pair"))
-             .select("pair.*").where("a < b").distinct())
+    ends = (blocks.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("members"))
+            .where("low < high"))
+    shared = stored(blocks.join(ends, "key"), "shared-blocks")
+    small = shared.where(F.col("members") <= SMALL_BLOCK).select("key", "node")
+    crowded = shared.where(F.col("members") > SMALL_BLOCK)
+    reach = shared.groupBy("node").agg(F.sum(F.log("members")).alias("reach"))
+    hubs = (crowded.select("key", "node").join(reach, "node")
+            .groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("hub")))
+    pairs = (small.withColumnRenamed("node", "a").join(small.withColumnRenamed("node", "b"), "key").select("a", "b")
+             .unionByName(crowded.join(hubs, "key").select("node", F.explode(F.array("low", "high", "hub")).alias("other"))
+                          .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))))
     side = lambda name: leaders.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
     near = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (
         _distance(F.col("s_a"), F.col("s_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-    pairs = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b").distinct(), "candidate-pairs")
+    pairs = pairs.where("a < b").distinct()
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b"), "candidate-pairs")
+
+
+def similar_pairs(docs: DataFrame, leaders: DataFrame, width: int, percent: int) -> DataFrame:
+    """Verified links (a, b) between documents of ``leaders``, which has node, n_shingles, keys and sketch."""
+    pairs = candidate_pairs(leaders, percent)
     # The texts stay where they are read: each task makes the sets of those that the filter holds.
     wanted = docs.sparkSession.sparkContext.broadcast(_filter_bits(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
     texts = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))

@@ -86,6 +86,32 @@ def test_near_duplicates(spark, odd_rows):
     assert all(r.n_shingles in want[r.doc_id][0] and r.component_id == want[r.doc_id][1] for r in got)
 
 
+def edited(rng: random.Random, words: list[str], times: int) -> list[str]:
+    """``words`` with new ones, made up for the test, in ``times`` places."""
+    words = list(words)
+    for place in rng.sample(range(len(words)), times):
+        words[place] = f"new{rng.randrange(10**9)}"
+    return words
+
+
+def test_near_duplicates_in_large_groups(spark):
+    """Copies that are near their origin but not each other, copies of copies, and versions in a chain."""
+    rng = random.Random(8)
+    passage = edited(rng, ["x"] * 40, 40)  # shared by all texts
+    origin, other = (passage + edited(rng, ["x"] * 80, 80) for _ in range(2))
+    texts = [origin, *(edited(rng, origin, 3) for _ in range(300))]
+    texts += [edited(rng, texts[1 + k % 20], 3) for k in range(200)]
+    for _ in range(200):
+        other = edited(rng, other, 2)
+        texts.append(other)
+    texts += [passage + edited(rng, ["x"] * 80, 80) for _ in range(100)]
+    rng.shuffle(texts)
+    rows = [(k, " ".join(words)) for k, words in enumerate(texts)]
+    want = brute_groups(rows)
+    got = ngram_join.near_duplicates(table(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {doc_id: group for doc_id, (_, group) in want.items()}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(table(spark, [])).count() == 0
     row = ngram_join.near_duplicates(table(spark, [(None, "a text without an id")])).first()
