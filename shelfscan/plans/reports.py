@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfscan.functions.inference import infer_json
 from shelfscan.operators import catalog as cat
 from shelfscan.operators import gaps
-from shelfscan.operators.common import now_literal, ranked_top
+from shelfscan.operators.common import DEFAULT_NOW, now_literal, ranked_top
 from shelfscan.operators.extract import validate_books
 from shelfscan.operators.insights import build_insights
 from shelfscan.operators.ledger import action_counts, desk_state, reconcile_desk
@@ -114,8 +114,9 @@ def analyze_market(store: TableStore, now: datetime.datetime | None = None,
     """Daily buying report: gap briefs to a model, its answer validated and appended as an insight.
 
     Without ``model_fn`` the offline recommender answers. With no candidate book there
-    is no brief and no report.
+    is no brief and no report. ``now`` stamps the report and is the current time by default.
     """
+    now = now or datetime.datetime.now(datetime.timezone.utc)
     run = run or uuid.uuid4().hex[:12]
     books, top, open_gaps = _report_inputs(store)
     if model_fn is None:
@@ -159,5 +160,5 @@ def _recommend(store: TableStore) -> DataFrame:
 
 
 def analyze_market_job(spark: SparkSession, root: str) -> DataFrame:
-    return analyze_market(run_store(spark, root, "analyze_market"))
+    return analyze_market(run_store(spark, root, "analyze_market"), DEFAULT_NOW)
 

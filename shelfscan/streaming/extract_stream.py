@@ -1,8 +1,7 @@
 """Streaming extraction: page snapshots arrive as files and are judged as they come.
 
-The static inputs (the newest answer bodies per page and the frontier state at the
-start) are checkpointed once; each micro-batch joins its snapshots to them, applies
-the extraction rules with ``extracted_at`` = the snapshot's ``fetched_at`` (so the
+Each micro-batch cuts the stored answers and the frontier to its own pages and URLs
+before it picks their latest rows, so its work follows the batch. It applies the extraction rules with ``extracted_at`` = the snapshot's ``fetched_at`` (so the
 result does not depend on batch timing), and writes accepted rows, observations and
 frontier events into folders named by batch id, which a replay overwrites.
 """
@@ -35,13 +34,18 @@ def stream_extract(store: TableStore, checkpoint: str, max_files_per_trigger: in
     """Judge every arriving snapshot; append accepted observations and VISITED/FAILED events."""
     spark = store.spark
     obs_base, frontier_base = _seq_bases(store)
-    bodies = chosen_bodies(store.read("ai_responses")).checkpoint(eager=True)
-    state = frontier_state(store.read("crawl_frontier")).select("url", "domain", "retry_count").checkpoint(eager=True)
+    answers, frontier = store.read("ai_responses"), store.read("crawl_frontier")
     pages = stream_table(spark, store.input_root, "product_pages", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        snaps = batch.select("page_id", "url", "fetched_at", "html").join(bodies, "page_id", "left")
-        judged = judge_snapshots(snaps, F.col("fetched_at")).persist()
+        batch = batch.select("page_id", "url", "fetched_at", "html").persist()
+        # The range of page ids reaches the scan, which skips the files and row groups outside it.
+        low, high = batch.agg(F.min("page_id"), F.max("page_id")).first()
+        own = answers.where(F.col("page_id").between(low, high)).join(batch.select("page_id"), "page_id", "left_semi")
+        # Checkpointed, as a replayed batch replaces events that this state may be read from.
+        state = (frontier_state(frontier.join(batch.select("url"), "url", "left_semi"))
+                 .select("url", "domain", "retry_count").checkpoint(eager=True))
+        judged = judge_snapshots(batch.join(chosen_bodies(own), "page_id", "left"), F.col("fetched_at")).persist()
         name = f"{batch_id:012d}"
         accepted = judged.where(F.col("reject_reason").isNull())
         store.write_batch("stream_extract", accepted.select(*RESULT_COLUMNS), name)
@@ -54,6 +58,7 @@ def stream_extract(store: TableStore, checkpoint: str, max_files_per_trigger: in
             (F.lit(frontier_base) + F.col("page_id")).alias("seq"))
         store.append("crawl_frontier", events, f"stream-{name}")
         judged.unpersist()
+        batch.unpersist()
 
     query = (pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
              .trigger(availableNow=True).start())

@@ -3,13 +3,15 @@
 The stream runs the same ``max_by`` aggregate as the batch job, as a stateful
 aggregation in update mode: state holds one row per key for ever (an old BUY stays
 valid) and needs no watermark. Each micro-batch writes the keys it changed to its own
-folder (a replayed batch overwrites its folder), and readers take the latest row per
-key over those changes, which equals the batch result for any split of the input.
+folder (a replayed batch overwrites its folder), and readers merge new changes into a
+table of latest rows, which equals the batch result for any split of the input.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfscan.operators.common import latest_by
 from shelfscan.operators.frontier import FRONTIER_COLUMNS
 from shelfscan.session import new_output_dir
-from shelfscan.sources.tables import TableStore, path_exists
+from shelfscan.sources.tables import TableStore, list_dirs, path_exists
 from shelfscan.streaming.sources import stream_table
 
 BOOK_ORDER = ["extracted_at", "current_price_vnd", "seq"]
@@ -45,11 +47,25 @@ def run_latest_state(events: DataFrame, keys: Sequence[str], order: Sequence[str
 
 def read_latest_state(spark: SparkSession, state_dir: str, keys: Sequence[str], order: Sequence[str],
                       columns: Sequence[str]) -> DataFrame:
-    """The current latest row per key from the written changes."""
-    path = f"{state_dir}/changes"
-    if not path_exists(spark, path):
-        raise FileNotFoundError(path)
-    return latest_by(spark.read.parquet(path).select(*columns), keys, order)
+    """The current latest row per key.
+
+    Changes written since the last call are merged with the table that it left into a new one,
+    named for the last batch in it, so old changes are never read again.
+    """
+    def finished(folder: str) -> list[str]:
+        return [d for d in list_dirs(spark, f"{state_dir}/{folder}") if path_exists(spark, f"{state_dir}/{folder}/{d}/_SUCCESS")]
+
+    merged = [f"{state_dir}/latest/{d}" for d in finished("latest")[-1:]]
+    past = merged[0].rsplit("/", 1)[1].split("-")[0] if merged else ""
+    fresh = [d for d in finished("changes") if d > past]
+    if not merged and not fresh:
+        raise FileNotFoundError(f"{state_dir}/changes")
+    if fresh:
+        rows = [spark.read.parquet(path).select(*columns) for path in merged]
+        rows.append(spark.read.parquet(*[f"{state_dir}/changes/{d}" for d in fresh]).select(*columns))
+        merged = [f"{state_dir}/latest/{fresh[-1]}-{uuid.uuid4().hex[:8]}"]
+        latest_by(reduce(DataFrame.unionByName, rows), keys, order).write.parquet(merged[0])
+    return spark.read.parquet(merged[0])
 
 
 def stream_latest_books(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
