@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscan.llm.common import read, slices, stored, text_bytes
@@ -26,7 +26,7 @@ from shelfscan.llm.words import mix, shingle_hashes, word_hashes
 #: a chance of 1 - 1/e at most, so it shares none of 32 once in two million times.
 BLOCKS = 32
 SKETCH_WORDS = 8
-#: Documents sharing a block that are all compared with each other.
+#: Documents sharing a block, or a part of a crowd, that are all compared with each other.
 SMALL_BLOCK = 16
 #: Size of the filter that tells which documents may be candidates. It is sent to every worker; if
 #: it fills up, more sets are made than needed.
@@ -112,42 +112,95 @@ def _distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
 
 
-def candidate_pairs(leaders: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``leaders`` whose sketches agree on a block and are near enough to link.
+def _near(pairs: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` whose sizes and sketches allow a link."""
+    side = lambda name: leaders.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
+    near = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (
+        _distance(F.col("s_a"), F.col("s_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+    return pairs.where("a < b").distinct().join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
+
 
-    Up to SMALL_BLOCK documents that share a block are all compared. In a larger block each is
-    compared with three: the smallest id, the largest, and the hub, whose blocks are the most widely
-    shared. Edited copies of one text differ from each other more than from that text, which has
-    all the blocks that they kept and so is their hub; and what a document shares with a
-    few copies alone lies in small blocks. Work stays linear in a block's size.
+def _all_pairs(members: DataFrame, group: str, *more: str) -> DataFrame:
+    """Pairs (a, b) of the nodes in each group, with the columns ``more`` of both."""
+    side = lambda name: members.select(group, F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in more])
+    return side("a").join(side("b"), group).where("a < b")
+
+
+def shared_blocks(leaders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) that share a small block, and crowds (crowd, node) of those that share a larger one.
+
+    Large blocks with the same most widely shared document make one crowd, as copies of one text share many blocks.
     """
     blocks = leaders.select(F.explode("keys").alias("key"), "node")
-    ends = (blocks.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("members"))
-            .where("low < high"))
-    shared = stored(blocks.join(ends, "key"), "shared-blocks")
-    small = shared.where(F.col("members") <= SMALL_BLOCK).select("key", "node")
+    sizes = blocks.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = stored(blocks.join(sizes, "key"), "shared-blocks")
     crowded = shared.where(F.col("members") > SMALL_BLOCK)
     reach = shared.groupBy("node").agg(F.sum(F.log("members")).alias("reach"))
-    hubs = (crowded.select("key", "node").join(reach, "node")
-            .groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("hub")))
-    pairs = (small.withColumnRenamed("node", "a").join(small.withColumnRenamed("node", "b"), "key").select("a", "b")
-             .unionByName(crowded.join(hubs, "key").select("node", F.explode(F.array("low", "high", "hub")).alias("other"))
-                          .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))))
-    side = lambda name: leaders.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
-    near = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (
-        _distance(F.col("s_a"), F.col("s_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-    pairs = pairs.where("a < b").distinct()
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b"), "candidate-pairs")
+    widest = (crowded.select("key", "node").join(reach, "node")
+              .groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("crowd")))
+    return (_all_pairs(shared.where(F.col("members") <= SMALL_BLOCK), "key").select("a", "b"),
+            crowded.join(widest, "key").select("crowd", "node").distinct())
+
+
+def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) among which are links that join all similar documents of each crowd.
+
+    A crowd's usual shingles are those that most members hold. Each member differs from them by some
+    shingles, held or lacking. The hub is the member that differs least for its size. If two similar members
+    differ by no common shingle, both are similar to the hub: their distance is the sum of their differences, and
+    the hub's is no larger than either's. All others share a difference, so the crowd is split into
+    those that share one. Few members share any one, at most half, so that after some rounds all parts are small and
+    are compared in full. Members already tied to each other by a hub need no comparison.
+    """
+    sets = stored(sets.join(crowds.select("node").distinct(), "node").withColumn("row", F.xxhash64("node", "shingles"))
+                  .dropDuplicates(["row"]), "crowd-sets")
+    members = stored(crowds.join(sets.select("node", "row"), "node").select("crowd", "row", F.lit(False).alias("tied")), "crowds")
+    found = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    while not members.isEmpty():
+        held = members.join(sets, "row")
+        totals = members.groupBy("crowd").agg(F.count("*").alias("total"))
+        usual = (held.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("holders"))
+                 .join(totals, "crowd").where("2 * holders > total").groupBy("crowd").agg(F.collect_list("shingle").alias("usual")))
+        usual_or_none = F.coalesce("usual", F.expr("cast(array() as array<long>)"))
+        apart = stored(held.join(usual, "crowd", "left").select(
+            "crowd", "row", "node", "tied", F.size("shingles").alias("n"),
+            F.concat(F.array_except("shingles", usual_or_none), F.array_except(usual_or_none, "shingles")).alias("diff")), "crowd-differences")
+        weight = F.size("diff") * (100 + percent) - F.col("n") * (100 - percent)
+        hubs = apart.groupBy("crowd").agg(F.min(F.struct(weight.alias("weight"), "row", "node", "n", "diff")).alias("hub"))
+        distance = F.size("diff") + F.size("hub.diff") - 2 * F.size(F.array_intersect("diff", "hub.diff"))
+        linked = distance * (100 + percent) <= (F.col("n") + F.col("hub.n")) * (100 - percent)
+        near = stored(apart.join(hubs, "crowd").select("crowd", "row", "node", "tied", "n", "diff", F.col("hub.node").alias("hub"), linked.alias("linked")), "crowd-hubs")
+        found = found.unionByName(near.where("linked").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
+        # Members tied by an earlier hub and by this one are all tied if one of them is both.
+        ties = near.groupBy("crowd").agg(F.max(F.expr("tied and linked")).alias("joined"), F.min("linked").alias("whole")).where("not whole")
+        differing = near.join(ties, "crowd").select("crowd", "row", "node", "n", F.expr("linked or (joined and tied)").alias("tied"), F.explode("diff").alias("shingle"))
+        holders = differing.groupBy("crowd", "shingle").agg(F.count("*").alias("holders"))
+        # Similar sets differ by a share of their size at most, so the rarest common difference comes
+        # within that many places.
+        place = F.row_number().over(Window.partitionBy("crowd", "row").orderBy("holders", "shingle"))
+        rare = stored(differing.join(holders, ["crowd", "shingle"]).withColumn("place", place)
+                      .where((F.col("place") - 1) * percent <= F.col("n") * (100 - percent)).where("holders > 1")
+                      .select("crowd", "shingle", "row", "node", "tied"), "crowd-parts")
+        # Neighbouring shingles often have the same holders, which then make one part.
+        parts = (rare.groupBy("crowd", "shingle").agg(F.count("*").alias("total"), F.expr("bit_xor(xxhash64(row))").alias("names"), F.min("tied").alias("whole"))
+                 .where("total > 1 and not whole"))
+        split = stored(rare.join(parts, ["crowd", "shingle"]).select(F.xxhash64("crowd", "total", "names").alias("crowd"), "total", "row", "node", "tied").distinct(), "crowd-split")
+        found = found.unionByName(_all_pairs(split.where(F.col("total") <= SMALL_BLOCK), "crowd", "tied").where("not (tied_a and tied_b)").select("a", "b"))
+        members = split.where(F.col("total") > SMALL_BLOCK).select("crowd", "row", "tied")
+    return found
 
 
 def similar_pairs(docs: DataFrame, leaders: DataFrame, width: int, percent: int) -> DataFrame:
-    """Verified links (a, b) between documents of ``leaders``, which has node, n_shingles, keys and sketch."""
-    pairs = candidate_pairs(leaders, percent)
+    """Verified links (a, b) that join all similar documents of ``leaders``, which has node, n_shingles, keys and sketch."""
+    pairs, crowds = shared_blocks(leaders)
+    pairs, crowds = stored(_near(pairs, leaders, percent), "candidate-pairs"), stored(crowds, "crowded")
     # The texts stay where they are read: each task makes the sets of those that the filter holds.
-    wanted = docs.sparkSession.sparkContext.broadcast(_filter_bits(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowds.select(F.col("node").alias("id")))
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter_bits(ids))
     texts = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
     sets = texts.mapInArrow(_shingle_sets(width, wanted), "node long, shingles array<long>")
     sets = stored(sets, "shingle-sets")
+    pairs = pairs.unionByName(_near(crowd_pairs(crowds, sets, percent), leaders, percent)).distinct()
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .select("a", "b", (F.size("set_a") + F.size("set_b")).alias("sizes"),

@@ -112,6 +112,18 @@ def test_near_duplicates_in_large_groups(spark):
     assert {r.doc_id: r.component_id for r in got} == {doc_id: group for doc_id, (_, group) in want.items()}
 
 
+def test_near_duplicates_among_form_letters(spark):
+    """Letters of one template, similar only if they share a name, and edited copies of a text that isn't there."""
+    rng = random.Random(9)
+    template, lost = (edited(rng, ["x"] * size, size) for size in (21, 60))
+    texts = [[*template, f"name{rng.randrange(900)}", *edited(rng, ["x"] * 2, 2)] for _ in range(1300)]
+    texts += [edited(rng, lost, 2) for _ in range(150)]
+    rows = [(k, " ".join(words)) for k, words in enumerate(texts)]
+    want = brute_groups(rows)
+    got = ngram_join.near_duplicates(table(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {doc_id: group for doc_id, (_, group) in want.items()}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(table(spark, [])).count() == 0
     row = ngram_join.near_duplicates(table(spark, [(None, "a text without an id")])).first()
