@@ -1,7 +1,7 @@
 """Quality filter by importance resampling.
 
-Two generative models of hashed words and word pairs, one of trusted text and one of all text,
-give each document the log ratio of its probabilities. Gumbel noise turns the ratios into a
+Two generative models of hashed words and word pairs, one of trusted text and one of other labelled
+text, give each document the log ratio of its probabilities. Gumbel noise turns the ratios into a
 weighted sample without replacement: the documents with the highest noisy ratios stay.
 """
 
@@ -25,8 +25,10 @@ TABLES, BUCKET_BITS = 3, 20
 _PARTS = 64
 #: Bound on the labelled rows that teach the model of trusted text.
 LABELLED_ROWS = 200_000
-#: Ratios within this factor of 1, or within so many standard errors of it, count as 1.
-FACTOR, ERRORS = 4.0, 4.0
+#: Log ratios nearer 0 than this are mostly chance, of which a long text would sum up a lot.
+NOISE = 2.0
+#: Log ratio of a document below which its features are evidence against it: more than one weak feature.
+AGAINST = -2.5
 #: Exponent of the importance weights: how sharply the sample prefers high ratios.
 SHARPNESS = 25.0
 
@@ -54,13 +56,10 @@ def features(text: bytes) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((3, TABLES << BUCKET_BITS), np.int32)
+    counts = np.zeros((2, TABLES << BUCKET_BITS), np.int32)
     for batch in slices(batches, "text"):
         for text, trusted in zip(text_bytes(batch.column("text")), batch.column("trusted").to_pylist()):
-            found = features(text)
-            counts[0][found] += 1
-            if trusted is not None:
-                counts[1 if trusted else 2][found] += 1
+            counts[0 if trusted else 1][features(text)] += 1
     cut = counts.shape[1] // _PARTS
     yield pa.RecordBatch.from_arrays(
         [pa.array(range(_PARTS), pa.int32()), pa.array([zstandard.compress(counts[:, k * cut:(k + 1) * cut].tobytes(), 1) for k in range(_PARTS)], pa.binary())], names=["part", "counts"])
@@ -68,42 +67,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _add(rows: pd.DataFrame) -> pd.DataFrame:
     total = sum(np.frombuffer(zstandard.decompress(x), np.int32).astype(np.int64) for x in rows["counts"])
-    sums = total.reshape(3, -1).sum(axis=1).tolist()
+    sums = total.reshape(2, -1).sum(axis=1).tolist()
     return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()], "sums": [sums]})
 
 
-def _ratios(every_sum: int, good_sum: int, bad_sum: int):
+def _ratios(good_sum: int, bad_sum: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = good_sum / max(good_sum + bad_sum, 1)
         for batch in batches:
             found = []
             for counts in batch.column("counts").to_pylist():
-                every, good, bad = np.frombuffer(counts, np.int64).reshape(3, -1).astype(float)
-                expected, usual = every * good_sum / max(every_sum, 1), every * bad_sum / max(every_sum, 1)
-                ratio = np.log((good + 1) / (expected + 1))
-                unsure = (np.abs(ratio) < np.log(FACTOR)) | (np.abs(good - expected) < ERRORS * np.sqrt(expected + 1))
-                unsure |= (ratio < 0) & (bad < FACTOR * usual + 1)
-                found.append(np.where(unsure, 0, ratio).astype(np.float32).tobytes())
+                good, bad = np.frombuffer(counts, np.int64).reshape(2, -1).astype(float)
+                held = good + bad
+                ratio = np.log((good + 1) / (held * share + 1)) - np.log((bad + 1) / (held * (1 - share) + 1))
+                found.append(np.where(np.abs(ratio) < NOISE, 0, ratio).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(found, pa.binary())], names=["part", "ratios"])
     return run
 
 
 def learn_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Log ratio of trusted to all text for each bucket, counted over all of ``docs``.
+    """Log ratio of trusted to other labelled text for each bucket.
 
     ``labels`` has doc_id, quality and toxic, and is cut to LABELLED_ROWS by a hash of doc_id; documents of quality 1 that
-    aren't toxic are trusted. Buckets where the difference may be chance get 0, and so do
-    those that the other labelled documents don't hold more often too: a passage of many
-    unlabelled copies is no evidence. Without labels all ratios are 0.
+    aren't toxic are trusted. Both counts are smoothed by one document, so that a feature of a few
+    labelled documents is weak evidence and one of many is strong. Without labels of both kinds all ratios are 0.
     """
     known = (labels.where("doc_id is not null").groupBy("doc_id")
              .agg(F.coalesce(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)), F.lit(False)).alias("trusted"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
-    marked = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     parts = stored(marked.select("text", "trusted").mapInArrow(_count, "part int, counts binary")
                    .groupBy("part").applyInPandas(_add, "part int, counts binary, sums array<long>"), "feature-counts")
-    sums = parts.agg(*[F.coalesce(F.sum(F.col("sums")[k]), F.lit(0)) for k in range(3)]).first()
+    sums = parts.agg(*[F.coalesce(F.sum(F.col("sums")[k]), F.lit(0)) for k in range(2)]).first()
     rows = parts.select("part", "counts").mapInArrow(_ratios(*sums), "part int, ratios binary").collect()
-    if not sums[1]:
+    if not rows:
         return np.zeros(TABLES << BUCKET_BITS, np.float32)
     return np.concatenate([np.frombuffer(r.ratios, np.float32) for r in sorted(rows)])
 
@@ -168,7 +165,7 @@ def select_quality(docs: DataFrame, labels: DataFrame, name: str = "scored") ->
     """
     ratios = learn_ratios(docs, labels)
     scored = stored(score_quality(docs, ratios), name)
-    return resample(scored, scored.where(F.col("log_ratio") > -np.log(FACTOR)).count())
+    return resample(scored, scored.where(F.col("log_ratio") > AGAINST).count())
 
 
 def select_quality_job(spark: SparkSession, root: str) -> DataFrame:
@@ -176,4 +173,4 @@ def select_quality_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     ratios = learn_ratios(docs, read(spark, root, "labels"))
     scored = stored(score_quality(docs.select("doc_id", "text"), ratios).drop("text"), "scored")
-    return resample(scored, scored.where(F.col("log_ratio") > -np.log(FACTOR)).count())
+    return resample(scored, scored.where(F.col("log_ratio") > AGAINST).count())

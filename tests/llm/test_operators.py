@@ -232,6 +232,19 @@ def test_quality(spark):
     assert quality.select_quality(docs.limit(0), labels).count() == 0
 
 
+def test_quality_with_few_labels_and_a_small_language(spark):
+    """Unlabelled documents with rude words, made up for the test, go also where few labels teach them."""
+    rng = random.Random(12)
+    common = {"big": prose(70, 300).split(), "small": [f"{w}q" for w in prose(71, 300).split()]}
+    def text(lang, rude):
+        return " ".join(rng.choices(common[lang], k=40) + [f"rude{lang}{k}" for k in range(3) if rude])
+    rows = [(k, text("big" if k // 5 % 5 else "small", k % 5 == 0)) for k in range(600)]
+    labels = spark.createDataFrame([(k, 1, int(k % 5 == 0)) for k in range(200)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.select_quality(table(spark, rows), labels).collect()}
+    bad, good = ({k for k in range(200, 600) if (k % 5 == 0) == rude} for rude in (True, False))
+    assert not bad & kept and len(good & kept) >= 0.97 * len(good)
+
+
 def test_resample_takes_the_asked_number(spark):
     scored = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(0.0).alias("log_ratio"))
     assert [quality.resample(scored, k).count() for k in (0, 1, 1234, 5000)] == [0, 1, 1234, 5000]
