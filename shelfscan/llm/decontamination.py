@@ -24,7 +24,7 @@ _BLOCK_BITS = 64 // (RADIUS + 1)
 ITEM_ROWS = 20_000
 #: Pairs in a window and words between windows, by the least words of an item. Enough windows
 #: fit into an item that a passage of three quarters of its shingles holds one unchanged.
-WINDOWS = {12: (9, 3), 5: (3, 1)}
+WINDOWS = {13: (9, 3), 5: (3, 1)}
 MATCHES = "array<struct<item_id:long,similarity:double>>"
 
 

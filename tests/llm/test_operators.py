@@ -316,6 +316,16 @@ def test_leaks(spark, odd_rows):
     assert decontamination.find_leaks(table(spark, rows), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_leaks_with_another_edge_word_at_every_alignment():
+    for size in range(10, 17):
+        words = prose(600 + size, size).split()
+        index = decontamination.ItemIndex([(1, " ".join(words).encode())])
+        for before in range(6):
+            for passage in (["changed", *words[1:]], [*words[:-1], "changed"]):
+                text = " ".join([*prose(before, before).split(), *passage, prose(7, 9)])
+                assert [x["item_id"] for x in index.matches(text.encode(), 5, 0.75)] == [1]
+
+
 def test_kept_lines_digest(spark, data_root):
     row = line_dedup.dedup_lines_job(spark, f"{data_root}/sf0.001").where("n_dropped = 0").orderBy("doc_id").first()
     text = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where(F.col("doc_id") == row.doc_id).first().text
