@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscan.session import work_root
 
@@ -57,4 +59,28 @@ def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, *columns.values()], names=[*batch.schema.names, *columns])
 
 
+def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """``values`` cut into lists of ``lengths``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values))
+
+
+def hash_filter(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A filter of ``bits`` (a power of two) with one set for each value of the single long column of ``hashes``.
+
+    At most an eighth of ``bits`` in bytes reaches the caller, however many rows there are.
+    """
+    bit = F.col(hashes.columns[0]).bitwiseAND(F.lit(bits - 1))
+    words = hashes.select(F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas()
+    found = np.zeros(bits // 64, np.int64)
+    found[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return found
+
+
+def in_filter(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` (64-bit) may be in a filter made by :func:`hash_filter`."""
+    bit = hashes.view(np.int64) & (64 * len(found) - 1)
+    return (found[bit >> 6] >> (bit & 63)) & 1 > 0
+
+
 MapFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]

@@ -32,7 +32,8 @@ def _table(base: int, size: int) -> np.ndarray:
     return _powers[base][:size]
 
 
-def _run_hashes(data: bytes, classes: np.ndarray) -> np.ndarray:
+def word_runs(data: bytes, classes: np.ndarray = WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the words of ``data``, which takes some ten times its size in memory."""
     codes = np.frombuffer(data, np.uint8)
     kind = np.zeros(len(codes) + 2, np.uint8)
     kind[1:-1] = classes[codes]
@@ -40,11 +41,11 @@ def _run_hashes(data: bytes, classes: np.ndarray) -> np.ndarray:
     inside = kind[edges + 1] > 0
     starts = edges[inside]
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return starts, starts, np.empty(0, np.uint64)
     ends = edges[1:][inside[:-1]]
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _table(_BASE, len(codes)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _table(_INVERSE, len(codes))[starts])
+    return starts, ends, mix((sums[ends] - sums[starts]) * _table(_INVERSE, len(codes))[starts])
 
 
 def pieces(data: bytes, limit: int = PIECE) -> list[bytes]:
@@ -64,7 +65,7 @@ def word_hashes(data: bytes, classes: np.ndarray = WORD) -> np.ndarray:
 
     ``classes`` maps each byte to a class: 0 separates, and a run of equal classes is a word.
     """
-    found = [_run_hashes(part, classes) for part in pieces(data.lower())]
+    found = [word_runs(part, classes)[2] for part in pieces(data.lower())]
     return found[0] if len(found) == 1 else np.concatenate(found)
 
 
