@@ -24,7 +24,7 @@ UNKNOWN = "und"
 #: more occurrences than needed, and the results are the same.
 FILTER_BITS = 1 << 27
 #: Bytes of text, and occurrences, whose counts a worker sums before it sends them on.
-GATHER_BYTES, GATHER = 16 << 20, 4 << 20
+GATHER_BYTES, GATHER = 4 << 20, 1 << 20
 
 #: Pieces end at marks and line breaks, words also at blanks.
 _MARKS = np.zeros(256, np.uint8)
@@ -138,7 +138,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tupl
     and starts and ends: the counts of its first 1, 2, ... and last 1, 2, ... words.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    words = docs.mapInArrow(_count_words, "lang string, word string, id long, count long")
+    # The counts of a task are summed already, so they are dealt out before the next sum.
+    words = docs.mapInArrow(_count_words, "lang string, word string, id long, count long").repartition("id")
     words = stored(words.groupBy("id", "lang", "word").agg(F.sum("count").alias("count")), "words")
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     alone = F.array("count")
@@ -146,7 +147,6 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tupl
         "id", "lang", F.array("word").alias("words"), "count", alone.alias("starts"), alone.alias("ends")), "phrases")]
     relation = _relation(docs, _word_relation, levels[0])
     for length in range(2, longest + 1):
-        # The counts of a task are summed already, so they are dealt out before the next sum.
         found = relation.mapInArrow(_count_longer, "id long, head long, tail long, count long").repartition("id")
         found = found.groupBy("id", "head", "tail").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
         head = levels[-1].select(F.col("id").alias("head"), "lang", "words", "starts")
