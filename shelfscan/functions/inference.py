@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfscan.sources.tables import TableStore
+
 
 def infer_json(df: DataFrame, prompt: Column, model_fn: Callable[[str], str], keys: Sequence[str],
                partitions: int | None = None) -> DataFrame:
     """Call ``model_fn`` on every row's prompt and return ``keys`` with the answer text.
 
-    A call that raises gives ``{}`` and the job goes on. ``partitions`` bounds the
+    A call that raises or answers nothing gives ``{}`` and the job goes on. ``partitions`` bounds the
     number of concurrent calls. Materialize the result before reusing it, or the
     model is called again.
     """
@@ -29,7 +33,7 @@ def infer_json(df: DataFrame, prompt: Column, model_fn: Callable[[str], str], ke
             answers = []
             for text in batch["_prompt"]:
                 try:
-                    answers.append(model_fn(text))
+                    answers.append(model_fn(text) or "{}")
                 except Exception:
                     answers.append("{}")
             out = batch.drop(columns=["_prompt"])
@@ -39,6 +43,24 @@ def infer_json(df: DataFrame, prompt: Column, model_fn: Callable[[str], str], ke
     return src.mapInPandas(call, schema)
 
 
+def infer_once(store: TableStore, df: DataFrame, prompt: Column, model_fn: Callable[[str], str], keys: Sequence[str],
+               name: str = "model_answers", partitions: int | None = None) -> DataFrame:
+    """Like :func:`infer_json`, but each distinct prompt goes to the model once, also over later runs.
+
+    Answers are kept in the store's log ``name`` by the prompt's SHA-256. Failures are kept too, as ``{}``; use another ``name`` for another
+    model. A null prompt is never asked and gives ``{}``. If a run stops while it asks, its answers are asked for again.
+    """
+    rows = df.select(*keys, prompt.alias("_prompt"), F.sha2(prompt, 256).alias("_hash"))
+    asked = rows.where("_prompt is not null").groupBy(F.col("_hash").alias("prompt_hash")).agg(F.first("_prompt").alias("_prompt"))
+    known = store.read_batches(name)
+    new = asked if known is None else asked.join(known, "prompt_hash", "left_anti")
+    # One write makes the answers; whatever reads them later makes no call.
+    store.write_batch(name, infer_json(new, F.col("_prompt"), model_fn, ["prompt_hash"], partitions), uuid.uuid4().hex)
+    answers = store.read_batches(name).groupBy("prompt_hash").agg(F.min("response").alias("response"))
+    return (rows.join(answers, F.col("_hash") == F.col("prompt_hash"), "left")
+            .select(*keys, F.coalesce("response", F.lit("{}")).alias("response")))
+
+
 def heading_model(prompt: str | None) -> str:
     """A stand-in model for offline runs: the first Markdown heading as the title.
 

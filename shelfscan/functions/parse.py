@@ -42,9 +42,9 @@ def parse_count(text: Column | str) -> Column:
     return value.try_cast("bigint")
 
 
-# A price: digits with optional "." thousands groups, optional white space, then ₫ or đ
+# A price: digits with optional "." thousands groups, optional white space, then ₫, or đ
 # not followed by a letter (so "120 đánh giá" is a review count, not a price).
-PRICE_PATTERN = rf"([0-9]+(?:\.[0-9]{{3}})*){WS}*[₫đ](?![\p{{L}}])"
+PRICE_PATTERN = rf"([0-9]+(?:\.[0-9]{{3}})*){WS}*(?:₫|đ(?!\p{{L}}))"
 
 
 def price_values(text: Column | str) -> Column:

@@ -85,12 +85,20 @@ def time_after(df: DataFrame) -> datetime.datetime:
     return datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(microseconds=latest + 1_000_000)
 
 
+def as_utc(time: datetime.datetime) -> datetime.datetime:
+    """``time`` with a time zone: UTC if it has none."""
+    return time if time.tzinfo else time.replace(tzinfo=datetime.timezone.utc)
+
+
 def now_literal(now: datetime.datetime | None = None) -> Column:
     """A timestamp literal for the run time; a naive value is taken as UTC."""
-    value = now or DEFAULT_NOW
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=datetime.timezone.utc)
-    return F.lit(value).cast("timestamp")
+    return F.lit(as_utc(now or DEFAULT_NOW)).cast("timestamp")
+
+
+def utc_month(time: Column | str) -> Column:
+    """The first day of the calendar month of a timestamp in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(time) / F.lit(86_400_000_000))
+    return F.trunc(F.date_from_unix_date(days.cast("int")), "month")
 
 
 def rows_where(cond: Column, *cols: Column) -> Column:

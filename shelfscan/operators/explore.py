@@ -88,7 +88,7 @@ def largest_categories(catalog: DataFrame, n: int = 2) -> list[str]:
 
 def price_history(observations: DataFrame, titles: DataFrame) -> DataFrame:
     """Every raw price observation of the given titles, oldest first; no dedup, no defaults."""
-    chosen = observations.join(F.broadcast(titles.select("title").distinct()), "title", "left_semi")
+    chosen = observations.join(titles.select("title").distinct(), "title", "left_semi")
     return (chosen.select("title", "current_price_vnd", "extracted_at", "seq")
             .orderBy(F.asc_nulls_last("extracted_at"), F.asc("seq")))
 

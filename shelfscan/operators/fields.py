@@ -37,6 +37,10 @@ def _rating(text) -> F.Column:
     return F.when(value != "", normalize_rating(F.replace(value, F.lit(","), F.lit(".")).try_cast("double")))
 
 
+def _first(pairs: F.Column, name: str) -> F.Column:
+    return F.get(F.filter(pairs, lambda p: p["k"] == name), F.lit(0))["v"]
+
+
 def extract_book_fields(pages: DataFrame) -> DataFrame:
     """The 13 book fields of each page's Markdown; missing fields are NULL, review count 0."""
     md = page_markdown(pages, max_chars=None)
@@ -47,7 +51,8 @@ def extract_book_fields(pages: DataFrame) -> DataFrame:
         F.element_at(label_map, F.lower(F.trim(F.regexp_extract(line, r"^\| ([^|]+) \|", 1)))).alias("k"),
         F.trim(F.regexp_extract(line, r"^\| [^|]+ \| ([^|]*) \|$", 1)).alias("v")))
     known = F.filter(pairs, lambda p: p["k"].isNotNull())
-    fields = F.map_from_entries(F.reverse(known))  # the first row of a label wins
+    # The first row of a field wins, whether it stands under one label or two.
+    first = {name: _first(known, name) for name in set(LABELS.values())}
     heading = F.filter(lines, lambda line: line.startswith("# "))
     kw_line = F.filter(lines, lambda line: F.exists(F.array(*[F.lit(p) for p in KEYWORD_PREFIXES]),
                                                      lambda p: line.startswith(p)))
@@ -60,11 +65,11 @@ def extract_book_fields(pages: DataFrame) -> DataFrame:
     return md.select(
         "page_id",
         F.when(F.size(heading) > 0, F.regexp_replace(F.element_at(heading, 1), "^# ", "")).alias("title"),
-        F.element_at(fields, "author").alias("author"),
-        F.element_at(fields, "publisher").alias("publisher"),
-        F.element_at(fields, "publish_date").alias("publish_date"),
-        F.element_at(fields, "cover_type").alias("cover_type"),
-        F.regexp_replace(F.element_at(fields, "page_count"), r"[^0-9]", "").try_cast("bigint").alias("page_count"),
+        first["author"].alias("author"),
+        first["publisher"].alias("publisher"),
+        first["publish_date"].alias("publish_date"),
+        first["cover_type"].alias("cover_type"),
+        F.regexp_replace(first["page_count"], r"[^0-9]", "").try_cast("bigint").alias("page_count"),
         F.when(F.size(prices) > 0, F.array_max(prices)).alias("standard_price_vnd"),
         F.when(F.size(prices) > 0, F.array_min(prices)).alias("current_price_vnd"),
         short_overview(description).alias("overview"),

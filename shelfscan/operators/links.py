@@ -21,7 +21,8 @@ from shelfscan.sources.sites import site_seeds
 from shelfscan.sources.tables import read_table
 
 _HIDDEN_MARKUP = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->"
-_ANCHOR = r"""(?i)<a\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Possessive runs, so that a tag of any length is read without backtracking.
+_ANCHOR = r"""(?i)<a\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # Product-looking substrings used to sample hrefs on pages where the rule found nothing.
 PRODUCT_HINTS = [".html", "/p", "spid"]
 

@@ -172,7 +172,7 @@ FROM found WHERE count_text <> ''"""
 PARSE_PRICES_SQL = f"""
 WITH prices AS (
   SELECT page_id, list_transform(
-           regexp_extract_all(regexp_replace({VISIBLE_TEXT_SQL}, '([₫đ])(\\pL)', 'x\\2', 'g'),
+           regexp_extract_all(regexp_replace({VISIBLE_TEXT_SQL}, '(đ)(\\pL)', 'x\\2', 'g'),
                               '([0-9]+(?:\\.[0-9]{{3}})*)\\s*[₫đ]', 1),
            lambda p: TRY_CAST(replace(p, '.', '') AS BIGINT)) AS p
   FROM product_pages)

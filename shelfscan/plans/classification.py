@@ -159,10 +159,27 @@ def subject_lexicon(labelled: DataFrame, smoothing: float = 1.0) -> DataFrame:
     return weights
 
 
+#: A word is common if it makes more than one in so many of all words; so there are fewer common words than that.
+COMMON = 10_000
+
+
+def term_weights(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each book's words with their weights per class.
+
+    Common words, such as "the" in every book, are looked up where the books are, in a broadcast table of under nine times COMMON
+    rows. Only the others are shuffled, and none of those can fill a task.
+    """
+    total = tokens.count()
+    common = tokens.groupBy("token").count().where(F.col("count") * COMMON > total).select("token")
+    known = F.broadcast(common.join(lexicon, "token"))
+    return (tokens.join(known, "token")
+            .unionByName(tokens.join(F.broadcast(common), "token", "left_anti").join(lexicon, "token")))
+
+
 def classify_subjects(books: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One subject class per book: the class with the highest summed term weight, the
     lowest code on a tie; a book with no lexicon term gets no row."""
-    scores = (_book_tokens(books).join(lexicon, "token")
+    scores = (term_weights(_book_tokens(books), lexicon)
               .groupBy("book_id", "udc_code").agg(F.sum("weight").alias("score")))
     best = scores.groupBy("book_id").agg(
         F.max_by("udc_code", F.struct(F.col("score"), F.negative(F.col("udc_code").cast("int")))).alias("udc_code"))

@@ -29,7 +29,7 @@ def daily_update(store: TableStore, now: datetime.datetime | None = None) -> Dat
     extract_pending(store, now)
     categorize_books(store, now)
     catalog = refresh_catalog(store)
-    analyze_market(store, now, run=run)
+    analyze_market(store, now, run=run, published=True)
     return catalog
 
 

@@ -13,10 +13,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.operators.common import global_rank, time_after
+from shelfscan.operators.common import DEFAULT_NOW, as_utc, global_rank, time_after
 from shelfscan.operators.extract import accepted_books, frontier_events, pending_outcomes, rejected_urls
 from shelfscan.operators.frontier import frontier_state
 from shelfscan.plans.common import run_store
+from shelfscan.plans.maintenance import frontier_snapshot
 from shelfscan.sources.tables import TableStore
 
 
@@ -51,11 +52,13 @@ def extract_pending(store: TableStore, now: datetime.datetime | None = None, run
     """
     bases = _bases(store)
     run = run or f"extract-{bases[0]}"
-    outcomes = pending_outcomes(store.read("crawl_frontier"), store.read("product_pages"),
+    frontier = frontier_snapshot(store)
+    outcomes = pending_outcomes(frontier, store.read("product_pages"),
                                 store.read("ai_responses"), now)
     # Of two snapshots that name one title, the one with the greater page_id counts as written later.
     numbered = global_rank(outcomes, [F.asc("page_id"), F.asc("url")], "_n")
-    _write_round(store, numbered, run, now, bases)
+    # Events get a time after every stored one, or a URL queued later than ``now`` would stay pending.
+    _write_round(store, numbered, run, max(as_utc(now or DEFAULT_NOW), time_after(frontier)), bases)
     return accepted_books(numbered.drop("_n"))
 
 

@@ -100,9 +100,12 @@ def recommend_acquisitions(top_gaps: DataFrame, open_gaps: DataFrame, books: Dat
                          F.col("targets").alias("top_acquisition_targets"), reason.alias("strategic_reasoning"))
 
 
-def _report_inputs(store: TableStore):
-    books = cat.clean_books(store.read("book_observations")).checkpoint(eager=True)
-    catalog = cat.master_catalog(books, store.read("book_categories")).checkpoint(eager=True)
+def _report_inputs(store: TableStore, published: bool = False):
+    if published:
+        books, catalog = store.read_published("clean_books"), store.read_published("master_catalog")
+    else:
+        books = cat.clean_books(store.read("book_observations"))
+        catalog = cat.master_catalog(books, store.read("book_categories"))
     holdings, ledger = store.read("owned_books"), store.read("purchase_ledger")
     top = gaps.top_category_gaps(gaps.category_gaps(catalog, holdings))
     open_gaps = gaps.open_book_gaps(gaps.book_gaps(catalog, holdings), ledger)
@@ -110,15 +113,17 @@ def _report_inputs(store: TableStore):
 
 
 def analyze_market(store: TableStore, now: datetime.datetime | None = None,
-                   model_fn: Callable[[str], str] | None = None, run: str | None = None) -> DataFrame:
+                   model_fn: Callable[[str], str] | None = None, run: str | None = None,
+                   published: bool = False) -> DataFrame:
     """Daily buying report: gap briefs to a model, its answer validated and appended as an insight.
 
     Without ``model_fn`` the offline recommender answers. With no candidate book there
-    is no brief and no report. ``now`` stamps the report and is the current time by default.
+    is no brief and no report. ``now`` stamps the report and is the current time by default. With ``published``, books and
+    catalog are those that the store has published, not built anew.
     """
     now = now or datetime.datetime.now(datetime.timezone.utc)
     run = run or uuid.uuid4().hex[:12]
-    books, top, open_gaps = _report_inputs(store)
+    books, top, open_gaps = _report_inputs(store, published)
     if model_fn is None:
         answers = recommend_acquisitions(top, open_gaps, books).select(
             F.to_json(F.struct("micro_trends", "top_acquisition_targets", "strategic_reasoning")).alias("response"))

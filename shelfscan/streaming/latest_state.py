@@ -2,7 +2,8 @@
 
 The stream runs the same ``max_by`` aggregate as the batch job, as a stateful
 aggregation in update mode: state holds one row per key for ever (an old BUY stays
-valid) and needs no watermark. Each micro-batch writes the keys it changed to its own
+valid) and needs no watermark. It lives in RocksDB on the executors' disks, not in their heap, and
+only its changes go to the checkpoint. Each micro-batch writes the keys it changed to its own
 folder (a replayed batch overwrites its folder), and readers merge new changes into a
 table of latest rows, which equals the batch result for any split of the input.
 """
@@ -22,6 +23,10 @@ from shelfscan.session import new_output_dir
 from shelfscan.sources.tables import TableStore, list_dirs, path_exists
 from shelfscan.streaming.sources import stream_table
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 BOOK_ORDER = ["extracted_at", "current_price_vnd", "seq"]
 
 
@@ -40,8 +45,17 @@ def run_latest_state(events: DataFrame, keys: Sequence[str], order: Sequence[str
         if after_batch is not None:
             after_batch(batch.sparkSession.read.parquet(path), batch_id)
 
-    query = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(sink).trigger(availableNow=True).start())
+    conf = events.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    try:
+        # A query takes over the session's settings when it starts.
+        for key, value in STATE_STORE.items():
+            conf.set(key, value)
+        query = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                 .foreachBatch(sink).trigger(availableNow=True).start())
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
     query.awaitTermination()
 
 
