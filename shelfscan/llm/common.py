@@ -14,18 +14,37 @@ from pyspark.sql import functions as F
 from shelfscan.session import work_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a table in the shared work folder and read it back.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back; its folder is added to ``made``.
 
     This cuts the lineage with files that every executor can reach, so a lost executor
-    costs only its own tasks, and later steps see exactly these rows.
+    costs only its own tasks, and later steps see exactly these rows. The shuffles behind the table
+    are no longer needed then, and Spark removes them.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop(spark: SparkSession, made: list[str]) -> None:
+    """Remove tables that :func:`stored` wrote in this run, once what was made of them is stored."""
+    jvm = spark.sparkContext._jvm
+    while made:
+        path = jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The stored table ``name`` under the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import stored
+from shelfscan.llm.common import drop, stored
 
 
 def _towards_minimum(links: DataFrame, smaller_side: bool) -> DataFrame:
@@ -35,11 +35,13 @@ def components(links: DataFrame) -> DataFrame:
     need about log(n) rounds, also for long chains; each round is a stored table.
     """
     current = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                     .where("b < a").distinct(), "links")
+                     .where("b < a").distinct(), "links", made := [])
     before = None
     while True:
         state = current.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state
-        current = stored(_towards_minimum(_towards_minimum(current, False), True), "links")
+        last, made = made, []
+        current = stored(_towards_minimum(_towards_minimum(current, False), True), "links", made)
+        drop(links.sparkSession, last)

@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import read, slices, stored, text_bytes
+from shelfscan.llm.common import drop, read, slices, stored, text_bytes
 from shelfscan.llm.components import components
 from shelfscan.llm.words import mix, shingle_hashes, word_hashes
 
-#: Blocks joined per size band. A pair just at the threshold differs in a given block with
-#: a chance of 1 - 1/e at most, so it shares none of 32 once in two million times.
-BLOCKS = 32
+#: Blocks joined per size band. A pair just at the threshold differs in a given block with a chance of 1 - 1/e
+#: at most, so it shares fewer than two of 40 about once in four million times.
+BLOCKS = 40
 SKETCH_WORDS = 8
 #: Documents sharing a block, or a part of a crowd, that are all compared with each other.
 SMALL_BLOCK = 16
@@ -126,15 +126,17 @@ def _all_pairs(members: DataFrame, group: str, *more: str) -> DataFrame:
     return side("a").join(side("b"), group).where("a < b")
 
 
-def shared_blocks(leaders: DataFrame) -> tuple[DataFrame, DataFrame]:
+def shared_blocks(leaders: DataFrame, made: list[str]) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) that share a small block, and crowds (crowd, node) of those that share a larger one.
 
-    Large blocks with the same most widely shared document make one crowd, as copies of one text share many blocks.
+    Large blocks with the same most widely shared document make one crowd, as copies of one text share many blocks. Documents
+    that are in a single large block hold a common passage there: similar ones would share a second block, large or small.
     """
     blocks = leaders.select(F.explode("keys").alias("key"), "node")
     sizes = blocks.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = stored(blocks.join(sizes, "key"), "shared-blocks")
+    shared = stored(blocks.join(sizes, "key"), "shared-blocks", made)
     crowded = shared.where(F.col("members") > SMALL_BLOCK)
+    crowded = crowded.join(crowded.groupBy("node").count().where("count > 1").select("node"), "node")
     reach = shared.groupBy("node").agg(F.sum(F.log("members")).alias("reach"))
     widest = (crowded.select("key", "node").join(reach, "node")
               .groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("crowd")))
@@ -142,7 +144,7 @@ def shared_blocks(leaders: DataFrame) -> tuple[DataFrame, DataFrame]:
             crowded.join(widest, "key").select("crowd", "node").distinct())
 
 
-def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int, made: list[str]) -> DataFrame:
     """Pairs (a, b) among which are links that join all similar documents of each crowd.
 
     A crowd's usual shingles are those that most members hold. Each member differs from them by some
@@ -150,13 +152,15 @@ def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     differ by no common shingle, both are similar to the hub: their distance is the sum of their differences, and
     the hub's is no larger than either's. All others share a difference, so the crowd is split into
     those that share one. Few members share any one, at most half, so that after some rounds all parts are small and
-    are compared in full. Members already tied to each other by a hub need no comparison.
+    are compared in full. Members already tied to each other by a hub need no comparison. A round's wide tables are
+    dropped when its pairs and parts are stored.
     """
     sets = stored(sets.join(crowds.select("node").distinct(), "node").withColumn("row", F.xxhash64("node", "shingles"))
-                  .dropDuplicates(["row"]), "crowd-sets")
-    members = stored(crowds.join(sets.select("node", "row"), "node").select("crowd", "row", F.lit(False).alias("tied")), "crowds")
+                  .dropDuplicates(["row"]), "crowd-sets", made)
+    members = stored(crowds.join(sets.select("node", "row"), "node").select("crowd", "row", F.lit(False).alias("tied")), "crowds", made)
     found = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     while not members.isEmpty():
+        wide: list[str] = []
         held = members.join(sets, "row")
         totals = members.groupBy("crowd").agg(F.count("*").alias("total"))
         usual = (held.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("holders"))
@@ -164,13 +168,13 @@ def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         usual_or_none = F.coalesce("usual", F.expr("cast(array() as array<long>)"))
         apart = stored(held.join(usual, "crowd", "left").select(
             "crowd", "row", "node", "tied", F.size("shingles").alias("n"),
-            F.concat(F.array_except("shingles", usual_or_none), F.array_except(usual_or_none, "shingles")).alias("diff")), "crowd-differences")
+            F.concat(F.array_except("shingles", usual_or_none), F.array_except(usual_or_none, "shingles")).alias("diff")), "crowd-differences", wide)
         weight = F.size("diff") * (100 + percent) - F.col("n") * (100 - percent)
         hubs = apart.groupBy("crowd").agg(F.min(F.struct(weight.alias("weight"), "row", "node", "n", "diff")).alias("hub"))
         distance = F.size("diff") + F.size("hub.diff") - 2 * F.size(F.array_intersect("diff", "hub.diff"))
         linked = distance * (100 + percent) <= (F.col("n") + F.col("hub.n")) * (100 - percent)
-        near = stored(apart.join(hubs, "crowd").select("crowd", "row", "node", "tied", "n", "diff", F.col("hub.node").alias("hub"), linked.alias("linked")), "crowd-hubs")
-        found = found.unionByName(near.where("linked").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
+        near = stored(apart.join(hubs, "crowd").select("crowd", "row", "node", "tied", "n", "diff", F.col("hub.node").alias("hub"), linked.alias("linked")), "crowd-hubs", wide)
+        to_hub = near.where("linked").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         # Members tied by an earlier hub and by this one are all tied if one of them is both.
         ties = near.groupBy("crowd").agg(F.max(F.expr("tied and linked")).alias("joined"), F.min("linked").alias("whole")).where("not whole")
         differing = near.join(ties, "crowd").select("crowd", "row", "node", "n", F.expr("linked or (joined and tied)").alias("tied"), F.explode("diff").alias("shingle"))
@@ -180,32 +184,39 @@ def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("crowd", "row").orderBy("holders", "shingle"))
         rare = stored(differing.join(holders, ["crowd", "shingle"]).withColumn("place", place)
                       .where((F.col("place") - 1) * percent <= F.col("n") * (100 - percent)).where("holders > 1")
-                      .select("crowd", "shingle", "row", "node", "tied"), "crowd-parts")
+                      .select("crowd", "shingle", "row", "node", "tied"), "crowd-parts", wide)
         # Neighbouring shingles often have the same holders, which then make one part.
         parts = (rare.groupBy("crowd", "shingle").agg(F.count("*").alias("total"), F.expr("bit_xor(xxhash64(row))").alias("names"), F.min("tied").alias("whole"))
                  .where("total > 1 and not whole"))
-        split = stored(rare.join(parts, ["crowd", "shingle"]).select(F.xxhash64("crowd", "total", "names").alias("crowd"), "total", "row", "node", "tied").distinct(), "crowd-split")
-        found = found.unionByName(_all_pairs(split.where(F.col("total") <= SMALL_BLOCK), "crowd", "tied").where("not (tied_a and tied_b)").select("a", "b"))
+        split = stored(rare.join(parts, ["crowd", "shingle"]).select(F.xxhash64("crowd", "total", "names").alias("crowd"), "total", "row", "node", "tied").distinct(), "crowd-split", made)
+        in_parts = _all_pairs(split.where(F.col("total") <= SMALL_BLOCK), "crowd", "tied").where("not (tied_a and tied_b)").select("a", "b")
+        found = found.unionByName(stored(to_hub.unionByName(in_parts).distinct(), "crowd-pairs", made))
+        drop(sets.sparkSession, wide)
         members = split.where(F.col("total") > SMALL_BLOCK).select("crowd", "row", "tied")
     return found
 
 
 def similar_pairs(docs: DataFrame, leaders: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links (a, b) that join all similar documents of ``leaders``, which has node, n_shingles, keys and sketch."""
-    pairs, crowds = shared_blocks(leaders)
-    pairs, crowds = stored(_near(pairs, leaders, percent), "candidate-pairs"), stored(crowds, "crowded")
+    made: list[str] = []
+    pairs, crowds = shared_blocks(leaders, blocks := [])
+    pairs, crowds = stored(_near(pairs, leaders, percent), "candidate-pairs", made), stored(crowds, "crowded", made)
+    drop(docs.sparkSession, blocks)
     # The texts stay where they are read: each task makes the sets of those that the filter holds.
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowds.select(F.col("node").alias("id")))
     wanted = docs.sparkSession.sparkContext.broadcast(_filter_bits(ids))
     texts = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
     sets = texts.mapInArrow(_shingle_sets(width, wanted), "node long, shingles array<long>")
-    sets = stored(sets, "shingle-sets")
-    pairs = pairs.unionByName(_near(crowd_pairs(crowds, sets, percent), leaders, percent)).distinct()
+    sets = stored(sets, "shingle-sets", made)
+    pairs = stored(pairs.unionByName(_near(crowd_pairs(crowds, sets, percent, crowd := []), leaders, percent)).distinct(), "pairs", made)
+    drop(docs.sparkSession, crowd)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .select("a", "b", (F.size("set_a") + F.size("set_b")).alias("sizes"),
                     F.size(F.array_intersect("set_a", "set_b")).alias("common")))
-    return both.where((F.col("common") * 100) >= (F.col("sizes") - F.col("common")) * percent).select("a", "b").distinct()
+    links = stored(both.where((F.col("common") * 100) >= (F.col("sizes") - F.col("common")) * percent).select("a", "b"), "similar")
+    drop(docs.sparkSession, made)
+    return links
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, blocks: int = BLOCKS) -> DataFrame:
@@ -219,18 +230,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, blocks:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     prints = stored(docs.mapInArrow(_prints(width, percent, blocks),
-                                    "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch array<long>"), "prints")
+                                    "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch array<long>"), "prints", made := [])
     filled = prints.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_a", "set_b"]
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("node"))
     leaders = filled.join(classes, same).where("doc_id = node").select("node", "n_shingles", "keys", "sketch")
-    leaders = stored(leaders, "leaders")
+    leaders = stored(leaders, "leaders", made)
     # A document whose rows differ belongs to several classes, which its id ties together.
     named = filled.join(classes, same).select("doc_id", "node")
     torn = named.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     repeated = named.join(torn, "doc_id").select(F.col("node").alias("a"), "b").where("b < a").distinct()
-    groups = components(similar_pairs(docs, leaders, width, percent).unionByName(repeated))
-    rows = prints.select("doc_id", *same).join(classes, same, "left")
+    # What is still needed of the prints is narrow: the class of each document.
+    rows = stored(prints.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n_shingles", "node"), "classes")
+    repeated = stored(repeated, "repeated")
+    links = similar_pairs(docs, leaders, width, percent)
+    drop(docs.sparkSession, made)
+    groups = components(links.unionByName(repeated))
     return (rows.join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id")))
 
