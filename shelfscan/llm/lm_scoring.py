@@ -2,8 +2,10 @@
 
 The counts of word pairs are rounded to powers of two and kept as repeated entries of a Bloom
 filter: a pair of level q is entered with 1 to q, and probing for one level after the other
-until one is missing gives q back. The filter and the exact counts of single words are
-made in parts by Spark, broadcast in segments of bounded size, and smoothed together.
+until one is missing gives q back. The probability of a word after another is the rounded count of the pair
+over the sum of the rounded counts of all pairs with the same first word, so that it adds up to 1 over all words
+but for rare false hits of the filter, mixed with the exact frequency of the word alone. Spark makes the model in parts, by first word, and it is
+broadcast in segments of bounded size.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ END = np.uint64(0x5EED)
 PART_ROWS, SEGMENT_BYTES = 4000, 128 << 20
 #: Texts, in bytes, that a worker counts before it sends the counts on.
 GATHER_BYTES = 24 << 20
-ENTRY_BITS, PROBES, LEVELS = 8, 4, 40
+ENTRY_BITS, PROBES, LEVELS = 12, 7, 40
 #: Weight of the single-word probability, in pairs seen.
 PRIOR = 8.0
 
@@ -39,13 +41,26 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(3) + words[1:])
 
 
+def _pair_keys(words: np.ndarray, part_bits: int) -> np.ndarray:
+    """Pairs of neighbours, hashed, in the part of their first word."""
+    shift = np.uint64(64 - part_bits)
+    return (words[:-1] >> shift << shift) | (_pairs(words) >> np.uint64(part_bits))
+
+
+def _rounded(levels: np.ndarray) -> np.ndarray:
+    """The counts that levels stand for."""
+    return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1.0), levels)
+
+
 def _gather(part_bits: int):
     shift = np.uint64(64 - part_bits)
 
     def packed(texts: list[np.ndarray]) -> pa.RecordBatch:
         words, counts = np.unique(np.concatenate(texts), return_counts=True)
-        # Within its part, a pair is known by 32 bits of its hash.
-        pairs, pair_counts = np.unique(np.concatenate([_pairs(t) for t in texts]) >> (shift - np.uint64(32)), return_counts=True)
+        # Within their part, a pair and its first word are known by 32 bits of their hashes.
+        pairs, first, pair_counts = np.unique(np.concatenate([_pair_keys(t, part_bits) for t in texts]) >> (shift - np.uint64(32)),
+                                              return_index=True, return_counts=True)
+        leads = (np.concatenate([t[:-1] for t in texts])[first] >> (shift - np.uint64(32))).astype(np.uint32)
         edges = np.arange((1 << part_bits) + 1, dtype=object)
         cuts = np.searchsorted(words, np.array([min(int(e) << int(shift), 2**64 - 1) for e in edges], np.uint64))
         pair_cuts = np.searchsorted(pairs, np.array([int(e) << 32 for e in edges], np.uint64))
@@ -53,10 +68,11 @@ def _gather(part_bits: int):
         rows = []
         for part, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], pair_cuts, pair_cuts[1:])):
             own, seen = pairs[c:d].astype(np.uint32), pair_counts[c:d]
-            rows.append((part, words[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes(), own[seen == 1].tobytes(),
-                         own[seen > 1].tobytes(), seen[seen > 1].astype(np.uint32).tobytes()))
+            order = np.argsort(seen > 1, kind="stable")  # those seen once come first and need no count
+            rows.append((part, words[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes(), own[order].tobytes(),
+                         leads[c:d][order].tobytes(), seen[seen > 1].astype(np.uint32).tobytes()))
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int32() if k == 0 else pa.binary()) for k, x in enumerate(zip(*rows))],
-                                          names=["part", "words", "counts", "once", "pairs", "pair_counts"])
+                                          names=["part", "words", "counts", "pairs", "leads", "pair_counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, held = [], 0
@@ -87,27 +103,40 @@ def _probe(pairs: np.ndarray, level: int, size: np.ndarray | int) -> Iterator[np
         yield (code + np.uint64(k) * step) % np.asarray(size, np.uint64)
 
 
+def _codes(words: np.ndarray, part_bits: int) -> np.ndarray:
+    """The 32 bits by which a word is known within its part."""
+    return (words >> np.uint64(32 - part_bits)).astype(np.uint32)
+
+
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
     words, counts = _summed(joined("words", np.uint64), joined("counts", np.uint32).astype(np.int64))
-    once = joined("once", np.uint32)
-    pairs, seen = _summed(np.concatenate([once, joined("pairs", np.uint32)]),
-                          np.concatenate([np.ones(len(once), np.int64), joined("pair_counts", np.uint32).astype(np.int64)]))
+    seen = []
+    for pairs, more in zip(rows["pairs"], rows["pair_counts"]):
+        more = np.frombuffer(more, np.uint32)
+        seen += [np.ones(len(pairs) // 4 - len(more), np.int64), more.astype(np.int64)]
+    codes, leads = joined("pairs", np.uint32), joined("leads", np.uint32)
+    pairs, seen = _summed(codes, np.concatenate(seen))
     levels = np.frexp(seen.astype(float))[1]
+    leads = leads[np.unique(codes, return_index=True)[1]]
+    # The parts of words are their top bits, so the next 32 bits keep the order of the words.
+    code = _codes(words, int(rows["bits"].iloc[0]))
+    follows = np.bincount(np.searchsorted(code, leads), _rounded(levels), len(words)) if len(words) else np.zeros(0)
     size = max(64, -(-int(levels.sum()) * ENTRY_BITS // 8) * 8)
     bits = np.zeros(size, np.uint8)
     for level in range(1, int(levels.max(initial=0)) + 1):
         for place in _probe(pairs[levels >= level], level, size):
             bits[place.astype(np.int64)] = 1
-    return pd.DataFrame({"part": rows["part"].iloc[:1], "words": [words.tobytes()], "counts": [counts.tobytes()],
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "words": [words.tobytes()], "counts": [counts.tobytes()], "follows": [follows.astype(np.float32).tobytes()],
                          "filter": [np.packbits(bits).tobytes()], "tokens": [int(counts.sum())], "distinct": [len(words)]})
 
 
 def learn_model(docs: DataFrame) -> DataFrame:
     """The model of the texts of ``docs``, one row per part: word hashes, their counts and a filter of pairs."""
     part_bits = max(4, (docs.count() // PART_ROWS).bit_length())
-    found = docs.select("text").mapInArrow(_gather(part_bits), "part int, words binary, counts binary, once binary, pairs binary, pair_counts binary")
-    parts = found.groupBy("part").applyInPandas(_merge, "part int, words binary, counts binary, filter binary, tokens long, distinct long")
+    found = docs.select("text").mapInArrow(_gather(part_bits), "part int, words binary, counts binary, pairs binary, leads binary, pair_counts binary")
+    parts = found.withColumn("bits", F.lit(part_bits)).groupBy("part").applyInPandas(
+        _merge, "part int, words binary, counts binary, follows binary, filter binary, tokens long, distinct long")
     return stored(parts, "language-model")
 
 
@@ -119,17 +148,20 @@ class Segment:
         self.words = np.concatenate([np.frombuffer(r.words, np.uint64) for r in rows])
         counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows])
         self.counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+        self.follows = np.concatenate([np.frombuffer(r.follows, np.float32) for r in rows])
+        self.part_bits = part_bits
         self.bits = np.concatenate([np.frombuffer(r.filter, np.uint8) for r in rows])
         self.sizes = np.array([8 * len(r.filter) for r in rows], np.uint64)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def word_counts(self, words: np.ndarray) -> np.ndarray:
-        """Exact counts of words; 0 for those unseen or of other segments."""
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact counts of words, and sums of the rounded counts of their pairs; 0 for those unseen or of other segments."""
         if not len(self.words):
-            return np.zeros(len(words), np.int64)
+            return np.zeros(len(words), np.int64), np.zeros(len(words))
         distinct, place = np.unique(words, return_inverse=True)
         row = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
-        return np.where(self.words[row] == distinct, self.counts[row], 0)[place].astype(np.int64)
+        known = self.words[row] == distinct
+        return np.where(known, self.counts[row], 0)[place].astype(np.int64), np.where(known, self.follows[row], 0)[place].astype(float)
 
     def pair_counts(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which pairs belong to this segment, and the counts that their levels stand for."""
@@ -149,7 +181,7 @@ class Segment:
             if not len(live):
                 break
             levels[live] = level
-        return own, np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
+        return own, _rounded(levels)
 
 
 def _score(model, total: int, distinct: int, steps: tuple[str, ...], last: bool):
@@ -162,14 +194,16 @@ def _score(model, total: int, distinct: int, steps: tuple[str, ...], last: bool)
             counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int64)
             counts = counts if len(counts) else np.zeros(len(words), np.int64)
             scores = batch.column("score").to_numpy()
+            found, follows = segment.look_up(words)
             if "words" in steps:
-                counts = counts + segment.word_counts(words)
+                counts = counts + found
             single = (counts + 0.1) / (total + 0.1 * (distinct + 1))
             if "pairs" in steps:
                 chance, own = np.zeros(len(words)), np.zeros(len(words), bool)
-                own[1:], seen = segment.pair_counts(_pairs(words))
-                before = counts[:-1]
-                chance[1:] = (np.minimum(seen, np.minimum(before, counts[1:])) + PRIOR * single[1:]) / (before + PRIOR)
+                own[1:], seen = segment.pair_counts(_pair_keys(words, segment.part_bits))
+                before = follows[:-1]
+                seen = np.where(counts[1:] > 0, np.minimum(seen, before), 0)
+                chance[1:] = (seen + PRIOR * single[1:]) / (before + PRIOR)
                 # A text's first word follows nothing; it counts in the first segment.
                 chance[starts], own[starts] = single[starts], segment.first == 0
                 scores = scores + np.add.reduceat(np.where(own, np.log10(np.where(own, chance, 1.0)), 0.0), starts)
@@ -190,10 +224,10 @@ def score_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
     is broadcast in segments of SEGMENT_BYTES; beyond one, ``docs`` is passed over twice for each.
     """
     spark = docs.sparkSession
-    size = F.length("words") + F.length("counts") + F.length("filter")
+    size = F.length("words") + F.length("counts") + F.length("follows") + F.length("filter")
     parts = sorted(model.select("part", size.alias("size"), "tokens", "distinct").collect())
     if not parts:  # nothing was learned: every word is unseen
-        model = spark.createDataFrame([(0, b"", b"", b"\0", 0, 0)], model.schema)
+        model = spark.createDataFrame([(0, b"", b"", b"", b"\0", 0, 0)], model.schema)
         parts = model.select("part", size.alias("size"), "tokens", "distinct").collect()
     total, distinct = sum(r.tokens for r in parts), sum(r.distinct for r in parts)
     part_bits = max(4, (max((r.part for r in parts), default=0)).bit_length())
@@ -210,7 +244,7 @@ def score_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
     schema = "doc_id long, score double, n_tokens long, n_known long, base_score double"
     for step, segment in passes:
         last = (step, segment) == passes[-1]
-        rows = model.where(F.col("part").between(segment[0], segment[-1])).select("part", "words", "counts", "filter")
+        rows = model.where(F.col("part").between(segment[0], segment[-1])).select("part", "words", "counts", "follows", "filter")
         # One partition at a time, as the JVM need not hold the whole segment for this.
         block = spark.sparkContext.broadcast(Segment(sorted(rows.toLocalIterator(), key=lambda r: r.part), part_bits))
         result = result.mapInArrow(_score(block, total, distinct, step, last), schema + ("" if last else ", text string, counts binary"))

@@ -3,14 +3,13 @@
 A source that should supply x times its words keeps every document floor(x) times and one copy
 more with the probability of the remainder. Those probabilities move through the null
 space of two constraints, the source's total of words and its number of documents,
-until almost all are 0 or 1. Only a few undecided documents of each block are left; they
-meet in further blocks, and the last of a source are settled at once.
+until almost all are 0 or 1. A few documents of every size are held back; they meet in further
+blocks, and the last of a source land together, the largest first, so that each corrects those before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,8 @@ from shelfscan.llm.common import read, stored
 
 #: Documents that one task balances at a time.
 BLOCK_ROWS = 5000
+#: Documents of each power of two in size that a block holds back for the landing.
+HELD_BACK = 8
 _EDGE = 1e-9
 
 
@@ -35,12 +36,18 @@ def _direction(sizes: list[float]) -> tuple[float, ...]:
 def balance_block(chances: np.ndarray, sizes: np.ndarray, seed: int, last: bool) -> np.ndarray:
     """Move ``chances`` to 0 or 1 with their sum and their size-weighted sum kept.
 
-    At most two stay between 0 and 1; with ``last`` these are settled so that the total of
-    sizes changes least.
+    At most two stay between 0 and 1 besides HELD_BACK of each magnitude of size; with ``last`` these are settled so that the
+    total of sizes changes by no more than the smallest can make good.
     """
     chances, rng, live = chances.copy(), np.random.default_rng(seed), []
+    magnitude = np.frexp(sizes)[1]
+    order = np.argsort(magnitude, kind="stable")
+    place = np.arange(len(sizes)) - np.searchsorted(magnitude[order], magnitude[order])
+    held = set(order[place < HELD_BACK].tolist())
     want = float(chances @ sizes)
     for row in range(len(chances)):
+        if row in held:
+            continue
         live.append(row)
         while len(live) == 3 or len(live) == 2 and sizes[live[0]] == sizes[live[1]]:
             move = _direction([float(sizes[i]) for i in live])
@@ -52,15 +59,17 @@ def balance_block(chances: np.ndarray, sizes: np.ndarray, seed: int, last: bool)
                 p += step * v
                 chances[i] = 0.0 if p < _EDGE else 1.0 if p > 1 - _EDGE else p
             live = [i for i in live if 0 < chances[i] < 1]
-    if last and live:
-        rest = want - float(chances @ sizes) + sum(float(chances[i] * sizes[i]) for i in live)
-        chances[live] = min(product((0.0, 1.0), repeat=len(live)), key=lambda take: abs(rest - sum(t * sizes[i] for t, i in zip(take, live))))
+    if last:
+        for row in sorted(held.union(live), key=lambda i: -sizes[i]):
+            # Smaller documents still count with their chances, so what is missing is this one's to settle.
+            chances[row] = 0.0
+            chances[row] = float(want - float(chances @ sizes) > sizes[row] / 2)
     return chances
 
 
 def _balance(last: bool):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        # Large documents are decided first, so that those left to settle are small.
+        # Large documents are decided first, so that those left undecided are small.
         rows = rows.sort_values(["size", "order"], ascending=[False, True], kind="stable").reset_index(drop=True)
         seed = int(rows["order"].iloc[0]) & 0x7FFFFFFF
         rows["chance"] = balance_block(rows["chance"].to_numpy(), rows["size"].to_numpy(float), seed, last)
@@ -116,7 +125,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
             break
         decided = decided.unionByName(moved.where("chance in (0, 1)"))
         left = moved.where("chance not in (0, 1)")
-        most_rows = 2 * blocks
+        most_rows = (2 + 32 * HELD_BACK) * blocks
         left = left.withColumn("rows", F.least(F.col("rows"), F.lit(most_rows)))
     return decided.select(*carry, "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
 

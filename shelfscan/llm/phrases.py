@@ -83,6 +83,12 @@ def _word_relation(frequent):
     return run
 
 
+def _runs(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _merged(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where phrases of a relation have a neighbour one place on, and the ids of both."""
     ids = batch.column("phrases").flatten().to_numpy().view(np.uint64)
@@ -102,7 +108,7 @@ def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (ids, heads[first], tails[first], counts)], names=["id", "head", "tail", "count"])
 
     held, size = [], 0
-    for batch in batches:
+    for batch in _runs(batches):
         _, heads, tails = _merged(batch)
         held.append((heads, tails))
         size += len(heads)
@@ -115,7 +121,7 @@ def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _longer_relation(frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _runs(batches):
             lengths = batch.column("phrases").value_lengths().to_numpy()
             at, heads, tails = _merged(batch)
             ids = _longer(heads, tails)

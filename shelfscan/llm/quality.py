@@ -1,8 +1,8 @@
 """Quality filter by importance resampling.
 
-Two generative models of hashed words and word pairs, one of trusted text and one of other labelled
-text, give each document the log ratio of its probabilities. Gumbel noise turns the ratios into a
-weighted sample without replacement: the documents with the highest noisy ratios stay.
+Two generative models of hashed words and word pairs, one of trusted text and one of all raw text, give each
+document the log ratio of its probabilities. Gumbel noise turns the ratios into a weighted sample without
+replacement: the documents with the highest noisy ratios stay, and those near the cut do so by chance.
 """
 
 from __future__ import annotations
@@ -23,14 +23,17 @@ from shelfscan.llm.words import WORD, mix, word_hashes
 #: rare feature that shares a bucket with a telling one isn't taken for it.
 TABLES, BUCKET_BITS = 3, 20
 _PARTS = 64
-#: Bound on the labelled rows that teach the model of trusted text.
+#: About how many labelled rows teach the model of trusted text at most.
 LABELLED_ROWS = 200_000
 #: Log ratios nearer 0 than this are mostly chance, of which a long text would sum up a lot.
 NOISE = 2.0
-#: Log ratio of a document below which its features are evidence against it: more than one weak feature.
+#: Log ratio from which a document counts whole in the size of the sample: one weak feature is no evidence.
 AGAINST = -2.5
-#: Exponent of the importance weights: how sharply the sample prefers high ratios.
-SHARPNESS = 25.0
+#: How often a document labelled as bad counts in the raw model, besides its own place there. Labels cover
+#: few documents, and without this their words would drown in the rest.
+BAD_WEIGHT = 60
+#: Exponent of the importance weights: a telling feature more or less changes a document's chance this much more.
+SHARPNESS = 3.0
 
 #: Letters and digits make words, runs of other signs make words of their own.
 CLASSES = WORD * 2
@@ -56,10 +59,13 @@ def features(text: bytes) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, TABLES << BUCKET_BITS), np.int32)
+    counts = np.zeros((3, TABLES << BUCKET_BITS), np.int32)  # trusted, bad and all documents
     for batch in slices(batches, "text"):
         for text, trusted in zip(text_bytes(batch.column("text")), batch.column("trusted").to_pylist()):
-            counts[0 if trusted else 1][features(text)] += 1
+            found = features(text)
+            counts[2][found] += 1
+            if trusted is not None:
+                counts[0 if trusted else 1][found] += 1
     cut = counts.shape[1] // _PARTS
     yield pa.RecordBatch.from_arrays(
         [pa.array(range(_PARTS), pa.int32()), pa.array([zstandard.compress(counts[:, k * cut:(k + 1) * cut].tobytes(), 1) for k in range(_PARTS)], pa.binary())], names=["part", "counts"])
@@ -67,38 +73,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _add(rows: pd.DataFrame) -> pd.DataFrame:
     total = sum(np.frombuffer(zstandard.decompress(x), np.int32).astype(np.int64) for x in rows["counts"])
-    sums = total.reshape(2, -1).sum(axis=1).tolist()
+    sums = total.reshape(3, -1).sum(axis=1).tolist()
     return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()], "sums": [sums]})
 
 
-def _ratios(good_sum: int, bad_sum: int):
+def _ratios(good_sum: int, bad_sum: int, all_sum: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = good_sum / max(good_sum + bad_sum, 1)
+        share = good_sum / max(all_sum + BAD_WEIGHT * bad_sum, 1)
         for batch in batches:
             found = []
             for counts in batch.column("counts").to_pylist():
-                good, bad = np.frombuffer(counts, np.int64).reshape(2, -1).astype(float)
-                held = good + bad
-                ratio = np.log((good + 1) / (held * share + 1)) - np.log((bad + 1) / (held * (1 - share) + 1))
-                found.append(np.where(np.abs(ratio) < NOISE, 0, ratio).astype(np.float32).tobytes())
+                good, bad, held = np.frombuffer(counts, np.int64).reshape(3, -1).astype(float)
+                ratio = np.log((good + 1) / ((held + BAD_WEIGHT * bad) * share + 1))
+                # Clean text that the labels miss, such as copies of one document, lacks trusted holders only by chance.
+                found.append(np.where((np.abs(ratio) < NOISE) | (bad == 0), 0, ratio).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(found, pa.binary())], names=["part", "ratios"])
     return run
 
 
 def learn_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Log ratio of trusted to other labelled text for each bucket.
+    """Log ratio of trusted to raw text for each bucket.
 
-    ``labels`` has doc_id, quality and toxic, and is cut to LABELLED_ROWS by a hash of doc_id; documents of quality 1 that
-    aren't toxic are trusted. Both counts are smoothed by one document, so that a feature of a few
-    labelled documents is weak evidence and one of many is strong. Without labels of both kinds all ratios are 0.
+    All of ``docs`` is raw text. ``labels`` has doc_id, quality and toxic; a range of a hash of doc_id cuts it to about LABELLED_ROWS.
+    Documents of quality 1 that aren't toxic are trusted, and the others count BAD_WEIGHT times more in the raw model. Both
+    sides are smoothed by one document, so that a feature of few documents is weak evidence. Features that no bad document
+    holds have ratio 0, and so have all without labels of both kinds.
     """
-    known = (labels.where("doc_id is not null").groupBy("doc_id")
-             .agg(F.coalesce(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)), F.lit(False)).alias("trusted"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
-    marked = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    labels = labels.where("doc_id is not null")
+    kept = min(1.0, LABELLED_ROWS / max(labels.count(), 1))
+    known = (labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(kept * (1 << 30))).groupBy("doc_id")
+             .agg(F.coalesce(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)), F.lit(False)).alias("trusted")))
+    marked = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
     parts = stored(marked.select("text", "trusted").mapInArrow(_count, "part int, counts binary")
                    .groupBy("part").applyInPandas(_add, "part int, counts binary, sums array<long>"), "feature-counts")
-    sums = parts.agg(*[F.coalesce(F.sum(F.col("sums")[k]), F.lit(0)) for k in range(2)]).first()
+    sums = parts.agg(*[F.coalesce(F.sum(F.col("sums")[k]), F.lit(0)) for k in range(3)]).first()
     rows = parts.select("part", "counts").mapInArrow(_ratios(*sums), "part int, ratios binary").collect()
     if not rows:
         return np.zeros(TABLES << BUCKET_BITS, np.float32)
@@ -129,6 +137,12 @@ def _noisy(log_ratio: Column) -> Column:
     return log_ratio * SHARPNESS - F.log(-F.log(draw))
 
 
+def sample_size(scored: DataFrame) -> int:
+    """The sum of the importance weights, each at most 1: documents with evidence against them count for a part."""
+    weights = F.sum(F.exp(F.least((F.col("log_ratio") - AGAINST) * SHARPNESS, F.lit(0.0))))
+    return round(scored.agg(F.coalesce(weights, F.lit(0.0))).first()[0])
+
+
 def resample(scored: DataFrame, take: int) -> DataFrame:
     """The ``take`` rows of ``scored`` with the highest noisy log ratio (more if the last tie).
 
@@ -160,12 +174,12 @@ def resample(scored: DataFrame, take: int) -> DataFrame:
 def select_quality(docs: DataFrame, labels: DataFrame, name: str = "scored") -> DataFrame:
     """The documents that importance resampling keeps, with their columns and log_ratio.
 
-    ``labels`` teaches as in :func:`learn_ratios`. The sample is as large as the number of documents whose features give no evidence against them. Null, empty and unseen
+    ``labels`` teaches as in :func:`learn_ratios`. The sample is as large as :func:`sample_size` says. Null, empty and unseen
     texts have ratio 0 and stay. A document is judged by its text; its label only teaches.
     """
     ratios = learn_ratios(docs, labels)
     scored = stored(score_quality(docs, ratios), name)
-    return resample(scored, scored.where(F.col("log_ratio") > AGAINST).count())
+    return resample(scored, sample_size(scored))
 
 
 def select_quality_job(spark: SparkSession, root: str) -> DataFrame:
@@ -173,4 +187,4 @@ def select_quality_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     ratios = learn_ratios(docs, read(spark, root, "labels"))
     scored = stored(score_quality(docs.select("doc_id", "text"), ratios).drop("text"), "scored")
-    return resample(scored, scored.where(F.col("log_ratio") > AGAINST).count())
+    return resample(scored, sample_size(scored))

@@ -23,7 +23,7 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     """
     scores = []
     for shard, weight in enumerate(weights):
-        draw = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        draw = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
         scores.append(F.struct((F.lit(-float(weight)) / F.log(draw)).alias("score"), F.lit(shard).alias("shard")))
     return F.greatest(*scores)["shard"] if len(scores) > 1 else F.lit(0)
 

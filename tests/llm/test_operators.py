@@ -163,10 +163,20 @@ def test_balanced_block_keeps_totals():
     rng = np.random.default_rng(1)
     sizes = rng.integers(1, 50, 3000).astype(float)
     done = mixing.balance_block(np.full(3000, 0.3), sizes, 1, False)
-    assert ((done > 0) & (done < 1)).sum() <= 2
+    assert ((done > 0) & (done < 1)).sum() <= 2 + 6 * mixing.HELD_BACK  # six magnitudes
     assert done.sum() == pytest.approx(900) and done @ sizes == pytest.approx(0.3 * sizes.sum())
 
 
+def test_mix_lands_near_every_target(spark, data_root):
+    """Long documents are left undecided as often as short ones, which then make up for them."""
+    rng = random.Random(3)
+    rows = [(k, "word " * int(2 ** rng.uniform(1, 12)), f"s{k % 5}") for k in range(1500)]
+    for docs, near in ((table(spark, rows), 0.001), (spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), 0.01)):
+        mixed = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id")
+        for r in mixed.groupBy("source").agg(F.sum(F.expr("size * copies")).alias("taken"), F.first("target").alias("target")).collect():
+            assert r.taken == pytest.approx(r.target, rel=near)
+
+
 def test_shards(spark, odd_rows):
     rows = odd_rows + [(k, "x") for k in range(100, 4100)] + [(None, None)]
     got = sharding.place_records(table(spark, rows)).collect()
@@ -250,6 +260,36 @@ def test_resample_takes_the_asked_number(spark):
     assert [quality.resample(scored, k).count() for k in (0, 1, 1234, 5000)] == [0, 1, 1234, 5000]
 
 
+def test_resample_follows_the_weights(spark):
+    """The shares kept at each log ratio are those of the same sampling done in plain numpy."""
+    levels, count = np.array([-6.0, -3.5, -3.0, -2.5, -2.0, 1.0]), 4000
+    scored = spark.range(len(levels) * count).select(F.col("id").alias("doc_id"), F.array(*map(F.lit, levels.tolist()))[(F.col("id") % len(levels)).cast("int")].alias("log_ratio"))
+    size = quality.sample_size(scored)
+    assert size == pytest.approx(count * np.exp(quality.SHARPNESS * np.minimum(levels - quality.AGAINST, 0)).sum(), abs=1)
+    got = {r.log_ratio: r["count"] / count for r in quality.resample(scored, size).groupBy("log_ratio").count().collect()}
+    keys = np.repeat(levels, count) * quality.SHARPNESS + np.random.default_rng(1).gumbel(size=len(levels) * count)
+    chosen = np.repeat(levels, count)[np.argsort(-keys)[:size]]
+    for level in levels.tolist():
+        assert got.get(level, 0) == pytest.approx((chosen == level).mean() * size / count, abs=0.04)
+    assert 0.05 < got[-3.0] < got[-2.5] < 0.95
+
+
+def test_feature_ratios_follow_document_counts(spark):
+    """Ratios are those of trusted to raw documents, counted in plain Python."""
+    rows = [(k, " ".join(w for w, step in (("common", 1), ("vile", 5), ("rare", 40), ("clean", 3)) if k % step == 0 and not (w == "clean" and k % 5 == 0))) for k in range(1, 601)]
+    labels = spark.createDataFrame([(k, 1, int(k % 5 == 0)) for k in range(1, 401)], "doc_id long, quality int, toxic int")
+    ratios = quality.learn_ratios(table(spark, rows), labels)
+    held = [{tuple(column) for column in quality.features(text.encode()).T.tolist()} for _, text in rows]
+    good, bad = ([k for k in range(400) if ((k + 1) % 5 == 0) == is_bad] for is_bad in (False, True))
+    weigh = lambda counted: sum(len(held[k]) for k in counted)
+    share = weigh(good) / (weigh(range(600)) + quality.BAD_WEIGHT * weigh(bad))
+    for word in ("common", "vile", "rare", "clean"):
+        feature = tuple(quality.features(word.encode())[:, 0].tolist())
+        trusted, against, raw = (sum(feature in held[k] for k in group) for group in (good, bad, range(600)))
+        want = np.log((trusted + 1) / ((raw + quality.BAD_WEIGHT * against) * share + 1)) if against else 0
+        assert ratios[list(feature)] == pytest.approx([want if abs(want) >= quality.NOISE else 0] * 3, abs=1e-5)
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     points = (rng.standard_normal((40, 16))[rng.integers(0, 40, 1500)] + 0.3 * rng.standard_normal((1500, 16))).astype(np.float32)
@@ -296,6 +336,23 @@ def test_scores(spark, odd_rows):
     assert (empty.train_tokens, empty.n_known) == (0, 0)
 
 
+def test_next_words_add_up_to_one(spark):
+    rng = random.Random(7)
+    words = prose(60, 200).split()
+    train = [(k, " ".join(w for _ in range(20) for w in (rng.choice(words[:4]), rng.choice(words)))) for k in range(200)]
+    model = lm_scoring.learn_model(table(spark, train))
+    known = sorted({w for _, text in train for w in text.split()})
+    contexts = known[:3] + words[:4]
+    texts = [*known, "unseen", *(f"{c} {w}" for c in contexts for w in [*known, "unseen"])]
+    score = {texts[r.doc_id]: r.score for r in lm_scoring.score_texts(table(spark, list(enumerate(texts))), model).collect()}
+    counts = collections.Counter(w for _, text in train for w in text.split())
+    total = sum(counts.values()) + len(train)
+    alone = lambda w: np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 2)))
+    for c in contexts:
+        after = sum(10 ** (score[f"{c} {w}"] - score[w] + alone(w) - alone(c)) for w in [*known, "unseen"])
+        assert after + 10 ** (score[c] - alone(c)) == pytest.approx(1, abs=0.02)
+
+
 def test_leaks(spark, odd_rows):
     items = {k: prose(900 + k, 12 + k) for k in range(40)} | {50: "too short", 51: "exactly five words in here"}
     rows, want = list(odd_rows), set()
