@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import read, slices, text_bytes, with_columns
+from shelfscan.llm.common import read, slices, text_bytes, unused, with_columns
 from shelfscan.llm.words import mix, shingle_hashes, word_hashes
 
 RADIUS = 3
@@ -101,18 +101,20 @@ class ItemIndex:
         return [{"item_id": item_id, "similarity": best[item_id]} for item_id in sorted(best)]
 
 
-def _search(items, width: int, similarity: float):
+def _search(items, width: int, similarity: float, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(items.value)
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())]))
         for batch in slices(batches, "text"):
             found = [index.matches(text, width, similarity) for text in text_bytes(batch.column("text"))]
-            yield with_columns(batch, found=pa.array(found, kind))
+            yield with_columns(batch, **{name: pa.array(found, kind)})
     return run
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity: float = 0.75) -> DataFrame:
-    """``docs`` with leaks, an array of (item_id, similarity) for the items that each text holds.
+    """``docs`` with a last column leaks, an array of (item_id, similarity) for the items that each text holds.
+
+    If ``docs`` has a column of that name, the new one gets an underscore.
 
     ``benchmark`` has item_id and text. A document holds an item if a passage of the item's length, one word more
     or less, reaches ``similarity``: shingles of ``width`` words in both over those in either, each weighted by how often it
@@ -121,13 +123,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     groups = max(1, -(-items.count() // ITEM_ROWS))
-    result = docs.withColumn("leaks", F.expr(f"cast(array() as {MATCHES})"))
+    leaks = unused("leaks", docs.columns)
+    new = unused("new", [*docs.columns, leaks])
+    result = docs.withColumn(leaks, F.expr(f"cast(array() as {MATCHES})"))
     for group in range(groups):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group).distinct().collect()
         block = docs.sparkSession.sparkContext.broadcast([(r.item_id, r.text.encode()) for r in rows])
-        wider = result.withColumn("found", F.expr(f"cast(null as {MATCHES})"))
-        result = (result.mapInArrow(_search(block, width, similarity), wider.schema)
-                  .withColumn("leaks", F.concat("leaks", "found")).drop("found"))
+        wider = result.withColumn(new, F.expr(f"cast(null as {MATCHES})"))
+        result = (result.mapInArrow(_search(block, width, similarity, new), wider.schema)
+                  .withColumn(leaks, F.concat(leaks, new)).drop(new))
     return result
 
 

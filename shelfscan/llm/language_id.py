@@ -21,6 +21,8 @@ UNKNOWN = "und"
 #: Bound on what is learned: documents read for each language, and bytes kept of them.
 SAMPLE_DOCUMENTS = 200
 DICTIONARY_BYTES = 160_000
+#: Places, spread evenly over a sampled text, from which its share of the bytes is taken.
+PLACES = 8
 LEVEL = 3
 #: Longer texts are compressed in parts, each with the dictionary, so that a text's own
 #: repeats don't outweigh it.
@@ -36,8 +38,8 @@ def letters(text: str) -> bytes:
 def learn_dictionaries(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Sample text of each language in ``docs`` (doc_id, text, lang), at most ``size`` bytes.
 
-    The sample of a language is the first ``documents`` rows by a hash of doc_id; only they reach the driver. Rows
-    without text or lang teach nothing.
+    The sample of a language is the first ``documents`` rows by a hash of doc_id. Each gives an equal share of the bytes, from
+    PLACES places spread over its whole text, and only that reaches the driver. Rows without text or lang teach nothing.
     """
     order = F.struct(F.xxhash64("doc_id"), "doc_id")
     first = Window.partitionBy("lang").orderBy(order)
@@ -46,10 +48,14 @@ def learn_dictionaries(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, size:
               .withColumn("place", F.row_number().over(first)).where(F.col("place") <= documents))
     texts = docs.where("lang is not null").join(F.broadcast(chosen), ["doc_id", "lang"])
     share = -(-size // documents)
-    rows = texts.select("lang", "place", F.substring("text", 1, 8 * share).alias("text")).collect()
+    # Marks and digits will go, so each place gives more than is kept.
+    length = -(-2 * share // PLACES)
+    places = [F.substring("text", (F.length("text") * k / PLACES).cast("int") + 1, F.least(F.lit(length), F.ceil(F.length("text") / PLACES)).cast("int")) for k in range(PLACES)]
+    rows = texts.select("lang", "place", F.array(*places).alias("texts")).collect()
     samples: dict[str, bytes] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r.place, r.text)):
-        samples[row.lang] = samples.get(row.lang, b"") + b" " + letters(row.text)
+    for row in sorted(rows, key=lambda r: (r.lang, r.place, r.texts)):
+        text = b" ".join(letters(part)[:share // PLACES] for part in row.texts)
+        samples[row.lang] = samples.get(row.lang, b"") + b" " + text
     return {lang: text[-size:] for lang, text in samples.items()}
 
 

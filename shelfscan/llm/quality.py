@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import read, slices, stored, text_bytes, with_columns
+from shelfscan.llm.common import read, slices, stored, text_bytes, unused, with_columns
 from shelfscan.llm.words import WORD, mix, word_hashes
 
 #: Each feature counts in one bucket of each table and has the ratio nearest 1 of them, so a
@@ -117,19 +117,23 @@ def _nearest_to_even(ratios: np.ndarray) -> np.ndarray:
     return np.where((ratios < 0).all(axis=0), ratios.max(axis=0), np.where((ratios > 0).all(axis=0), ratios.min(axis=0), 0))
 
 
-def _score(ratios):
+def _score(ratios, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ratios.value
         for batch in slices(batches, "text"):
             scores = [float(_nearest_to_even(table[features(text)]).sum()) for text in text_bytes(batch.column("text"))]
-            yield with_columns(batch, log_ratio=pa.array(scores, pa.float64()))
+            yield with_columns(batch, **{name: pa.array(scores, pa.float64())})
     return run
 
 
 def score_quality(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``docs`` with log_ratio, the log importance weight of each text (0 if null or empty)."""
+    """``docs`` with a last column log_ratio, the log importance weight of each text (0 if null or empty).
+
+    If ``docs`` has a column of that name, the new one gets an underscore.
+    """
+    name = unused("log_ratio", docs.columns)
     table = docs.sparkSession.sparkContext.broadcast(ratios)
-    return docs.mapInArrow(_score(table), docs.selectExpr("*", "0D as log_ratio").schema)
+    return docs.mapInArrow(_score(table, name), docs.withColumn(name, F.lit(0.0)).schema)
 
 
 def _noisy(log_ratio: Column) -> Column:
@@ -137,9 +141,14 @@ def _noisy(log_ratio: Column) -> Column:
     return log_ratio * SHARPNESS - F.log(-F.log(draw))
 
 
+def _weight(scored: DataFrame) -> str:
+    """The column that :func:`score_quality` added last."""
+    return [column for column in scored.columns if column.rstrip("_") == "log_ratio"][-1]
+
+
 def sample_size(scored: DataFrame) -> int:
     """The sum of the importance weights, each at most 1: documents with evidence against them count for a part."""
-    weights = F.sum(F.exp(F.least((F.col("log_ratio") - AGAINST) * SHARPNESS, F.lit(0.0))))
+    weights = F.sum(F.exp(F.least((F.col(_weight(scored)) - AGAINST) * SHARPNESS, F.lit(0.0))))
     return round(scored.agg(F.coalesce(weights, F.lit(0.0))).first()[0])
 
 
@@ -149,7 +158,7 @@ def resample(scored: DataFrame, take: int) -> DataFrame:
     The last key is found by counting rows in ever finer ranges of the key, so nothing is
     sorted and only 1,024 counts at a time reach the driver.
     """
-    keyed = scored.withColumn("_key", _noisy(F.col("log_ratio")))
+    keyed = scored.withColumn("_key", _noisy(F.col(_weight(scored))))
     low, high = keyed.agg(F.min("_key"), F.max("_key")).first()
     if take <= 0 or low is None:
         return scored.where(F.lit(False))

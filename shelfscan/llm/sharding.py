@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import read, stored
+from shelfscan.llm.common import read, stored, unused
 
 SHARDS = 16
 
@@ -29,8 +29,8 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 
 
 def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS, key: str = "doc_id") -> DataFrame:
-    """``docs`` with a shard column; no shuffle."""
-    return docs.withColumn("shard", shard_of(F.col(key), weights))
+    """``docs`` with a last column shard, or shard_ if there is one of that name; no shuffle."""
+    return docs.withColumn(unused("shard", docs.columns), shard_of(F.col(key), weights))
 
 
 def place_records(docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS) -> DataFrame:

@@ -232,6 +232,24 @@ def test_language(spark, data_root):
     assert {r.lang_pred for r in language_id.identify_language(rows, {}).collect()} == {"und"}
 
 
+def test_language_is_learned_from_all_parts_of_a_text(spark):
+    header = "the same header " * 2000
+    docs = table(spark, [(1, header + "zebra " * 6000 + "giraffe " * 3000, None, "en"), (2, "short", None, "en"), (3, None, None, "en"), (4, "x", None, None)])
+    sample = language_id.learn_dictionaries(docs)["en"]
+    assert b"header" in sample and b"zebra" in sample and b"giraffe" in sample and b"s" in sample
+    assert len(sample) <= language_id.DICTIONARY_BYTES
+
+
+def test_columns_that_clash_stay(spark):
+    docs = table(spark, [(k, prose(k, 40)) for k in range(30)]).selectExpr(
+        "*", "'a' as leaks", "'b' as found", "'c' as new", "'d' as log_ratio").drop("shard").withColumn("Shard", F.lit("e"))
+    benchmark = spark.createDataFrame([(1, prose(3, 40))], "item_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1)], "doc_id long, quality int, toxic int")
+    for result, new in ((decontamination.find_leaks(docs, benchmark), "leaks_"), (sharding.assign_shards(docs), "shard_"), (quality.select_quality(docs, labels), "log_ratio_")):
+        assert result.columns == [*docs.columns, new]
+        assert {tuple(r)[-5:] for r in result.select(*docs.columns).collect()} == {("a", "b", "c", "d", "e")}
+
+
 def test_quality(spark):
     rows = [(k, prose(k % 97, 60) + (" vile" if k % 10 == 0 else "")) for k in range(4000)] + [(5000, None), (5001, "")]
     docs = table(spark, rows)
@@ -350,7 +368,9 @@ def test_next_words_add_up_to_one(spark):
     alone = lambda w: np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 2)))
     for c in contexts:
         after = sum(10 ** (score[f"{c} {w}"] - score[w] + alone(w) - alone(c)) for w in [*known, "unseen"])
-        assert after + 10 ** (score[c] - alone(c)) == pytest.approx(1, abs=0.02)
+        # The filter may take an unseen pair for one that was seen once.
+        false_hit = 1 / (counts[c] + lm_scoring.PRIOR)
+        assert 0.98 <= after + 10 ** (score[c] - alone(c)) <= 1.02 + false_hit
 
 
 def test_leaks(spark, odd_rows):
