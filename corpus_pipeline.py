@@ -31,7 +31,8 @@ def near_duplicate_filter(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def benchmark_filter(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return find_leaks(docs, read(spark, root, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    found = find_leaks(docs, read(spark, root, "benchmark"))
+    return found.where(F.size(found.columns[-1]) == 0).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
