@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from shelfscan.session import work_root
 
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: How stored tables are written: shuffles go when they are done, and tasks hand over few texts at a time, as texts can be long.
+_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 def stored(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
@@ -26,12 +30,14 @@ def stored(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
+    before = {key: spark.conf.get(key) for key in _WRITING}
     try:
+        for key, value in _WRITING.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     if made is not None:
         made.append(path)
     return spark.read.schema(df.schema).parquet(path)

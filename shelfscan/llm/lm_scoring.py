@@ -24,10 +24,10 @@ from shelfscan.llm.words import mix, word_hashes
 
 END = np.uint64(0x5EED)
 #: Documents per part of the model, on average, and bytes of the model broadcast at a time.
-PART_ROWS, SEGMENT_BYTES = 4000, 128 << 20
+PART_ROWS, SEGMENT_BYTES = 4000, 192 << 20
 #: Texts, in bytes, that a worker counts before it sends the counts on.
 GATHER_BYTES = 24 << 20
-ENTRY_BITS, PROBES, LEVELS = 12, 7, 40
+ENTRY_BITS, PROBES, LEVELS = 10, 6, 40
 #: Weight of the single-word probability, in pairs seen.
 PRIOR = 8.0
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import hash_filter, in_filter, list_array, read, slices, stored, text_bytes
+from shelfscan.llm.common import drop, hash_filter, in_filter, list_array, read, slices, stored, text_bytes
 from shelfscan.llm.words import mix, pieces, word_runs
 
 UNKNOWN = "und"
@@ -131,10 +131,10 @@ def _longer_relation(frequent):
     return run
 
 
-def _relation(rows: DataFrame, grow, phrases: DataFrame) -> DataFrame:
+def _relation(rows: DataFrame, grow, phrases: DataFrame, made: list[str]) -> DataFrame:
     """The occurrences that ``grow`` finds in ``rows`` of the frequent ``phrases``."""
     frequent = rows.sparkSession.sparkContext.broadcast(hash_filter(phrases.select("id"), FILTER_BITS))
-    return stored(rows.mapInArrow(grow(frequent), _RELATION), "occurrences")
+    return stored(rows.mapInArrow(grow(frequent), _RELATION), "occurrences", made)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tuple[list[DataFrame], DataFrame]:
@@ -151,7 +151,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tupl
     alone = F.array("count")
     levels = [stored(words.where(F.col("count") >= least).select(
         "id", "lang", F.array("word").alias("words"), "count", alone.alias("starts"), alone.alias("ends")), "phrases")]
-    relation = _relation(docs, _word_relation, levels[0])
+    relation = _relation(docs, _word_relation, levels[0], made := [])
     for length in range(2, longest + 1):
         found = relation.mapInArrow(_count_longer, "id long, head long, tail long, count long").repartition("id")
         found = found.groupBy("id", "head", "tail").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
@@ -160,8 +160,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tupl
         levels.append(stored(stored(found, "phrase-counts").join(head, "head").join(tail, "tail").select(
             "id", "lang", F.array_append("words", F.col("last")).alias("words"), "count", "head", "tail",
             F.array_append("starts", F.col("count")).alias("starts"), F.array_append("ends", F.col("count")).alias("ends")), "phrases"))
+        last, made = made, []
         if length < longest:
-            relation = _relation(relation, _longer_relation, levels[-1])
+            relation = _relation(relation, _longer_relation, levels[-1], made)
+        drop(docs.sparkSession, last)
     return levels, totals
 
 

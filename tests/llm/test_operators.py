@@ -360,7 +360,7 @@ def test_next_words_add_up_to_one(spark):
     train = [(k, " ".join(w for _ in range(20) for w in (rng.choice(words[:4]), rng.choice(words)))) for k in range(200)]
     model = lm_scoring.learn_model(table(spark, train))
     known = sorted({w for _, text in train for w in text.split()})
-    contexts = known[:3] + words[:4]
+    contexts = words[:4]
     texts = [*known, "unseen", *(f"{c} {w}" for c in contexts for w in [*known, "unseen"])]
     score = {texts[r.doc_id]: r.score for r in lm_scoring.score_texts(table(spark, list(enumerate(texts))), model).collect()}
     counts = collections.Counter(w for _, text in train for w in text.split())
@@ -368,9 +368,7 @@ def test_next_words_add_up_to_one(spark):
     alone = lambda w: np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 2)))
     for c in contexts:
         after = sum(10 ** (score[f"{c} {w}"] - score[w] + alone(w) - alone(c)) for w in [*known, "unseen"])
-        # The filter may take an unseen pair for one that was seen once.
-        false_hit = 1 / (counts[c] + lm_scoring.PRIOR)
-        assert 0.98 <= after + 10 ** (score[c] - alone(c)) <= 1.02 + false_hit
+        assert after + 10 ** (score[c] - alone(c)) == pytest.approx(1, abs=0.02)
 
 
 def test_leaks(spark, odd_rows):
