@@ -144,6 +144,18 @@ def shared_blocks(leaders: DataFrame, made: list[str]) -> tuple[DataFrame, DataF
             crowded.join(widest, "key").select("crowd", "node").distinct())
 
 
+def with_company(sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``sets`` (row, node, shingles) that may be similar to another one.
+
+    A set that shares ``percent`` of its union with another holds at most the rest of its shingles alone. This leaves out
+    documents that have only a passage in common, however many they are.
+    """
+    alone = (sets.select("row", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("holders"), F.min("row").alias("row"))
+             .where("holders = 1").groupBy("row").agg(F.count("*").alias("alone")))
+    few = F.coalesce("alone", F.lit(0)) * 100 <= F.size("shingles") * (100 - percent)
+    return sets.join(alone, "row", "left").where(few).select(*sets.columns)
+
+
 def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int, made: list[str]) -> DataFrame:
     """Pairs (a, b) among which are links that join all similar documents of each crowd.
 
@@ -156,7 +168,9 @@ def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int, made: list[str
     dropped when its pairs and parts are stored.
     """
     sets = stored(sets.join(crowds.select("node").distinct(), "node").withColumn("row", F.xxhash64("node", "shingles"))
-                  .dropDuplicates(["row"]), "crowd-sets", made)
+                  .dropDuplicates(["row"]), "all-crowd-sets", everyone := [])
+    sets = stored(with_company(sets, percent), "crowd-sets", made)
+    drop(sets.sparkSession, everyone)
     members = stored(crowds.join(sets.select("node", "row"), "node").select("crowd", "row", F.lit(False).alias("tied")), "crowds", made)
     found = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     while not members.isEmpty():
