@@ -26,8 +26,10 @@ from shelfscan.llm.words import mix, shingle_hashes, word_hashes
 #: at most, so it shares fewer than two of 40 about once in four million times.
 BLOCKS = 40
 SKETCH_WORDS = 8
-#: Documents sharing a block, or a part of a crowd, that are all compared with each other.
+#: Documents sharing a block that are all compared with each other.
 SMALL_BLOCK = 16
+#: Members of a crowd's part that are compared in full; splitting it further makes more rows than their pairs.
+SMALL_PART = 64
 #: Size of the filter that tells which documents may be candidates. It is sent to every worker; if
 #: it fills up, more sets are made than needed.
 FILTER_BITS = 1 << 27
@@ -156,62 +158,114 @@ def with_company(sets: DataFrame, percent: int) -> DataFrame:
     return sets.join(alone, "row", "left").where(few).select(*sets.columns)
 
 
-def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int, made: list[str]) -> DataFrame:
-    """Pairs (a, b) among which are links that join all similar documents of each crowd.
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose shingle sets share ``percent`` of their union."""
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
+            .select("a", "b", (F.size("set_a") + F.size("set_b")).alias("sizes"),
+                    F.size(F.array_intersect("set_a", "set_b")).alias("common")))
+    return both.where((F.col("common") * 100) >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` (crowd, row, node) with their group and the crowd's total, of crowds that hold several groups."""
+    named = members.join(groups, "node", "left").select("crowd", "row", "node", F.coalesce("component", "node").alias("group"))
+    several = named.groupBy("crowd").agg(F.count("*").alias("total"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return named.join(several.select("crowd", "total"), "crowd")
+
+
+def _merged(members: DataFrame) -> DataFrame:
+    """``members`` (crowd, row, node), with each crowd moved into the largest one that holds the document it is named after.
+
+    Blocks of the same documents often have different names, and would be searched once for each.
+    """
+    sizes = members.groupBy("crowd").agg(F.count("*").alias("size"))
+    widest = members.join(sizes, "crowd").groupBy(F.col("node").alias("name")).agg(F.max(F.struct("size", "crowd"))["crowd"].alias("into"))
+    return (members.join(widest, members["crowd"] == widest["name"], "left")
+            .select(F.coalesce("into", "crowd").alias("crowd"), "row", "node").distinct())
+
+
+def crowd_groups(crowds: DataFrame, sets: DataFrame, groups: DataFrame, leaders: DataFrame, percent: int, made: list[str]) -> DataFrame:
+    """``groups`` (node, component), joined by the links between similar documents of each crowd.
 
     A crowd's usual shingles are those that most members hold. Each member differs from them by some
-    shingles, held or lacking. The hub is the member that differs least for its size. If two similar members
-    differ by no common shingle, both are similar to the hub: their distance is the sum of their differences, and
-    the hub's is no larger than either's. All others share a difference, so the crowd is split into
+    shingles, held or lacking. The hub is the member that differs least for its size, and all members are compared with it.
+    If two similar members differ by no common shingle, both are similar to the hub: their distance is the sum of their
+    differences, and the hub's is no larger than either's. All others share a difference, so the crowd is split into
     those that share one. Few members share any one, at most half, so that after some rounds all parts are small and
-    are compared in full. Members already tied to each other by a hub need no comparison. A round's wide tables are
-    dropped when its pairs and parts are stored.
+    are compared in full.
+
+    Only links between different groups matter, so a crowd or part within one group is done. As Jaccard distance is a
+    metric, a member of the hub's group can only be similar to one of another group if their distances from the hub are
+    close; the others leave the crowd. If at least half of it leaves, the rest is a crowd of its own, with another hub.
+    A round's wide tables are dropped when its groups and parts are stored.
     """
+    spark = sets.sparkSession
     sets = stored(sets.join(crowds.select("node").distinct(), "node").withColumn("row", F.xxhash64("node", "shingles"))
                   .dropDuplicates(["row"]), "all-crowd-sets", everyone := [])
     sets = stored(with_company(sets, percent), "crowd-sets", made)
-    drop(sets.sparkSession, everyone)
-    members = stored(crowds.join(sets.select("node", "row"), "node").select("crowd", "row", F.lit(False).alias("tied")), "crowds", made)
-    found = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    while not members.isEmpty():
+    drop(spark, everyone)
+    split = stored(_apart(_merged(crowds.join(sets.select("node", "row"), "node")), groups), "crowds", made)
+    limit = (100 - percent) / 100 + 1e-9
+    while not split.isEmpty():
         wide: list[str] = []
-        held = members.join(sets, "row")
-        totals = members.groupBy("crowd").agg(F.count("*").alias("total"))
-        usual = (held.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("holders"))
-                 .join(totals, "crowd").where("2 * holders > total").groupBy("crowd").agg(F.collect_list("shingle").alias("usual")))
+        in_parts = _all_pairs(split.where(F.col("total") <= SMALL_PART), "crowd", "group").where("group_a <> group_b").select("a", "b")
+        in_parts = stored(_near(in_parts, leaders, percent), "part-pairs", wide)
+        held = split.where(F.col("total") > SMALL_PART).select("crowd", "total", "row").join(sets, "row")
+        usual = (held.select("crowd", "total", F.explode("shingles").alias("shingle")).groupBy("crowd", "total", "shingle").agg(F.count("*").alias("holders"))
+                 .where("2 * holders > total").groupBy("crowd").agg(F.collect_list("shingle").alias("usual")))
         usual_or_none = F.coalesce("usual", F.expr("cast(array() as array<long>)"))
-        apart = stored(held.join(usual, "crowd", "left").select(
-            "crowd", "row", "node", "tied", F.size("shingles").alias("n"),
+        differences = stored(held.join(usual, "crowd", "left").select(
+            "crowd", "row", "node", F.size("shingles").alias("n"),
             F.concat(F.array_except("shingles", usual_or_none), F.array_except(usual_or_none, "shingles")).alias("diff")), "crowd-differences", wide)
         weight = F.size("diff") * (100 + percent) - F.col("n") * (100 - percent)
-        hubs = apart.groupBy("crowd").agg(F.min(F.struct(weight.alias("weight"), "row", "node", "n", "diff")).alias("hub"))
+        differences = differences.withColumn("weight", weight)
+        hubs = differences.groupBy("crowd").agg(F.min(F.struct("weight", "row", "node", "n", "diff")).alias("hub"))
         distance = F.size("diff") + F.size("hub.diff") - 2 * F.size(F.array_intersect("diff", "hub.diff"))
-        linked = distance * (100 + percent) <= (F.col("n") + F.col("hub.n")) * (100 - percent)
-        near = stored(apart.join(hubs, "crowd").select("crowd", "row", "node", "tied", "n", "diff", F.col("hub.node").alias("hub"), linked.alias("linked")), "crowd-hubs", wide)
-        to_hub = near.where("linked").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        # Members tied by an earlier hub and by this one are all tied if one of them is both.
-        ties = near.groupBy("crowd").agg(F.max(F.expr("tied and linked")).alias("joined"), F.min("linked").alias("whole")).where("not whole")
-        differing = near.join(ties, "crowd").select("crowd", "row", "node", "n", F.expr("linked or (joined and tied)").alias("tied"), F.explode("diff").alias("shingle"))
+        near = (differences.join(hubs, "crowd").withColumn("distance", distance)
+                .select("crowd", "row", "node", "weight", F.col("hub.node").alias("hub"),
+                        (F.col("distance") * (100 + percent) <= (F.col("n") + F.col("hub.n")) * (100 - percent)).alias("linked"),
+                        (2 * F.col("distance") / (F.col("n") + F.col("hub.n") + F.col("distance"))).alias("gap")))
+        near = stored(near, "crowd-hubs", wide)
+        links = near.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(_similar(in_parts, sets, percent))
+        groups = components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        # The hub has no distance from itself, so the smallest gap is in its group.
+        members = _apart(near.select("crowd", "row", "node"), groups).join(near.select("crowd", "row", "gap", "weight"), ["crowd", "row"])
+        members = stored(members, "crowd-members", wide)
+        main = members.groupBy("crowd").agg(F.min_by("group", "gap").alias("main"))
+        members = members.join(main, "crowd")
+        others = members.where("group <> main").groupBy("crowd").agg(F.min("gap").alias("nearest"))
+        left = members.join(others, "crowd").where((F.col("group") != F.col("main")) | (F.col("gap") >= F.col("nearest") - limit))
+        left = stored(left.select("crowd", "row", "node", "group", "weight", "total"), "crowd-rest", wide)
+        sizes = left.groupBy("crowd").agg(F.count("*").alias("left"), F.min("weight").alias("lightest"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        left = left.join(sizes.select("crowd", "left", "lightest"), "crowd")
+        smaller = (F.col("left") * 2 <= F.col("total")) | (F.col("left") <= SMALL_PART)
+        # Similar sets differ by a share of their size at most, and the more two differ from the usual shingles, the more of these
+        # differences they share. So the rarest common one comes within this many places.
+        places = F.least(F.floor(F.col("n") * (100 - percent) / percent + 1e-9),
+                         F.floor(F.size("diff") - (F.col("weight") + F.col("lightest")) / (2 * (100 + percent)) + 1e-9)) + 1
+        differing = (left.where(~smaller).select("crowd", "row", "group", "lightest").join(differences, ["crowd", "row"])
+                     .select("crowd", "row", "node", places.alias("places"), "group", F.explode("diff").alias("shingle")))
         holders = differing.groupBy("crowd", "shingle").agg(F.count("*").alias("holders"))
-        # Similar sets differ by a share of their size at most, so the rarest common difference comes
-        # within that many places.
         place = F.row_number().over(Window.partitionBy("crowd", "row").orderBy("holders", "shingle"))
         rare = stored(differing.join(holders, ["crowd", "shingle"]).withColumn("place", place)
-                      .where((F.col("place") - 1) * percent <= F.col("n") * (100 - percent)).where("holders > 1")
-                      .select("crowd", "shingle", "row", "node", "tied"), "crowd-parts", wide)
+                      .where("place <= places and holders > 1")
+                      .select("crowd", "shingle", "row", "node", "group"), "crowd-parts", wide)
         # Neighbouring shingles often have the same holders, which then make one part.
-        parts = (rare.groupBy("crowd", "shingle").agg(F.count("*").alias("total"), F.expr("bit_xor(xxhash64(row))").alias("names"), F.min("tied").alias("whole"))
-                 .where("total > 1 and not whole"))
-        split = stored(rare.join(parts, ["crowd", "shingle"]).select(F.xxhash64("crowd", "total", "names").alias("crowd"), "total", "row", "node", "tied").distinct(), "crowd-split", made)
-        in_parts = _all_pairs(split.where(F.col("total") <= SMALL_BLOCK), "crowd", "tied").where("not (tied_a and tied_b)").select("a", "b")
-        found = found.unionByName(stored(to_hub.unionByName(in_parts).distinct(), "crowd-pairs", made))
-        drop(sets.sparkSession, wide)
-        members = split.where(F.col("total") > SMALL_BLOCK).select("crowd", "row", "tied")
-    return found
+        parts = (rare.groupBy("crowd", "shingle").agg(F.count("*").alias("total"), F.expr("bit_xor(xxhash64(row))").alias("names"),
+                                                      F.min("group").alias("low"), F.max("group").alias("high")).where("low < high"))
+        parts = rare.join(parts, ["crowd", "shingle"]).select(F.xxhash64("total", "names").alias("crowd"), "row", "node", "group", "total").distinct()
+        rest = left.where(smaller).select("crowd", "row", "node", "group", F.col("left").alias("total"))
+        split = stored(parts.unionByName(rest), "crowd-split", made)
+        drop(spark, wide)
+    return groups
+
 
+def similar_groups(docs: DataFrame, leaders: DataFrame, repeated: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) of the similar documents of ``leaders``, which has node, n_shingles, keys and sketch.
 
-def similar_pairs(docs: DataFrame, leaders: DataFrame, width: int, percent: int) -> DataFrame:
-    """Verified links (a, b) that join all similar documents of ``leaders``, which has node, n_shingles, keys and sketch."""
+    ``repeated`` holds further links (a, b).
+    """
     made: list[str] = []
     pairs, crowds = shared_blocks(leaders, blocks := [])
     pairs, crowds = stored(_near(pairs, leaders, percent), "candidate-pairs", made), stored(crowds, "crowded", made)
@@ -222,15 +276,10 @@ def similar_pairs(docs: DataFrame, leaders: DataFrame, width: int, percent: int)
     texts = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
     sets = texts.mapInArrow(_shingle_sets(width, wanted), "node long, shingles array<long>")
     sets = stored(sets, "shingle-sets", made)
-    pairs = stored(pairs.unionByName(_near(crowd_pairs(crowds, sets, percent, crowd := []), leaders, percent)).distinct(), "pairs", made)
-    drop(docs.sparkSession, crowd)
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .select("a", "b", (F.size("set_a") + F.size("set_b")).alias("sizes"),
-                    F.size(F.array_intersect("set_a", "set_b")).alias("common")))
-    links = stored(both.where((F.col("common") * 100) >= (F.col("sizes") - F.col("common")) * percent).select("a", "b"), "similar")
+    groups = components(_similar(pairs, sets, percent).unionByName(repeated))
+    groups = crowd_groups(crowds, sets, groups, leaders, percent, made)
     drop(docs.sparkSession, made)
-    return links
+    return groups
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, blocks: int = BLOCKS) -> DataFrame:
@@ -257,9 +306,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, blocks:
     # What is still needed of the prints is narrow: the class of each document.
     rows = stored(prints.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n_shingles", "node"), "classes")
     repeated = stored(repeated, "repeated")
-    links = similar_pairs(docs, leaders, width, percent)
+    groups = similar_groups(docs, leaders, repeated, width, percent)
     drop(docs.sparkSession, made)
-    groups = components(links.unionByName(repeated))
     return (rows.join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id")))
 
