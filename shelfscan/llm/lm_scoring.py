@@ -4,8 +4,8 @@ The counts of word pairs are rounded to powers of two and kept as repeated entri
 filter: a pair of level q is entered with 1 to q, and probing for one level after the other
 until one is missing gives q back. The probability of a word after another is the rounded count of the pair
 over the sum of the rounded counts of all pairs with the same first word, so that it adds up to 1 over all words
-but for rare false hits of the filter, mixed with the exact frequency of the word alone. Spark makes the model in parts, by first word, and it is
-broadcast in segments of bounded size.
+but for rare false hits of the filter, mixed with the exact frequency of the word alone. Spark makes the model in parts, by first word, and
+looks words and pairs up where their part is, so that no task holds more than one part, however large the model.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from shelfscan.llm.language_id import held_out
 from shelfscan.llm.words import mix, word_hashes
 
 END = np.uint64(0x5EED)
-#: Documents per part of the model, on average, and bytes of the model broadcast at a time.
-PART_ROWS, SEGMENT_BYTES = 4000, 192 << 20
+#: Documents per part of the model, on average, and bytes of the texts whose words are looked up together, on average.
+PART_ROWS, SEGMENT_BYTES = 4000, 8 << 20
 #: Texts, in bytes, that a worker counts before it sends the counts on.
 GATHER_BYTES = 24 << 20
 ENTRY_BITS, PROBES, LEVELS = 10, 6, 40
@@ -140,116 +140,113 @@ def learn_model(docs: DataFrame) -> DataFrame:
     return stored(parts, "language-model")
 
 
-class Segment:
-    """Some parts of a model, in arrays that are ready for look-ups."""
+class Part:
+    """One part of a model, in arrays that are ready for look-ups."""
 
-    def __init__(self, rows: list, part_bits: int):
-        self.shift, self.first, self.parts = np.uint64(64 - part_bits), rows[0].part, len(rows)
-        self.words = np.concatenate([np.frombuffer(r.words, np.uint64) for r in rows])
-        counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows])
-        self.counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
-        self.follows = np.concatenate([np.frombuffer(r.follows, np.float32) for r in rows])
-        self.part_bits = part_bits
-        self.bits = np.concatenate([np.frombuffer(r.filter, np.uint8) for r in rows])
-        self.sizes = np.array([8 * len(r.filter) for r in rows], np.uint64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
+    def __init__(self, row: dict):
+        self.words, self.counts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.int64)
+        self.follows, self.bits = np.frombuffer(row["follows"], np.float32), np.frombuffer(row["filter"], np.uint8)
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Exact counts of words, and sums of the rounded counts of their pairs; 0 for those unseen or of other segments."""
+        """Exact counts of words, and sums of the rounded counts of their pairs; 0 for those unseen."""
         if not len(self.words):
-            return np.zeros(len(words), np.int64), np.zeros(len(words))
-        distinct, place = np.unique(words, return_inverse=True)
-        row = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
-        known = self.words[row] == distinct
-        return np.where(known, self.counts[row], 0)[place].astype(np.int64), np.where(known, self.follows[row], 0)[place].astype(float)
-
-    def pair_counts(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs belong to this segment, and the counts that their levels stand for."""
-        part = (pairs >> self.shift).astype(np.int64) - self.first
-        own = (part >= 0) & (part < self.parts)
-        live, part = np.flatnonzero(own), part[own]
-        codes = (pairs[live] >> (self.shift - np.uint64(32))) & np.uint64(0xFFFFFFFF)
-        levels = np.zeros(len(pairs), np.int64)
+            return np.zeros(len(words), np.int64), np.zeros(len(words), np.float32)
+        row = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        known = self.words[row] == words
+        return np.where(known, self.counts[row], 0), np.where(known, self.follows[row], np.float32(0))
+
+    def levels(self, pairs: np.ndarray) -> np.ndarray:
+        """The levels of pairs, given by their 32 bits within the part; 0 for those unseen."""
+        levels, live = np.zeros(len(pairs), np.uint8), np.arange(len(pairs))
         for level in range(1, LEVELS):
-            there = np.arange(len(live))
-            for k in range(PROBES):
-                code = mix(codes[there] + np.uint64(level << 32))
-                step = (code >> np.uint64(32)) | np.uint64(1)
-                at = self.starts[part[there]] + (code + np.uint64(k) * step) % self.sizes[part[there]]
-                there = there[(self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0]
-            live, part, codes = live[there], part[there], codes[there]
+            there = np.ones(len(live), bool)
+            for at in _probe(pairs[live], level, 8 * len(self.bits)):
+                there &= (self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+            live = live[there]
             if not len(live):
                 break
             levels[live] = level
-        return own, _rounded(levels)
+        return levels
+
+
+class _Texts:
+    """Words of some texts, and what is to be looked up for them: distinct words and pairs, ordered by part."""
+
+    def __init__(self, column: pa.ChunkedArray, part_bits: int):
+        texts = [tokens(text) for text in text_bytes(column)]
+        self.lengths = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.all = np.concatenate(texts)
+        self.words, self.word_at = np.unique(self.all, return_inverse=True)
+        # A text's first word follows nothing.
+        self.follower = np.ones(len(self.all), bool)
+        self.follower[self.starts] = False
+        keys = _pair_keys(self.all, part_bits)[self.follower[1:]] >> np.uint64(32 - part_bits)
+        self.pairs, self.pair_at = np.unique(keys, return_inverse=True)
+
+
+def _ask(part_bits: int):
+    """What a segment of texts needs from each part of the model."""
+    def run(rows: pa.Table) -> pa.Table:
+        texts, parts = _Texts(rows.column("text"), part_bits), np.arange(1, 1 << part_bits, dtype=np.uint64)
+        words = np.split(texts.words, np.searchsorted(texts.words, parts << np.uint64(64 - part_bits)))
+        pairs = np.split(texts.pairs.astype(np.uint32), np.searchsorted(texts.pairs, parts << np.uint64(32)))
+        asked = [k for k in range(1 << part_bits) if len(words[k]) or len(pairs[k])]
+        return pa.table({"segment": pa.array([rows.column("segment")[0].as_py()] * len(asked), pa.int64()), "part": pa.array(asked, pa.int32()),
+                         "words": pa.array([words[k].tobytes() for k in asked], pa.binary()),
+                         "pairs": pa.array([pairs[k].tobytes() for k in asked], pa.binary())})
+    return run
 
 
-def _score(model, total: int, distinct: int, steps: tuple[str, ...], last: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment = model.value
-        for batch in slices(batches, "text", 2 << 20):
-            texts = [tokens(text) for text in text_bytes(batch.column("text"))]
-            words = np.concatenate(texts)
-            starts = np.cumsum([0, *map(len, texts)])[:-1]
-            counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int64)
-            counts = counts if len(counts) else np.zeros(len(words), np.int64)
-            scores = batch.column("score").to_numpy()
-            found, follows = segment.look_up(words)
-            if "words" in steps:
-                counts = counts + found
-            single = (counts + 0.1) / (total + 0.1 * (distinct + 1))
-            if "pairs" in steps:
-                chance, own = np.zeros(len(words)), np.zeros(len(words), bool)
-                own[1:], seen = segment.pair_counts(_pair_keys(words, segment.part_bits))
-                before = follows[:-1]
-                seen = np.where(counts[1:] > 0, np.minimum(seen, before), 0)
-                chance[1:] = (seen + PRIOR * single[1:]) / (before + PRIOR)
-                # A text's first word follows nothing; it counts in the first segment.
-                chance[starts], own[starts] = single[starts], segment.first == 0
-                scores = scores + np.add.reduceat(np.where(own, np.log10(np.where(own, chance, 1.0)), 0.0), starts)
-            done = {"doc_id": batch.column("doc_id"), "score": pa.array(scores), "n_tokens": pa.array(map(len, texts), pa.int64()),
-                    "n_known": pa.array(np.add.reduceat((counts > 0).astype(np.int64), starts)),
-                    "base_score": pa.array(np.add.reduceat(np.log10(single), starts))}
-            if not last:
-                done |= {"text": batch.column("text"), "counts": pa.array([c.tobytes() for c in np.split(counts, starts[1:])], pa.binary())}
-            yield pa.RecordBatch.from_arrays(list(done.values()), names=list(done))
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """Counts and levels of all that is asked from one part."""
+    part = Part(model.to_pylist()[0] if model.num_rows else {"words": b"", "counts": b"", "follows": b"", "filter": b"\0"})
+    found = [(*part.look_up(np.frombuffer(words.as_py(), np.uint64)), part.levels(np.frombuffer(pairs.as_py(), np.uint32)))
+             for words, pairs in zip(asked.column("words"), asked.column("pairs"))]
+    columns = [pa.array([x.tobytes() for x in column], pa.binary()) for column in zip(*found)] or [pa.array([], pa.binary())] * 3
+    return pa.table([asked.column("segment"), asked.column("part"), *columns], names=["segment", "part", "counts", "follows", "levels"])
+
+
+def _score(part_bits: int, total: int, distinct: int):
+    def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return pa.table({name: pa.array([], kind) for name, kind in SCORES.items()})
+        texts, answers = _Texts(rows.column("text"), part_bits), answers.sort_by("part")
+        joined = lambda name, kind: np.frombuffer(b"".join(answers.column(name).to_pylist()), kind)
+        counts = joined("counts", np.int64)[texts.word_at]
+        single = (counts + 0.1) / (total + 0.1 * (distinct + 1))
+        before = joined("follows", np.float32)[texts.word_at].astype(float)[:-1][texts.follower[1:]]
+        seen = _rounded(joined("levels", np.uint8).astype(np.int64))[texts.pair_at]
+        seen = np.where(counts[texts.follower] > 0, np.minimum(seen, before), 0)
+        chance = single.copy()
+        chance[texts.follower] = (seen + PRIOR * single[texts.follower]) / (before + PRIOR)
+        sums = [np.add.reduceat(x, texts.starts) for x in (np.log10(chance), (counts > 0).astype(np.int64), np.log10(single))]
+        return pa.table([rows.column("doc_id"), sums[0], texts.lengths, sums[1], sums[2]], names=list(SCORES))
     return run
 
 
+SCORES = {"doc_id": pa.int64(), "score": pa.float64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64()}
+
+
 def score_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
     """(doc_id, score, n_tokens, n_known, base_score, train_tokens) for every row of ``docs``.
 
     ``score`` is the log10 probability of the text under the smoothed pair model, ``base_score`` that under
-    exact counts of single words with 0.1 added to each. A null or empty text is its end alone. The model
-    is broadcast in segments of SEGMENT_BYTES; beyond one, ``docs`` is passed over twice for each.
+    exact counts of single words with 0.1 added to each. A null or empty text is its end alone. Texts are dealt into
+    segments of about SEGMENT_BYTES. Each asks every part of the model once for its distinct words and pairs, and only the answers are stored.
     """
-    spark = docs.sparkSession
-    size = F.length("words") + F.length("counts") + F.length("follows") + F.length("filter")
-    parts = sorted(model.select("part", size.alias("size"), "tokens", "distinct").collect())
-    if not parts:  # nothing was learned: every word is unseen
-        model = spark.createDataFrame([(0, b"", b"", b"", b"\0", 0, 0)], model.schema)
-        parts = model.select("part", size.alias("size"), "tokens", "distinct").collect()
-    total, distinct = sum(r.tokens for r in parts), sum(r.distinct for r in parts)
-    part_bits = max(4, (max((r.part for r in parts), default=0)).bit_length())
-    segments, held = [[]], 0
-    for row in parts:
-        if segments[-1] and held + row["size"] > SEGMENT_BYTES:
-            segments.append([])
-            held = 0
-        segments[-1].append(row.part)
-        held += row["size"]
-    result = docs.select(F.col("doc_id").cast("long"), "text", F.lit(b"").alias("counts"), F.lit(0.0).alias("score"))
-    steps = [("words", "pairs")] if len(segments) == 1 else [("words",), ("pairs",)]
-    passes = [(step, segment) for step in steps for segment in segments]
-    schema = "doc_id long, score double, n_tokens long, n_known long, base_score double"
-    for step, segment in passes:
-        last = (step, segment) == passes[-1]
-        rows = model.where(F.col("part").between(segment[0], segment[-1])).select("part", "words", "counts", "follows", "filter")
-        # One partition at a time, as the JVM need not hold the whole segment for this.
-        block = spark.sparkContext.broadcast(Segment(sorted(rows.toLocalIterator(), key=lambda r: r.part), part_bits))
-        result = result.mapInArrow(_score(block, total, distinct, step, last), schema + ("" if last else ", text string, counts binary"))
-        result = result if last else stored(result, "partly-scored")
-    return result.withColumn("train_tokens", F.lit(total).cast("long"))
+    sizes = model.agg(F.sum("tokens"), F.sum("distinct"), F.max("part")).first()
+    total, distinct, part_bits = sizes[0] or 0, sizes[1] or 0, max(4, (sizes[2] or 0).bit_length())
+    held = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn(
+        "segment", F.pmod(F.xxhash64("doc_id", "text"), F.lit(-(-held // SEGMENT_BYTES) or 1)))
+    asked = texts.groupBy("segment").applyInArrow(_ask(part_bits), "segment long, part int, words binary, pairs binary")
+    parts = model.select("part", "words", "counts", "follows", "filter")
+    answers = stored(asked.groupBy("part").cogroup(parts.groupBy("part")).applyInArrow(
+        _answer, "segment long, part int, counts binary, follows binary, levels binary"), "looked-up")
+    scores = texts.groupBy("segment").cogroup(answers.groupBy("segment")).applyInArrow(
+        _score(part_bits, total, distinct), "doc_id long, score double, n_tokens long, n_known long, base_score double")
+    return scores.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
 def score_texts_job(spark: SparkSession, root: str) -> DataFrame:

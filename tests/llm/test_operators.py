@@ -354,6 +354,16 @@ def test_scores(spark, odd_rows):
     assert (empty.train_tokens, empty.n_known) == (0, 0)
 
 
+def test_scoring_keeps_no_copies_of_texts(spark, monkeypatch):
+    """However many segments the texts make, only what was looked up for them is written."""
+    written, write = [], lm_scoring.stored
+    monkeypatch.setattr(lm_scoring, "stored", lambda df, *more: written.append(df.columns) or write(df, *more))
+    monkeypatch.setattr(lm_scoring, "SEGMENT_BYTES", 10_000)
+    docs = table(spark, [(k, prose(k, 80)) for k in range(300)])
+    assert lm_scoring.score_texts(docs, lm_scoring.learn_model(docs)).count() == 300
+    assert len(written) == 2 and not any("text" in columns for columns in written)
+
+
 def test_next_words_add_up_to_one(spark):
     rng = random.Random(7)
     words = prose(60, 200).split()
