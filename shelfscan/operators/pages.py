@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.functions.batches import slices
 from shelfscan.functions.html_prune import prune_and_render
 from shelfscan.functions.parse import COUNT_PATTERN, has_bestseller_badge, parse_count, price_values
 from shelfscan.functions.text import (WS, compact_lines, decode_entities, is_challenge_title, page_title,
@@ -38,17 +39,17 @@ def page_text(pages: DataFrame, max_chars: int = 8000) -> DataFrame:
         "page_id", F.substring(rendered_text(F.col("html")), 1, max_chars).alias("text"))
 
 
-def _prune_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rendered = [prune_and_render(h) for h in batch["html"]]
-        yield pd.DataFrame({"page_id": batch["page_id"],
-                            "pruned_html": [r[0] for r in rendered],
-                            "markdown": [r[1] for r in rendered]})
+def _prune_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "html", 2 << 20):
+        rendered = [prune_and_render(h) for h in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), *(pa.array([r[k] for r in rendered], pa.string()) for k in (0, 1))],
+            names=["page_id", "pruned_html", "markdown"])
 
 
 def pruned_pages(pages: DataFrame) -> DataFrame:
     """Body HTML without boilerplate subtrees, and its Markdown (uncut), per page."""
-    return pages.select("page_id", "html").mapInPandas(
+    return pages.select("page_id", "html").mapInArrow(
         _prune_batches, "page_id long, pruned_html string, markdown string")
 
 

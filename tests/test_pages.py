@@ -1,5 +1,6 @@
 """Product-page parsing and overview text jobs, against the same queries written in SQL and hand-made cases."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +86,11 @@ def test_page_jobs_run(spark, data_root):
     assert md and all(len(r["markdown"]) <= 15000 for r in md)
     assert text and all(len(r["text"]) <= 8000 for r in text)
     assert not any("</p>" in r["text"] for r in text)
+
+
+def test_long_pages_are_rendered_a_few_at_a_time():
+    html = "<body><p>" + "word " * 200_000 + "</p></body>"
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array([html] * 5 + [None])], names=["page_id", "html"])
+    done = list(pages._prune_batches(iter([batch])))
+    assert max(out.num_rows for out in done) <= 3
+    assert [row["page_id"] for out in done for row in out.to_pylist()] == list(range(6))
