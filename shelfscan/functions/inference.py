@@ -6,14 +6,29 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfscan.functions.batches import slices
 from shelfscan.sources.tables import TableStore
 
 
+def _ask(model_fn: Callable[[str], str], names: list[str]):
+    """Replace the prompts, the last column, by answers, a few texts at a time, as prompts can be long."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "_prompt", 2 << 20):
+            answers = []
+            for text in batch.column("_prompt").to_pylist():
+                try:
+                    answers.append(model_fn(text) or "{}")
+                except Exception:
+                    answers.append("{}")
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(answers, pa.string())], names=names)
+    return run
+
+
 def infer_json(df: DataFrame, prompt: Column, model_fn: Callable[[str], str], keys: Sequence[str],
                partitions: int | None = None) -> DataFrame:
     """Call ``model_fn`` on every row's prompt and return ``keys`` with the answer text.
@@ -27,20 +42,7 @@ def infer_json(df: DataFrame, prompt: Column, model_fn: Callable[[str], str], ke
         src = src.repartition(partitions)
     schema = T.StructType([f for f in src.schema.fields if f.name != "_prompt"]
                           + [T.StructField("response", T.StringType())])
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            answers = []
-            for text in batch["_prompt"]:
-                try:
-                    answers.append(model_fn(text) or "{}")
-                except Exception:
-                    answers.append("{}")
-            out = batch.drop(columns=["_prompt"])
-            out["response"] = answers
-            yield out
-
-    return src.mapInPandas(call, schema)
+    return src.mapInArrow(_ask(model_fn, schema.names), schema)
 
 
 def infer_once(store: TableStore, df: DataFrame, prompt: Column, model_fn: Callable[[str], str], keys: Sequence[str],

@@ -3,9 +3,11 @@
 import json
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscan.functions import inference
 from shelfscan.functions.inference import heading_model, infer_json
 from shelfscan.operators import catalog as cat
 from shelfscan.operators import explore, fields, insights, pages
@@ -90,3 +92,11 @@ def test_page_text_and_pruning_properties(spark, data_root):
     assert all("<" not in line for r in md for line in r["markdown"].splitlines() if line.startswith("#"))
     text = pages.page_text(stored).collect()
     assert all(len(r["text"]) <= 8000 and "var t=" not in r["text"] for r in text)
+
+
+def test_long_prompts_are_answered_a_few_at_a_time():
+    prompts = ["# Title\n" + "word " * 200_000] * 5 + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(prompts)], names=["k", "_prompt"])
+    done = list(inference._ask(heading_model, ["k", "response"])(iter([batch])))
+    assert max(out.num_rows for out in done) <= 3
+    assert [tuple(row.values()) for out in done for row in out.to_pylist()] == [(k, '{"title": "Title"}') for k in range(5)] + [(5, "{}")]
