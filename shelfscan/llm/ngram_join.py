@@ -29,7 +29,9 @@ SKETCH_WORDS = 8
 #: Documents sharing a block that are all compared with each other.
 SMALL_BLOCK = 16
 #: Members of a crowd's part that are compared in full; splitting it further makes more rows than their pairs.
-SMALL_PART = 64
+SMALL_PART = 128
+#: Levels into which the members of a crowd are sorted by their differences from its usual shingles.
+LEVELS = 10
 #: Size of the filter that tells which documents may be candidates. It is sent to every worker; if
 #: it fills up, more sets are made than needed.
 FILTER_BITS = 1 << 27
@@ -185,6 +187,36 @@ def _merged(members: DataFrame) -> DataFrame:
             .select(F.coalesce("into", "crowd").alias("crowd"), "row", "node").distinct())
 
 
+def rare_differences(members: DataFrame, percent: int) -> DataFrame:
+    """The rare differences from the usual shingles that similar ``members`` of a crowd have in common.
+
+    ``members`` has crowd, row, node, group, n, diff and weight. The more two sets differ from the usual shingles, the more of these
+    differences they must share to be similar, and the earlier the first shared one comes if the rarest are first. So members are sorted into
+    levels by how much they differ, and each pair of levels (lower, upper) gets only as many differences as its members need.
+    ``side`` is 1 for the lower level, 2 for the upper one and 0 if both are the same.
+    """
+    members = members.withColumn("size", F.size("diff")).withColumn("level", F.least(F.floor(F.col("size") * LEVELS / F.col("n")), F.lit(LEVELS)))
+    levels = members.groupBy("crowd", "level").agg(F.min("weight").alias("lightest"), F.max("size").alias("most"),
+                                                   F.min("group").alias("low"), F.max("group").alias("high"))
+    others = levels.select("crowd", F.col("level").alias("other"), "lightest", "most", F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    meeting = (levels.select("crowd", "level", "low", "high").join(others, "crowd")
+               .where(F.least("low", "other_low") < F.greatest("high", "other_high")).select("crowd", "level", "other", "lightest", "most"))
+    shared = F.greatest(F.lit(1), F.ceil((F.col("weight") + F.col("lightest")) / (2 * (100 + percent)) - 1e-9))
+    enough = shared <= F.least("most", "size")
+    single = members.select("crowd", "row", "node", "group", "n", "size", "weight", "level", F.explode("diff").alias("shingle"))
+    holders = single.groupBy("crowd", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Differences that one member holds alone come first.
+    alone = F.col("size") - F.count("*").over(Window.partitionBy("crowd", "row"))
+    place = F.row_number().over(Window.partitionBy("crowd", "row").orderBy("holders", "shingle")) + alone
+    # Similar sets differ by a share of their size at most.
+    places = F.least(F.floor(F.col("n") * (100 - percent) / percent + 1e-9), F.col("size") - shared) + 1
+    side = F.when(F.col("level") == F.col("other"), 0).when(F.col("level") < F.col("other"), 1).otherwise(2)
+    return (single.join(holders, ["crowd", "shingle"]).withColumn("place", place).join(meeting, ["crowd", "level"])
+            .where((F.col("place") <= places) & enough)
+            .select("crowd", "shingle", F.least("level", "other").alias("lower"), F.greatest("level", "other").alias("upper"),
+                    side.alias("side"), "row", "node", "group"))
+
+
 def crowd_groups(crowds: DataFrame, sets: DataFrame, groups: DataFrame, leaders: DataFrame, percent: int, made: list[str]) -> DataFrame:
     """``groups`` (node, component), joined by the links between similar documents of each crowd.
 
@@ -205,11 +237,12 @@ def crowd_groups(crowds: DataFrame, sets: DataFrame, groups: DataFrame, leaders:
                   .dropDuplicates(["row"]), "all-crowd-sets", everyone := [])
     sets = stored(with_company(sets, percent), "crowd-sets", made)
     drop(spark, everyone)
-    split = stored(_apart(_merged(crowds.join(sets.select("node", "row"), "node")), groups), "crowds", made)
+    split = stored(_apart(_merged(crowds.join(sets.select("node", "row"), "node")), groups).withColumn("side", F.lit(0)), "crowds", made)
+    across = "group_a <> group_b and (side_a = 0 or side_a <> side_b)"
     limit = (100 - percent) / 100 + 1e-9
     while not split.isEmpty():
         wide: list[str] = []
-        in_parts = _all_pairs(split.where(F.col("total") <= SMALL_PART), "crowd", "group").where("group_a <> group_b").select("a", "b")
+        in_parts = _all_pairs(split.where(F.col("total") <= SMALL_PART), "crowd", "group", "side").where(across).select("a", "b")
         in_parts = stored(_near(in_parts, leaders, percent), "part-pairs", wide)
         held = split.where(F.col("total") > SMALL_PART).select("crowd", "total", "row").join(sets, "row")
         usual = (held.select("crowd", "total", F.explode("shingles").alias("shingle")).groupBy("crowd", "total", "shingle").agg(F.count("*").alias("holders"))
@@ -223,39 +256,32 @@ def crowd_groups(crowds: DataFrame, sets: DataFrame, groups: DataFrame, leaders:
         hubs = differences.groupBy("crowd").agg(F.min(F.struct("weight", "row", "node", "n", "diff")).alias("hub"))
         distance = F.size("diff") + F.size("hub.diff") - 2 * F.size(F.array_intersect("diff", "hub.diff"))
         near = (differences.join(hubs, "crowd").withColumn("distance", distance)
-                .select("crowd", "row", "node", "weight", F.col("hub.node").alias("hub"),
+                .select("crowd", "row", "node", F.col("hub.node").alias("hub"),
                         (F.col("distance") * (100 + percent) <= (F.col("n") + F.col("hub.n")) * (100 - percent)).alias("linked"),
                         (2 * F.col("distance") / (F.col("n") + F.col("hub.n") + F.col("distance"))).alias("gap")))
         near = stored(near, "crowd-hubs", wide)
         links = near.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(_similar(in_parts, sets, percent))
         groups = components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         # The hub has no distance from itself, so the smallest gap is in its group.
-        members = _apart(near.select("crowd", "row", "node"), groups).join(near.select("crowd", "row", "gap", "weight"), ["crowd", "row"])
+        members = _apart(near.select("crowd", "row", "node"), groups).join(near.select("crowd", "row", "gap"), ["crowd", "row"])
         members = stored(members, "crowd-members", wide)
         main = members.groupBy("crowd").agg(F.min_by("group", "gap").alias("main"))
         members = members.join(main, "crowd")
         others = members.where("group <> main").groupBy("crowd").agg(F.min("gap").alias("nearest"))
         left = members.join(others, "crowd").where((F.col("group") != F.col("main")) | (F.col("gap") >= F.col("nearest") - limit))
-        left = stored(left.select("crowd", "row", "node", "group", "weight", "total"), "crowd-rest", wide)
-        sizes = left.groupBy("crowd").agg(F.count("*").alias("left"), F.min("weight").alias("lightest"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        left = left.join(sizes.select("crowd", "left", "lightest"), "crowd")
+        left = stored(left.select("crowd", "row", "node", "group", "total"), "crowd-rest", wide)
+        sizes = left.groupBy("crowd").agg(F.count("*").alias("left"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        left = left.join(sizes.select("crowd", "left"), "crowd")
         smaller = (F.col("left") * 2 <= F.col("total")) | (F.col("left") <= SMALL_PART)
-        # Similar sets differ by a share of their size at most, and the more two differ from the usual shingles, the more of these
-        # differences they share. So the rarest common one comes within this many places.
-        places = F.least(F.floor(F.col("n") * (100 - percent) / percent + 1e-9),
-                         F.floor(F.size("diff") - (F.col("weight") + F.col("lightest")) / (2 * (100 + percent)) + 1e-9)) + 1
-        differing = (left.where(~smaller).select("crowd", "row", "group", "lightest").join(differences, ["crowd", "row"])
-                     .select("crowd", "row", "node", places.alias("places"), "group", F.explode("diff").alias("shingle")))
-        holders = differing.groupBy("crowd", "shingle").agg(F.count("*").alias("holders"))
-        place = F.row_number().over(Window.partitionBy("crowd", "row").orderBy("holders", "shingle"))
-        rare = stored(differing.join(holders, ["crowd", "shingle"]).withColumn("place", place)
-                      .where("place <= places and holders > 1")
-                      .select("crowd", "shingle", "row", "node", "group"), "crowd-parts", wide)
+        differing = left.where(~smaller).select("crowd", "row", "group").join(differences, ["crowd", "row"])
+        rare = stored(rare_differences(differing, percent), "crowd-parts", wide)
         # Neighbouring shingles often have the same holders, which then make one part.
-        parts = (rare.groupBy("crowd", "shingle").agg(F.count("*").alias("total"), F.expr("bit_xor(xxhash64(row))").alias("names"),
-                                                      F.min("group").alias("low"), F.max("group").alias("high")).where("low < high"))
-        parts = rare.join(parts, ["crowd", "shingle"]).select(F.xxhash64("total", "names").alias("crowd"), "row", "node", "group", "total").distinct()
-        rest = left.where(smaller).select("crowd", "row", "node", "group", F.col("left").alias("total"))
+        part = ["crowd", "shingle", "lower", "upper"]
+        parts = (rare.groupBy(*part).agg(F.count("*").alias("total"), F.expr("bit_xor(xxhash64(row))").alias("names"), F.min("group").alias("low"),
+                                         F.max("group").alias("high"), F.min("side").alias("first"), F.max("side").alias("last"))
+                 .where("low < high and (lower = upper or first < last)"))
+        parts = rare.join(parts, part).select(F.xxhash64("total", "names").alias("crowd"), "row", "node", "group", "total", "side").distinct()
+        rest = left.where(smaller).select("crowd", "row", "node", "group", F.col("left").alias("total"), F.lit(0).alias("side"))
         split = stored(parts.unionByName(rest), "crowd-split", made)
         drop(spark, wide)
     return groups

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -124,6 +125,24 @@ def test_near_duplicates_among_form_letters(spark):
     assert {r.doc_id: r.component_id for r in got} == {doc_id: group for doc_id, (_, group) in want.items()}
 
 
+def test_copies_with_different_edits_are_not_all_compared(spark):
+    """Copies of one text that each changed six other places are no candidates of each other; those that share five of them are."""
+    rng, rows = random.Random(5), []
+    for copy in range(300):
+        places = rng.sample(range(30), 6)
+        for node, last in ((copy, places[5]), (copy + 1000, rng.choice([p for p in range(30) if p not in places])))[:2 if copy < 10 else 1]:
+            edits = [(p, copy) for p in places[:5]] + [(last, node)]
+            diff = [5 * p + i for p, _ in edits for i in range(5)] + [1000 + 5 * (30 * who + p) + i for p, who in edits for i in range(5)]
+            rows.append((1, node, node, node, 150, diff, len(diff) * 175 - 150 * 25))
+    members = spark.createDataFrame(rows, "crowd long, row long, node long, group long, n int, diff array<long>, weight long")
+    parts = collections.defaultdict(set)
+    for row in ngram_join.rare_differences(members, 75).collect():
+        parts[row["shingle"], row["lower"], row["upper"]].add(row["node"])
+    pairs = {pair for nodes in parts.values() for pair in itertools.combinations(sorted(nodes), 2)}
+    assert {(copy, copy + 1000) for copy in range(10)} <= pairs
+    assert len(pairs) < len(rows)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(table(spark, [])).count() == 0
     row = ngram_join.near_duplicates(table(spark, [(None, "a text without an id")])).first()
