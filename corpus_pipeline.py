@@ -3,6 +3,7 @@
 ``run(spark, root)`` applies the stages of ``STAGES`` in order to the table documents under
 ``root``. Each stage takes (spark, docs, root) and returns a DataFrame, which is written as Parquet to the
 shared work folder and read again as the next stage's ``docs``. All but the last return the columns they got.
+Other tables that a stage made on its way are removed then, as some hold all texts.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.llm.common import read, stored
+from shelfscan.llm.common import read, scratch, stored
 from shelfscan.llm.decontamination import find_leaks
 from shelfscan.llm.mixing import apply_mix
 from shelfscan.llm.ngram_join import near_duplicates
@@ -24,9 +25,15 @@ def quality_filter(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def near_duplicate_filter(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of its repeated rows."""
-    spare = near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    """Keep the document with the smallest id of each group of near duplicates, and one of its repeated rows.
+
+    The ids to drop and those of several rows are stored first: Spark then knows how few they are and leaves the texts where they are.
+    """
+    spare = stored(near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct(), "spare")
+    several = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "several")
+    kept = docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    repeated = kept["doc_id"].eqNullSafe(several["doc_id"])
+    return kept.join(several, repeated, "left_anti").unionByName(kept.join(several, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def benchmark_filter(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -58,5 +65,6 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents under ``root``; returns their rows with a shard each."""
     docs = read(spark, root, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        with scratch(spark):
+            docs = stored(stage(spark, docs, root), name.replace(" ", "-"), [])
     return docs

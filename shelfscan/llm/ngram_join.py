@@ -139,11 +139,11 @@ def shared_blocks(leaders: DataFrame, made: list[str]) -> tuple[DataFrame, DataF
     blocks = leaders.select(F.explode("keys").alias("key"), "node")
     sizes = blocks.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = stored(blocks.join(sizes, "key"), "shared-blocks", made)
-    crowded = shared.where(F.col("members") > SMALL_BLOCK)
-    crowded = crowded.join(crowded.groupBy("node").count().where("count > 1").select("node"), "node")
-    reach = shared.groupBy("node").agg(F.sum(F.log("members")).alias("reach"))
-    widest = (crowded.select("key", "node").join(reach, "node")
-              .groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("crowd")))
+    # A document has few blocks, so they fit in a row.
+    large = F.collect_list(F.when(F.col("members") > SMALL_BLOCK, F.col("key")))
+    crowded = (shared.groupBy("node").agg(F.sum(F.log("members")).alias("reach"), large.alias("large"))
+               .where(F.size("large") > 1).select(F.explode("large").alias("key"), "node", "reach"))
+    widest = crowded.groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("crowd"))
     return (_all_pairs(shared.where(F.col("members") <= SMALL_BLOCK), "key").select("a", "b"),
             crowded.join(widest, "key").select("crowd", "node").distinct())
 
@@ -169,6 +169,23 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where((F.col("common") * 100) >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")
 
 
+def pair_groups(pairs: DataFrame, sets: DataFrame, repeated: DataFrame, percent: int, made: list[str]) -> DataFrame:
+    """(node, component) of the similar ``pairs`` (a, b) with a < b, and of the further links ``repeated``.
+
+    Each document is compared with the smallest of its candidates first. Most pairs of a group are tied together by that, and only
+    those that are not are compared then: so the sets that are moved grow with the documents, not with the pairs of a group.
+    """
+    first = pairs.groupBy("b").agg(F.min("a").alias("first"))
+    groups = components(_similar(first.select(F.col("first").alias("a"), "b"), sets, percent).unionByName(repeated))
+    side = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
+    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+    others = pairs.join(first, "b").where("a <> first").join(side("a"), "a", "left").join(side("b"), "b", "left").where(apart).select("a", "b")
+    others = stored(others, "other-pairs", made)
+    if others.isEmpty():
+        return groups
+    return components(_similar(others, sets, percent).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` (crowd, row, node) with their group and the crowd's total, of crowds that hold several groups."""
     named = members.join(groups, "node", "left").select("crowd", "row", "node", F.coalesce("component", "node").alias("group"))
@@ -302,7 +319,7 @@ def similar_groups(docs: DataFrame, leaders: DataFrame, repeated: DataFrame, wid
     texts = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
     sets = texts.mapInArrow(_shingle_sets(width, wanted), "node long, shingles array<long>")
     sets = stored(sets, "shingle-sets", made)
-    groups = components(_similar(pairs, sets, percent).unionByName(repeated))
+    groups = pair_groups(pairs, sets, repeated, percent, made)
     groups = crowd_groups(crowds, sets, groups, leaders, percent, made)
     drop(docs.sparkSession, made)
     return groups
@@ -319,12 +336,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, blocks:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     prints = stored(docs.mapInArrow(_prints(width, percent, blocks),
-                                    "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch array<long>"), "prints", made := [])
+                                    "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch array<long>"), "prints", printed := [])
     filled = prints.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_a", "set_b"]
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("node"))
     leaders = filled.join(classes, same).where("doc_id = node").select("node", "n_shingles", "keys", "sketch")
-    leaders = stored(leaders, "leaders", made)
+    leaders = stored(leaders, "leaders", made := [])
     # A document whose rows differ belongs to several classes, which its id ties together.
     named = filled.join(classes, same).select("doc_id", "node")
     torn = named.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
@@ -332,6 +349,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, blocks:
     # What is still needed of the prints is narrow: the class of each document.
     rows = stored(prints.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n_shingles", "node"), "classes")
     repeated = stored(repeated, "repeated")
+    drop(docs.sparkSession, printed)
     groups = similar_groups(docs, leaders, repeated, width, percent)
     drop(docs.sparkSession, made)
     return (rows.join(groups, "node", "left")
