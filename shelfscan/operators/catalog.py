@@ -7,11 +7,13 @@ instead of joining names to ids and back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.functions.keys import surrogate_key
-from shelfscan.operators.common import latest_by
+from shelfscan.operators.common import latest_by, latest_rows
 from shelfscan.sources.tables import read_table
 
 OBSERVATION_COLUMNS = [
@@ -46,15 +48,18 @@ def subject_classes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(SUBJECT_CLASSES, "udc_code string, udc_name string")
 
 
-def latest_observations(observations: DataFrame) -> DataFrame:
-    """Newest whole row per non-NULL title: greatest extracted_at, then current price, then seq (NULLs last)."""
+def latest_observations(observations: DataFrame, pick: Callable[..., DataFrame] = latest_rows) -> DataFrame:
+    """Newest whole row per non-NULL title: greatest extracted_at, then current price, then seq (NULLs last).
+
+    With ``pick=latest_by`` the table is scanned once, which suits callers that don't use the long overviews.
+    """
     titled = observations.where(F.col("title").isNotNull())
-    return latest_by(titled, ["title"], ["extracted_at", "current_price_vnd", "seq"])
+    return pick(titled, ["title"], ["extracted_at", "current_price_vnd", "seq"])
 
 
-def clean_books(observations: DataFrame) -> DataFrame:
-    """Latest observation per title with the catalog's defaults filled in."""
-    latest = latest_observations(observations)
+def clean_books(observations: DataFrame, pick: Callable[..., DataFrame] = latest_rows) -> DataFrame:
+    """Latest observation per title, found by ``pick``, with the catalog's defaults filled in."""
+    latest = latest_observations(observations, pick)
     return latest.select(
         "title",
         F.coalesce("author", F.lit("Unknown Author")).alias("author"),
@@ -139,12 +144,12 @@ def surrogate_keys(books: DataFrame) -> DataFrame:
 
 # ---- jobs over a folder of stored tables ---------------------------------------------
 
-def load_clean_books(spark: SparkSession, root: str) -> DataFrame:
-    return clean_books(read_table(spark, root, "book_observations"))
+def load_clean_books(spark: SparkSession, root: str, pick: Callable[..., DataFrame] = latest_rows) -> DataFrame:
+    return clean_books(read_table(spark, root, "book_observations"), pick)
 
 
 def load_master_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return master_catalog(load_clean_books(spark, root), read_table(spark, root, "book_categories"))
+    return master_catalog(load_clean_books(spark, root, latest_by), read_table(spark, root, "book_categories"))
 
 
 def _as_view(df: DataFrame, name: str) -> DataFrame:
@@ -164,23 +169,23 @@ def clean_books_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def author_dim_job(spark: SparkSession, root: str) -> DataFrame:
-    return _as_view(author_dim(load_clean_books(spark, root)), "author_dim")
+    return _as_view(author_dim(load_clean_books(spark, root, latest_by)), "author_dim")
 
 
 def publisher_dim_job(spark: SparkSession, root: str) -> DataFrame:
-    return _as_view(publisher_dim(load_clean_books(spark, root)), "publisher_dim")
+    return _as_view(publisher_dim(load_clean_books(spark, root, latest_by)), "publisher_dim")
 
 
 def keyword_dim_job(spark: SparkSession, root: str) -> DataFrame:
-    return _as_view(keyword_dim(load_clean_books(spark, root)), "keyword_dim")
+    return _as_view(keyword_dim(load_clean_books(spark, root, latest_by)), "keyword_dim")
 
 
 def keyword_bridge_job(spark: SparkSession, root: str) -> DataFrame:
-    return _as_view(keyword_bridge(load_clean_books(spark, root)), "keyword_bridge")
+    return _as_view(keyword_bridge(load_clean_books(spark, root, latest_by)), "keyword_bridge")
 
 
 def keyword_lists_job(spark: SparkSession, root: str) -> DataFrame:
-    return keyword_lists(load_clean_books(spark, root))
+    return keyword_lists(load_clean_books(spark, root, latest_by))
 
 
 def book_facts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +197,7 @@ def master_catalog_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
-    return surrogate_keys(load_clean_books(spark, root))
+    return surrogate_keys(load_clean_books(spark, root, latest_by))
 
 
 # ---- the same results written in SQL (DuckDB dialect), used by the tests ----------------

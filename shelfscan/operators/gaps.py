@@ -269,7 +269,7 @@ def duplicate_categories_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unlinked_categories_job(spark: SparkSession, root: str) -> DataFrame:
-    return unlinked_categories(cat.load_clean_books(spark, root), read_table(spark, root, "book_categories"))
+    return unlinked_categories(cat.load_clean_books(spark, root, latest_by), read_table(spark, root, "book_categories"))
 
 
 def uncategorized_books_job(spark: SparkSession, root: str) -> DataFrame:

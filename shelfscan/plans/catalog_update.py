@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.keys import surrogate_key
 from shelfscan.operators import catalog as cat
+from shelfscan.operators.common import latest_by
 from shelfscan.sources.parts import PartedTables
 
 
@@ -23,7 +24,7 @@ def store_catalog(tables: PartedTables, observations: DataFrame, categories: Dat
     """Build the stored catalog from all rows so far."""
     latest, books = tables.stage("latest", _latest(observations))
     classes, class_rows = tables.stage("classes", categories)
-    catalog, rows = tables.stage("catalog", cat.master_catalog(cat.clean_books(books), class_rows))
+    catalog, rows = tables.stage("catalog", cat.master_catalog(cat.clean_books(books, latest_by), class_rows))
     changes, _ = tables.stage("changes", rows.select(F.lit("insert").alias("change"), "*").limit(0))
     tables.commit({"latest": latest, "classes": classes, "catalog": catalog, "changes": changes})
 
@@ -41,7 +42,7 @@ def update_catalog(tables: PartedTables, observations: DataFrame, categories: Da
     latest, books = tables.stage("latest", cat.latest_observations(tables.read("latest", parts).unionByName(new)))
     classes, class_rows = tables.stage("classes", tables.read("classes", parts).unionByName(categories))
     old = tables.read("catalog", parts)
-    now = cat.master_catalog(cat.clean_books(books.join(touched, "book_id", "left_semi")), class_rows.join(touched, "book_id", "left_semi"))
+    now = cat.master_catalog(cat.clean_books(books.join(touched, "book_id", "left_semi"), latest_by), class_rows.join(touched, "book_id", "left_semi"))
     catalog, rows = tables.stage("catalog", old.join(touched, "book_id", "left_anti").unionByName(now))
     before, after = (side.join(touched, "book_id", "left_semi").select(*cat.MASTER_COLUMNS) for side in (old, rows))
     changes, found = tables.stage("changes", before.exceptAll(after).select(F.lit("delete").alias("change"), "*").unionByName(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfscan.functions.inference import infer_json
 from shelfscan.operators import catalog as cat
 from shelfscan.operators import gaps
-from shelfscan.operators.common import DEFAULT_NOW, now_literal, ranked_top
+from shelfscan.operators.common import DEFAULT_NOW, latest_by, now_literal, ranked_top
 from shelfscan.operators.extract import validate_books
 from shelfscan.operators.insights import build_insights
 from shelfscan.operators.ledger import action_counts, desk_state, reconcile_desk
@@ -43,7 +43,7 @@ def append_insights(store: TableStore, run: str | None = None) -> DataFrame:
 def record_ledger_actions(store: TableStore, now: datetime.datetime | None = None, run: str | None = None) -> DataFrame:
     """Append BUY and RETURN rows reconciling the desk state with ownership; also write counts."""
     run = run or uuid.uuid4().hex[:12]
-    desk = desk_state(cat.master_catalog(cat.clean_books(store.read("book_observations")),
+    desk = desk_state(cat.master_catalog(cat.clean_books(store.read("book_observations"), latest_by),
                                          store.read("book_categories")))
     owned = gaps.owned_titles(store.read("purchase_ledger"))
     base = store.next_seq("purchase_ledger")
@@ -105,7 +105,7 @@ def _report_inputs(store: TableStore, published: bool = False):
         books, catalog = store.read_published("clean_books"), store.read_published("master_catalog")
     else:
         books = cat.clean_books(store.read("book_observations"))
-        catalog = cat.master_catalog(books, store.read("book_categories"))
+        catalog = cat.master_catalog(cat.clean_books(store.read("book_observations"), latest_by), store.read("book_categories"))
     holdings, ledger = store.read("owned_books"), store.read("purchase_ledger")
     top = gaps.top_category_gaps(gaps.category_gaps(catalog, holdings))
     open_gaps = gaps.open_book_gaps(gaps.book_gaps(catalog, holdings), ledger)

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfscan.operators.common import global_rank, latest_by, rows_where
+from shelfscan.operators.common import global_rank, latest_by, latest_rows, rows_where
 from shelfscan.sources.tables import TableStore
 
 
@@ -31,6 +31,16 @@ def test_latest_by_ignores_order_and_partitioning(spark):
     assert picks == again == {"a": 2, "b": 4}
 
 
+def test_latest_rows_are_those_of_latest_by(spark):
+    rows = [("a", 1, None, 1, "x"), ("a", 1, 5, 2, None), ("a", None, 9, 3, "y"), ("b", 2, 1, 4, "z"), ("b", 2, 1, 4, "z"),
+            (None, 1, 1, 5, "v"), (None, None, None, 6, "w"), ("c", None, None, 7, "u")]
+    df = spark.createDataFrame(rows, "k string, t long, p long, seq long, text string").select("text", "k", "seq", "t", "p")
+    picked = latest_rows(df.repartition(3), ["k"], ["t", "p", "seq"])
+    assert picked.columns == df.columns
+    assert set(picked.collect()) == set(latest_by(df, ["k"], ["t", "p", "seq"]).collect())
+    assert picked.count() == 4
+
+
 def test_rows_where_keeps_matching_rows(spark):
     df = spark.range(10)
     got = [r["id"] for r in df.select(rows_where(F.col("id") % 3 == 0, F.col("id").alias("id"))).collect()]

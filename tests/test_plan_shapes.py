@@ -33,6 +33,17 @@ def test_latest_row_is_a_partial_aggregate(spark, data_root, job):
     assert "partial_max_by" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize("job", [catalog.latest_observations_job, catalog.clean_books_job, catalog.book_facts_job],
+                         ids=lambda j: j.__name__)
+def test_overviews_are_not_sorted_where_they_are_scanned(spark, data_root, job):
+    lines = _plan(job(spark, f"{data_root}/sf0.001")).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "overview#" in line]
+    assert scans
+    for i in scans:
+        dealt = max(j for j in range(i) if "Exchange" in lines[j])
+        assert not any("Sort" in line for line in lines[dealt:i])
+
+
 def test_hot_title_with_a_third_of_the_rows(spark):
     n = 300_000
     rows = spark.range(n).select(
