@@ -20,7 +20,8 @@ def test_near_duplicate_filter_keeps_one_row_a_group_and_moves_no_texts(spark):
 
 
 def test_scratch_removes_the_tables_of_a_stage(spark):
-    folders = lambda: {name for name in os.listdir(work_root(spark)) if name.startswith("scratch-")}
+    before = set(os.listdir(work_root(spark)))  # other tests share the folder
+    folders = lambda: {name for name in os.listdir(work_root(spark)) if name.startswith("scratch-")} - before
     with scratch(spark):
         passing = stored(spark.range(5), "scratch-passing")
         result = stored(passing, "scratch-result", [])
